@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.operators import billing, readmissions, warehouse
+from carelake.operators import approx, billing, graph, quality, readmissions, reports, warehouse
+from carelake.sources.layouts import CORE_TABLES
 from carelake.sources.staging import read_staging
 
 
@@ -226,3 +227,209 @@ def medication_coverage_by_payer(spark: SparkSession, folder: str) -> DataFrame:
     """Prescription cost and covered share per payer."""
     return billing.medication_coverage_by_payer(_t(spark, folder, "stg_medications"),
                                                 _t(spark, folder, "stg_payers"))
+
+
+# Quality ------------------------------------------------------------------------------------
+
+def star_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The eight star tables as candidate DataFrames, built from staging."""
+    return {
+        "dim_patients": dim_patients(spark, folder),
+        "dim_providers": dim_providers(spark, folder),
+        "dim_organizations": dim_organizations(spark, folder),
+        "dim_payers": dim_payers(spark, folder),
+        "dim_medical_codes": dim_medical_codes(spark, folder),
+        "fact_clinical_events": fact_clinical_events(spark, folder),
+        "fact_claims_financials": fact_claims_financials(spark, folder),
+        "fact_observations": fact_observations(spark, folder),
+    }
+
+
+def staging_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The twelve staging extracts."""
+    return {name: _t(spark, folder, name) for name in CORE_TABLES}
+
+
+def warehouse_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Row and key counts of the eight star tables."""
+    return quality.warehouse_load_audit(star_tables(spark, folder))
+
+
+def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts per star-table column."""
+    return quality.column_null_profile(star_tables(spark, folder))
+
+
+def staging_data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Layout and observed profile of every staging column."""
+    return quality.staging_data_dictionary(staging_tables(spark, folder))
+
+
+def column_width_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Bounded staging columns whose values overflow their width."""
+    return quality.column_width_audit(staging_tables(spark, folder))
+
+
+def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL or repeated primary keys of the star tables."""
+    return quality.primary_key_violations(star_tables(spark, folder))
+
+
+def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """Child key values without a parent row."""
+    return quality.foreign_key_orphans(star_tables(spark, folder))
+
+
+def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows with NULL required columns."""
+    return quality.not_null_violations({
+        "fact_clinical_events": clinical_events(spark, folder),
+        "fact_claims_financials": fact_claims_financials(spark, folder),
+        "fact_observations": warehouse.observation_rows(_t(spark, folder, "stg_observations")),
+    })
+
+
+def code_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes that appear under several code types."""
+    return quality.code_collisions(dim_medical_codes(spark, folder))
+
+
+def invalid_event_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Diagnosis, procedure and vaccine events with blank or malformed codes."""
+    return quality.invalid_event_codes(clinical_events(spark, folder))
+
+
+def repair_broken_patient_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Events with missing or unknown patients relabelled Unknown."""
+    return quality.repair_broken_patient_links(clinical_events(spark, folder),
+                                               _t(spark, folder, "stg_patients"))
+
+
+# Reports ------------------------------------------------------------------------------------
+
+def encounter_volume_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Events, patients and cost per month and event type."""
+    return reports.encounter_volume_by_month(clinical_events(spark, folder))
+
+
+def facility_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounters, patients, cost and share per facility."""
+    return reports.facility_utilization(clinical_events(spark, folder),
+                                        _t(spark, folder, "stg_organizations"))
+
+
+def provider_workload(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounters and patients per clinician."""
+    return reports.provider_workload(clinical_events(spark, folder),
+                                     _t(spark, folder, "stg_providers"))
+
+
+def payer_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Insurers, members and revenue per ownership type."""
+    return reports.payer_mix(dim_payers(spark, folder))
+
+
+def decoded_marital_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Readable marital status per registration."""
+    return reports.decoded_marital_status(_t(spark, folder, "stg_patients"))
+
+
+def marital_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients and share per marital status."""
+    return reports.marital_profile(_t(spark, folder, "stg_patients"))
+
+
+def patient_age_and_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Age, age band and birth cohort per patient."""
+    return reports.patient_age_and_cohort(_t(spark, folder, "stg_patients"))
+
+
+def age_cohort_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients per age band and birth cohort."""
+    return reports.age_cohort_profile(_t(spark, folder, "stg_patients"))
+
+
+def patients_blanks_to_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Patient dimension with blank text as NULL."""
+    return reports.patients_blanks_to_null(dim_patients(spark, folder))
+
+
+def top_patient_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten cities with the most patients."""
+    return reports.top_patient_cities(_t(spark, folder, "stg_patients"))
+
+
+def observations_by_unit(spark: SparkSession, folder: str) -> DataFrame:
+    """Observation rows, patients and numeric range per unit."""
+    return reports.observations_by_unit(observation_rows(spark, folder))
+
+
+def observation_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Observation fact rows without generated ids."""
+    return warehouse.observation_rows(_t(spark, folder, "stg_observations"))
+
+
+def vital_trend_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly numeric result statistics per code and unit."""
+    return reports.vital_trend_by_month(observation_rows(spark, folder))
+
+
+def observation_unit_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Observation codes recorded in several units."""
+    return reports.observation_unit_conflicts(observation_rows(spark, folder))
+
+
+def latest_vitals_per_patient(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest numeric result per patient, code and unit."""
+    return reports.latest_vitals_per_patient(observation_rows(spark, folder))
+
+
+def calendar_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """Day calendar over whole years of all fact dates."""
+    return reports.calendar_dim(clinical_events(spark, folder), fact_claims_financials(spark, folder),
+                                observation_rows(spark, folder))
+
+
+def conformed_monthly_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Events, ledger and observations per calendar month."""
+    return reports.conformed_monthly_timeline(clinical_events(spark, folder),
+                                              fact_claims_financials(spark, folder),
+                                              observation_rows(spark, folder))
+
+
+def encounter_cost_by_state_and_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounters, patients and cost per facility state and year."""
+    return reports.encounter_cost_by_state_and_year(clinical_events(spark, folder),
+                                                    _t(spark, folder, "stg_organizations"))
+
+
+def length_of_stay_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits and stay hours per encounter class."""
+    return reports.length_of_stay_by_class(_t(spark, folder, "stg_encounters"))
+
+
+# Approximate and graph ------------------------------------------------------------------------
+
+def approx_distinct_patients_by_facility_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct patients per facility and month."""
+    return approx.approx_distinct_patients_by_facility_month(clinical_events(spark, folder))
+
+
+def approx_claim_cost_quantiles_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median and 90th percentile claim cost per class."""
+    return approx.approx_claim_cost_quantiles_by_class(_t(spark, folder, "stg_encounters"))
+
+
+def approx_top_condition_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most frequent diagnosis codes."""
+    return approx.approx_top_condition_codes(_t(spark, folder, "stg_conditions"))
+
+
+def patient_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Registrations grouped by shared identity documents."""
+    return graph.patient_identity_groups(_t(spark, folder, "stg_patients"))
+
+
+def referral_network_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected communities of the referral network."""
+    return graph.referral_network_components(_t(spark, folder, "stg_claims"))
