@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep report tables current as extract files land."""
