@@ -8,9 +8,23 @@ under the session's shared checkpoint folder (`spark.checkpoint.dir`).
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.operators import approx, billing, graph, quality, readmissions, reports, warehouse
+from carelake.operators import (
+    approx,
+    billing,
+    graph,
+    quality,
+    readmissions,
+    reports,
+    risk,
+    warehouse,
+)
+from carelake.plans import dashboard, exceptions, warehouse_build
+from carelake.session import work_folder
 from carelake.sources.layouts import CORE_TABLES
 from carelake.sources.staging import read_staging
 
@@ -433,3 +447,72 @@ def patient_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
 def referral_network_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected communities of the referral network."""
     return graph.referral_network_components(_t(spark, folder, "stg_claims"))
+
+
+# Multi-step jobs ------------------------------------------------------------------------------
+
+def _run_folder(spark: SparkSession, kind: str, folder: str) -> str:
+    """A stable output folder per input folder, so a rerun replaces the previous output."""
+    digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    return work_folder(spark, kind, digest)
+
+
+def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Check and publish the star schema, quarantining broken rows; returns the load summary."""
+    return warehouse_build.build_warehouse(spark, folder, _run_folder(spark, "warehouse", folder))
+
+
+def exception_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Invalid codes, billing imbalances and broken patient links in one table."""
+    return exceptions.exception_report(
+        _t(spark, folder, "stg_encounters"), _t(spark, folder, "stg_conditions"),
+        _t(spark, folder, "stg_procedures"), _t(spark, folder, "stg_immunizations"),
+        _t(spark, folder, "stg_claims"), _t(spark, folder, "stg_claims_transactions"),
+        _t(spark, folder, "stg_patients"))
+
+
+def dashboard_pages(spark: SparkSession, folder: str) -> dict[str, dict[str, DataFrame]]:
+    """The tables behind each report page."""
+    return {
+        "clinical": {
+            "encounter_volume_by_month": encounter_volume_by_month(spark, folder),
+            "facility_utilization": facility_utilization(spark, folder),
+            "provider_workload": provider_workload(spark, folder),
+        },
+        "financial": {
+            "transaction_type_summary": transaction_type_summary(spark, folder),
+            "collection_summary": collection_summary(spark, folder),
+            "outstanding_by_payer": outstanding_by_payer(spark, folder),
+            "collection_rate_by_facility_month": collection_rate_by_facility_month(spark, folder),
+        },
+        "demographic": {
+            "marital_profile": marital_profile(spark, folder),
+            "age_cohort_profile": age_cohort_profile(spark, folder),
+            "top_patient_cities": top_patient_cities(spark, folder),
+            "payer_mix": payer_mix(spark, folder),
+        },
+        "observations": {
+            "observations_by_unit": observations_by_unit(spark, folder),
+            "vital_trend_by_month": vital_trend_by_month(spark, folder),
+        },
+    }
+
+
+def dashboard_model_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the report-page tables, calendar and measures; returns the manifest."""
+    return dashboard.export_dashboard_model(spark, dashboard_pages(spark, folder),
+                                            calendar_dim(spark, folder),
+                                            _run_folder(spark, "dashboard", folder))
+
+
+def readmission_risk_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled features of completed encounters."""
+    return risk.encounter_features(
+        _t(spark, folder, "stg_encounters"), _t(spark, folder, "stg_patients"),
+        _t(spark, folder, "stg_conditions"), _t(spark, folder, "stg_procedures"),
+        _t(spark, folder, "stg_medications"), _t(spark, folder, "stg_observations"))
+
+
+def readmission_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the readmission risk model and score every completed encounter."""
+    return risk.readmission_risk_model(readmission_risk_features(spark, folder))
