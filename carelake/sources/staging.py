@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from carelake.sources.layouts import CORE_TABLES, LAYOUTS, columns, layout_schema
 
-# Text written for a NULL in exported CSV files, so that NULL and the empty string both survive
-# a round trip (an empty string is written as a quoted "").
-CSV_NULL = ""
+# Token for a NULL in CSV extracts (the common \N convention), so that NULL and the empty string
+# both survive a round trip: an empty string is written as a quoted "".
+CSV_NULL = "\\N"
 
 
 def table_path(folder: str, table: str) -> str:
@@ -37,8 +37,8 @@ def read_csv_extract(spark: SparkSession, path: str, table: str,
     """Load one raw CSV extract by its positional layout; every value stays text.
 
     The header row is skipped and never used for names: columns bind by position. Doubled
-    quotes inside a quoted value are an escaped quote. Unquoted empty fields are NULL and
-    quoted empty fields are empty strings. `multiline` allows line breaks inside quoted values
+    quotes inside a quoted value are an escaped quote. The token \\N reads as NULL and an
+    empty field as an empty string. `multiline` allows line breaks inside quoted values
     but stops Spark from splitting a file across tasks, so it is off by default.
     """
     return (spark.read.schema(layout_schema(table))
