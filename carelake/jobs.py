@@ -245,17 +245,24 @@ def medication_coverage_by_payer(spark: SparkSession, folder: str) -> DataFrame:
 
 # Quality ------------------------------------------------------------------------------------
 
-def star_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The eight star tables as candidate DataFrames, built from staging."""
+def star_tables(spark: SparkSession, folder: str, with_ids: bool = True) -> dict[str, DataFrame]:
+    """The eight star tables as candidate DataFrames, built from staging.
+
+    Audits that never look at the generated fact ids (row counts, NULL counts, links) pass
+    `with_ids=False` and skip the extra counting pass the ids need; the ids are never NULL, so
+    those audits' results are the same.
+    """
+    events = fact_clinical_events if with_ids else clinical_events
+    observations = fact_observations if with_ids else observation_rows
     return {
         "dim_patients": dim_patients(spark, folder),
         "dim_providers": dim_providers(spark, folder),
         "dim_organizations": dim_organizations(spark, folder),
         "dim_payers": dim_payers(spark, folder),
         "dim_medical_codes": dim_medical_codes(spark, folder),
-        "fact_clinical_events": fact_clinical_events(spark, folder),
+        "fact_clinical_events": events(spark, folder),
         "fact_claims_financials": fact_claims_financials(spark, folder),
-        "fact_observations": fact_observations(spark, folder),
+        "fact_observations": observations(spark, folder),
     }
 
 
@@ -266,12 +273,12 @@ def staging_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def warehouse_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Row and key counts of the eight star tables."""
-    return quality.warehouse_load_audit(star_tables(spark, folder))
+    return quality.warehouse_load_audit(star_tables(spark, folder, with_ids=False))
 
 
 def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """NULL counts per star-table column."""
-    return quality.column_null_profile(star_tables(spark, folder))
+    return quality.column_null_profile(star_tables(spark, folder, with_ids=False))
 
 
 def staging_data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,7 +298,7 @@ def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Child key values without a parent row."""
-    return quality.foreign_key_orphans(star_tables(spark, folder))
+    return quality.foreign_key_orphans(star_tables(spark, folder, with_ids=False))
 
 
 def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:

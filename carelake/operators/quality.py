@@ -80,73 +80,88 @@ def warehouse_load_audit(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _column_stats(df: DataFrame, name: str, measures: dict) -> DataFrame:
-    """One aggregate over `df` turned into one row per column.
+def _cells(df: DataFrame, name: str, **fields) -> DataFrame:
+    """One row per (table row, column): table_name, column_name, ordinal and per-cell fields.
 
-    `measures` maps an output column name to a function (column name -> aggregate Column).
-    The aggregate produces one struct per table column; `inline` unpacks them into rows.
+    `fields` maps a field name to a function of the column name giving that cell's value; every
+    function must give one type for all columns. The unpivot happens inside the scan task and is
+    followed by a partial aggregate there, so only one row per column and task is shuffled.
     """
-    structs = []
-    for position, column in enumerate(df.columns, start=1):
-        fields = [F.lit(column).alias("column_name"), F.lit(position).alias("ordinal")]
-        fields += [fn(column).alias(out) for out, fn in measures.items()]
-        structs.append(F.struct(*fields))
-    agg = df.agg(F.count(F.lit(1)).alias("total_rows"), F.array(*structs).alias("_cols"))
-    return agg.select(F.lit(name).alias("table_name"), "total_rows", F.inline("_cols"))
+    cells = [F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("ordinal"),
+                      *[fn(c).alias(out) for out, fn in fields.items()])
+             for i, c in enumerate(df.columns, start=1)]
+    return df.select(F.lit(name).alias("table_name"), F.inline(F.array(*cells)))
 
 
 def column_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """NULLs per column of each star table, only columns that have any, most missing first.
 
-    Empty strings are not NULL. One aggregate per table counts the NULLs of all its columns.
+    Empty strings are not NULL. The cells of all tables feed one aggregate, so each table is
+    scanned once and the whole profile needs a single shuffle; an empty table gives no rows.
     """
-    parts = [_column_stats(tables[name], name,
-                           {"null_count": lambda c: F.count_if(F.col(c).isNull())})
-             for name in STAR_KEYS]
-    stats = reduce(DataFrame.unionByName, parts).where(F.col("null_count") > 0)
+    cells = reduce(DataFrame.unionByName, [
+        _cells(tables[name], name, is_null=lambda c: F.col(c).isNull()) for name in STAR_KEYS])
+    stats = (cells.groupBy("table_name", "column_name")
+             .agg(F.count(F.lit(1)).alias("total_rows"), F.count_if("is_null").alias("null_count"))
+             .where(F.col("null_count") > 0))
     return (stats.select(F.lit(SCHEMA_NAME).alias("schema_name"), "table_name", "column_name",
                          "total_rows", "null_count",
                          percent("null_count", "total_rows").alias("null_pct"))
             .orderBy(F.col("null_pct").desc(), F.col("table_name").asc()))
 
 
+def _layout_spec(spark, staging: dict[str, DataFrame], bounded_only: bool) -> DataFrame:
+    """The layout registry as rows: table_name, column_name, ordinal, declared_length."""
+    rows = [(name, c, i, w) for name in staging
+            for i, (c, w) in enumerate(LAYOUTS[name], start=1) if w > 0 or not bounded_only]
+    return spark.createDataFrame(
+        rows, "table_name string, column_name string, ordinal int, declared_length int")
+
+
 def staging_data_dictionary(staging: dict[str, DataFrame]) -> DataFrame:
     """Every staging column with its layout position, declared type and width, and a profile.
 
     declared_length is -1 for unbounded text. The profile counts non-null values (empty strings
-    included) and the longest value in characters.
+    included) and the longest value in characters. Layout facts come from the layout registry,
+    so every layout column is listed even when its table is empty; the cells of all tables feed
+    one aggregate.
     """
-    parts = []
-    for name, df in staging.items():
-        widths = dict(LAYOUTS[name])
-        stats = _column_stats(df.select(*[c for c, _ in LAYOUTS[name]]), name, {
-            "non_null_count": lambda c: F.count(F.col(c)),
-            "max_length": lambda c: F.max(F.char_length(F.col(c))).cast("int"),
-        })
-        width_map = F.create_map(*[x for c, w in widths.items() for x in (F.lit(c), F.lit(w))])
-        parts.append(stats.select(
-            "table_name", "column_name", F.col("ordinal").cast("int").alias("ordinal"),
-            F.lit("varchar").alias("data_type"),
-            width_map[F.col("column_name")].cast("int").alias("declared_length"),
-            F.lit("YES").alias("is_nullable"), "non_null_count", "max_length"))
-    return reduce(DataFrame.unionByName, parts)
+    cells = reduce(DataFrame.unionByName, [
+        _cells(df.select(*[c for c, _ in LAYOUTS[name]]), name,
+               chars=lambda c: F.char_length(F.col(c)))
+        for name, df in staging.items()])
+    stats = cells.groupBy("table_name", "column_name").agg(
+        F.count("chars").alias("non_null_count"),
+        F.max("chars").cast("int").alias("max_length"))
+    spec = _layout_spec(next(iter(staging.values())).sparkSession, staging, bounded_only=False)
+    return spec.join(stats, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", "ordinal", F.lit("varchar").alias("data_type"),
+        "declared_length", F.lit("YES").alias("is_nullable"),
+        F.coalesce("non_null_count", F.lit(0)).cast("long").alias("non_null_count"),
+        "max_length")
 
 
 def column_width_audit(staging: dict[str, DataFrame]) -> DataFrame:
-    """Bounded staging columns with their longest value in UTF-8 bytes and overflowing rows."""
+    """Bounded staging columns with their longest value in UTF-8 bytes and overflowing rows.
+
+    Every bounded layout column gets a row, overflowing or not. Each cell carries its column's
+    declared width, so one aggregate over the cells of all tables counts the overflows.
+    """
     parts = []
     for name, df in staging.items():
         bounded = [(c, w) for c, w in LAYOUTS[name] if w > 0 and c in df.columns]
-        if not bounded:
-            continue
-        structs = [F.struct(
-            F.lit(c).alias("column_name"), F.lit(w).alias("declared_width"),
-            F.max(F.octet_length(F.col(c))).cast("int").alias("max_bytes"),
-            F.count_if(F.octet_length(F.col(c)) > w).alias("overflow_rows"))
-            for c, w in bounded]
-        parts.append(df.agg(F.array(*structs).alias("_cols"))
-                     .select(F.lit(name).alias("table_name"), F.inline("_cols")))
-    return reduce(DataFrame.unionByName, parts)
+        if bounded:
+            widths = dict(bounded)
+            parts.append(_cells(df.select(*[c for c, _ in bounded]), name,
+                                bytes=lambda c: F.octet_length(F.col(c)),
+                                width=lambda c: F.lit(widths[c])))
+    stats = reduce(DataFrame.unionByName, parts).groupBy("table_name", "column_name").agg(
+        F.max("bytes").cast("int").alias("max_bytes"),
+        F.count_if(F.col("bytes") > F.col("width")).alias("overflow_rows"))
+    spec = _layout_spec(next(iter(staging.values())).sparkSession, staging, bounded_only=True)
+    return spec.join(stats, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", F.col("declared_length").alias("declared_width"),
+        "max_bytes", F.coalesce("overflow_rows", F.lit(0)).cast("long").alias("overflow_rows"))
 
 
 def primary_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
