@@ -16,7 +16,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.window import Window
 
 from carelake.session import work_folder
 
@@ -61,14 +60,24 @@ def latest_rows(spark: SparkSession, output: str, keys: list[str],
                 schema: StructType) -> DataFrame:
     """The current result: for each key, the rows written by the latest batch holding that key.
 
-    Keys compare null-safely (a NULL key is a group of its own). Without any batch the result
-    is empty with the given schema.
+    The latest batch per key is a grouped maximum (a partial aggregate, so a key logged by many
+    batches costs one row per task), joined back null-safely (a NULL key is a group of its own).
+    Without any batch the result is empty with the given schema.
     """
     try:
         logged = spark.read.parquet(output)
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    latest = F.max(BATCH_COLUMN).over(Window.partitionBy(*keys))
-    return (logged.withColumn("_latest", latest)
-            .where(F.col(BATCH_COLUMN) == F.col("_latest"))
-            .select(*schema.fieldNames()))
+    return latest_of(logged, keys).select(*schema.fieldNames())
+
+
+def latest_of(logged: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of `logged` whose batch is the latest batch logged for their key."""
+    renamed = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
+    newest = logged.groupBy(*renamed).agg(F.max(BATCH_COLUMN).alias("_newest"))
+    on = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    on.append(F.col(BATCH_COLUMN) == F.col("_newest"))
+    condition = on[0]
+    for clause in on[1:]:
+        condition = condition & clause
+    return logged.join(newest, condition, "left_semi")

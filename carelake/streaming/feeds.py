@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.window import Window
 
 from carelake.functions import money, ratio_half_up, type_is, valid_day
 from carelake.operators import billing, readmissions, warehouse
 from carelake.sources.layouts import layout_schema
-from carelake.streaming.changelog import latest_rows, run_changelog, stream_paths
+from carelake.streaming.changelog import latest_of, latest_rows, run_changelog, stream_paths
 
 
 def read_landing(spark: SparkSession, landing: str, table: str,
@@ -123,39 +124,64 @@ def encounter_stream_unbilled_watch(spark: SparkSession, encounter_landing: str,
     return open_.select(*[F.col(f"_v.{c}").alias(c) for c in fields])
 
 
-VISIT_COLUMNS = ["id", "patient", "start"]
 FLAG_SCHEMA = StructType([
-    StructField("patient_key", StringType()), StructField("encounter_id", StringType()),
-    StructField("days_between_visits", LongType()), StructField("is_readmission", LongType())])
+    StructField("patient_key", StringType()), StructField("visit_day", DateType()),
+    StructField("encounter_id", StringType()), StructField("days_between_visits", LongType()),
+    StructField("is_readmission", LongType())])
 
 
 def encounter_stream_readmission_flags(spark: SparkSession, landing: str, run: str,
                                        days: int = readmissions.READMISSION_DAYS) -> DataFrame:
     """30-day readmission flags kept current while encounters stream in, late ones included.
 
-    The visit history is the per-patient state: each micro-batch appends its visits to a
-    batch-keyed visit table, then recomputes the gaps and flags of the patients it touched from
-    their whole history (a late visit changes its own flag and the next visit's), and logs those
-    patients' flags under the batch id. The current result takes each patient's latest log.
+    State is kept per patient and day, like the batch report: a visit table of every valid
+    visit and a day table (one row per patient and visit day with the day's last start). For
+    each micro-batch:
+
+    * its visits are appended, and the days it touched are summarized again;
+    * the affected days are the touched days plus, for each, the patient's next visit day,
+      whose first visit now may follow a different previous visit;
+    * only the visits of affected days get new gaps and flags, logged under the batch id.
+
+    Work per batch follows the days the batch touched, never a patient's whole history, so a
+    patient with a very long history (a placeholder record, say) costs no more than others. The
+    current result keeps, per patient and day, the rows of the latest batch that logged it.
     """
     paths = stream_paths(spark, "encounter_readmission_flags", run)
-    visits_path = paths["base"] + "/visits"
-    stream = read_landing(spark, landing, "stg_encounters").select(*VISIT_COLUMNS)
+    visits_path, days_path = paths["base"] + "/visits", paths["base"] + "/days"
+    stream = read_landing(spark, landing, "stg_encounters").select("id", "patient", "start")
+    keys = ["patient_key", "visit_day"]
 
     def refresh(batch: DataFrame, batch_id: int) -> DataFrame:
-        batch.write.mode("overwrite").parquet(f"{visits_path}/batch_id={batch_id}")
-        history = spark.read.parquet(visits_path).where(F.col("batch_id") <= batch_id)
-        touched = batch.select(F.col("patient")).where(F.col("patient").isNotNull()).distinct()
-        visits = history.join(touched, "patient", "left_semi").select(*VISIT_COLUMNS)
-        gaps = readmissions.visit_gaps(visits)
-        return gaps.select(
-            "patient_key", "encounter_id",
-            F.col("days_between_visits").cast("long").alias("days_between_visits"),
-            F.when(F.col("days_between_visits") <= days, 1).otherwise(0).cast("long")
-            .alias("is_readmission"))
+        rows = readmissions.encounter_rows(batch).select(
+            "patient_key", "encounter_id", "visit_start", "visit_day")
+        rows.write.mode("overwrite").parquet(f"{visits_path}/batch_id={batch_id}")
+        visits = spark.read.parquet(visits_path).where(F.col("batch_id") <= batch_id)
+        touched = rows.select(*keys).distinct()
+        day_rows = visits.join(touched, keys, "left_semi")
+        day_rows.groupBy(*keys).agg(F.max("visit_start").alias("last_start")).write.mode(
+            "overwrite").parquet(f"{days_path}/batch_id={batch_id}")
+        logged_days = spark.read.parquet(days_path).where(F.col("batch_id") <= batch_id)
+        patient_days = latest_of(logged_days.join(touched.select("patient_key").distinct(),
+                                                  "patient_key", "left_semi"), keys)
+        by_patient = Window.partitionBy("patient_key").orderBy("visit_day")
+        marked = patient_days.join(touched.withColumn("_touched", F.lit(True)), keys, "left")
+        ordered = marked.select(
+            *keys, F.lag("last_start").over(by_patient).alias("prev_last_start"),
+            (F.col("_touched").isNotNull()
+             | F.coalesce(F.lag("_touched").over(by_patient), F.lit(False))).alias("_affected"))
+        affected = ordered.where("_affected").select(*keys, "prev_last_start")
+        in_day = Window.partitionBy(*keys).orderBy("visit_start", "encounter_id")
+        redo = (visits.join(affected, keys)
+                .withColumn("_prev", F.coalesce(F.lag("visit_start").over(in_day),
+                                                F.col("prev_last_start")))
+                .where(F.col("_prev").isNotNull()))
+        gap = F.datediff("visit_day", F.to_date("_prev"))
+        return redo.select(*keys, "encounter_id", gap.cast("long").alias("days_between_visits"),
+                           F.when(gap <= days, 1).otherwise(0).cast("long").alias("is_readmission"))
 
     run_changelog(stream, paths["output"], paths["checkpoint"], mode="append", transform=refresh)
-    current = latest_rows(spark, paths["output"], ["patient_key"], FLAG_SCHEMA)
+    current = latest_rows(spark, paths["output"], keys, FLAG_SCHEMA)
     return current.select("encounter_id",
                           F.col("days_between_visits").cast("int").alias("days_between_visits"),
                           F.col("is_readmission").cast("int").alias("is_readmission"))

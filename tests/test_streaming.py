@@ -77,3 +77,12 @@ def test_observation_profile_and_daily_charges(spark, scratch):
         F.trim("fromdate").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}")
         & F.substring(F.trim("fromdate"), 1, 10).try_cast("date").isNotNull())
     assert totals[0] == charges.count()
+
+
+def test_stream_flags_with_a_hot_patient(spark, scratch):
+    from test_plans_and_skew import hot_patient_extract
+    enc = hot_patient_extract(spark, os.path.join(scratch, "src"))
+    landing, run = os.path.join(scratch, "hot"), uuid.uuid4().hex
+    land(enc.orderBy(F.rand(3)), landing, 5)
+    got = feeds.encounter_stream_readmission_flags(spark, landing, run)
+    assert as_set(got) == as_set(readmissions.readmission_flags(enc))
