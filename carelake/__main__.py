@@ -4,7 +4,7 @@
     python -m carelake run readmission_rate --data /data/extracts [--out /data/reports/rate]
         [--format parquet|csv] [--master local[*]]
 
-Without --out the first rows are printed. Jobs that keep state or publish tables need the
+Without --out the first rows are printed; --out must name a folder that does not exist yet. Jobs that keep state or publish tables need the
 session's spark.checkpoint.dir (pass it with --conf spark.checkpoint.dir=<shared folder>).
 """
 
@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master, extra=extra)
     result = found[args.job](spark, args.data)
     if args.out:
-        writer = result.write.mode("overwrite")
+        writer = result.write.mode("errorifexists")
         if args.format == "csv":
             writer.option("header", True).csv(args.out)
         else:

@@ -3,8 +3,8 @@
 Pages: clinical (volume, facility utilization, clinician workload), financial (transaction
 types, collections, payer balances, monthly collection rates), demographic (marital status, age
 and cohort, top cities, payer mix) and observations (unit profile, monthly vital trends). Each
-table is written under `<target>/<page>/<table>` with a full refresh; the shared calendar and a
-measure catalog sit beside them.
+table is published as a new version of `<target>/<page>/<table>` (a full refresh that keeps
+earlier versions); the shared calendar and a measure catalog sit beside them.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.sources.staging import replace_table
+from carelake.sources.storage import publish
 
 # Named measures of the report model: (measure, page, table, definition).
 MEASURES = [
@@ -44,16 +44,12 @@ def export_dashboard_model(spark: SparkSession, pages: dict[str, dict[str, DataF
     written = []
     for page, tables in pages.items():
         for name, df in tables.items():
-            path = os.path.join(target, page, name)
-            replace_table(df, path)
-            written.append((page, name, path))
+            written.append((page, name, publish(df, os.path.join(target, page, name))))
     shared = [("shared", "calendar_dim", calendar),
               ("shared", "measures", spark.createDataFrame(
                   MEASURES, "measure string, page string, table_name string, definition string"))]
     for page, name, df in shared:
-        path = os.path.join(target, page, name)
-        replace_table(df, path)
-        written.append((page, name, path))
+        written.append((page, name, publish(df, os.path.join(target, page, name))))
     counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(page).alias("page"), F.lit(name).alias("table_name"), "row_count")
               for page, name, path in written]

@@ -4,8 +4,8 @@ Dimensions are settled first, then facts are checked against the dimension rows
 A candidate row is quarantined when a required column is NULL, when its primary key occurs more
 than once (every copy goes) or when a non-null link finds no surviving parent. Quarantined rows
 are written with their reason to a side table. In strict mode any violation stops the build
-before anything is written. Publishing replaces the previous tables (full refresh), so a rerun
-after a stop yields the same tables rather than appending.
+before anything is written. Each table is published as a new version (full refresh): a rerun
+after a stop yields the same tables rather than appending, and earlier versions stay untouched.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators import quality, warehouse
-from carelake.sources.staging import read_staging, replace_table
+from carelake.sources.staging import read_staging
+from carelake.sources.storage import publish, read_current
 
 DIMENSIONS = ["dim_patients", "dim_providers", "dim_organizations", "dim_payers",
               "dim_medical_codes"]
@@ -112,7 +113,7 @@ def build_warehouse(spark: SparkSession, staging: str, target: str,
     """Publish the eight star tables under `target` and return the load summary.
 
     on_violation 'quarantine' writes valid rows to `<target>/<table>` and broken rows with their
-    reasons to `<target>/quarantine/<table>`; 'strict' raises before writing anything when any
+    reasons to `<target>/quarantine/<table>`, each as a new version; 'strict' raises before writing anything when any
     row breaks a rule, and nothing is written then. Checked tables are written once under
     `<target>/_checked`, so the checks are not recomputed for the published, quarantined and
     summary outputs.
@@ -126,19 +127,15 @@ def build_warehouse(spark: SparkSession, staging: str, target: str,
             for name, df in checked.items()])
         if not broken.isEmpty():
             raise ValueError("star tables break key, required-column or link rules")
-    materialized = {}
-    for name, df in checked.items():
-        path = os.path.join(target, "_checked", name)
-        replace_table(df, path)
-        materialized[name] = spark.read.parquet(path)
+    materialized = {name: spark.read.parquet(publish(df, os.path.join(target, "_checked", name)))
+                    for name, df in checked.items()}
     summary = []
     for name, df in materialized.items():
         columns = candidates[name].columns
-        replace_table(df.where(F.size("_reasons") == 0).select(*columns),
-                      os.path.join(target, name))
-        replace_table(df.where(F.size("_reasons") > 0)
-                      .select(*columns, F.array_join("_reasons", "; ").alias("reason")),
-                      os.path.join(target, "quarantine", name))
+        publish(df.where(F.size("_reasons") == 0).select(*columns), os.path.join(target, name))
+        publish(df.where(F.size("_reasons") > 0)
+                .select(*columns, F.array_join("_reasons", "; ").alias("reason")),
+                os.path.join(target, "quarantine", name))
         summary.append(df.agg(
             F.count_if(F.size("_reasons") == 0).alias("rows_published"),
             F.count_if(F.size("_reasons") > 0).alias("rows_quarantined"))
@@ -148,4 +145,4 @@ def build_warehouse(spark: SparkSession, staging: str, target: str,
 
 def read_published(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """The published star tables of a build."""
-    return {name: spark.read.parquet(os.path.join(target, name)) for name in DIMENSIONS + FACTS}
+    return {name: read_current(spark, os.path.join(target, name)) for name in DIMENSIONS + FACTS}

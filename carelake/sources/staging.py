@@ -1,7 +1,8 @@
 """Reading, staging and publishing tables.
 
-Staging keeps every extract column as text, bound by position to its layout. Tables are written
-as Parquet with a full refresh: a rerun replaces a table, it never appends a second copy.
+Staging keeps every extract column as text, bound by position to its layout. Tables are
+published as versions (see `storage`): a rerun replaces what readers see, it never appends a
+second copy and never deletes the earlier version.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.sources.layouts import CORE_TABLES, LAYOUTS, columns, layout_schema
+from carelake.sources.storage import VERSION, child_folders, publish, read_current
 
 # Token for a NULL in CSV extracts (the common \N convention), so that NULL and the empty string
 # both survive a round trip: an empty string is written as a quoted "".
@@ -23,9 +25,16 @@ def table_path(folder: str, table: str) -> str:
     return os.path.join(folder, f"{table}.parquet")
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table: the current version when it is published in versions, else the files."""
+    if child_folders(spark, path, VERSION):
+        return read_current(spark, path)
+    return spark.read.parquet(path)
+
+
 def read_staging(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A staging table stored as Parquet, with its layout's columns in layout order."""
-    df = spark.read.parquet(table_path(folder, table))
+    df = read_table(spark, table_path(folder, table))
     if table in LAYOUTS:
         wanted = [c for c in columns(table) if c in df.columns]
         df = df.select(*wanted)
@@ -57,7 +66,7 @@ def read_csv_extract(spark: SparkSession, path: str, table: str,
 
 def write_csv_extract(df: DataFrame, path: str) -> None:
     """Write a table as a raw CSV extract (header row, quoted text, values kept exactly)."""
-    (df.write.mode("overwrite")
+    (df.write.mode("errorifexists")
      .option("header", True)
      .option("quote", '"')
      .option("escape", '"')
@@ -69,30 +78,20 @@ def write_csv_extract(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Full refresh of a Parquet table: the previous content is replaced, never appended to."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def stage_extracts(spark: SparkSession, csv_folder: str, staging_folder: str,
                    tables: list[str] | None = None) -> DataFrame:
     """Load each raw CSV extract into a Parquet staging table and return a manifest.
 
     Input files are `<csv_folder>/<table>.csv` (a file or a folder of part files). Each table is
-    replaced as a whole, so a rerun on the same files yields the same staging tables. The
-    manifest has one row per table: table_name, column_count, row_count, counted from the
-    written tables so it describes what was actually staged.
+    published as a new version of `<staging_folder>/<table>.parquet`, so a rerun on the same
+    files yields the same staging tables. The manifest has one row per table: table_name,
+    column_count, row_count, counted from the written version so it describes what was staged.
     """
     tables = tables or CORE_TABLES
     parts = []
     for table in tables:
         staged = read_csv_extract(spark, os.path.join(csv_folder, f"{table}.csv"), table)
-        target = table_path(staging_folder, table)
-        replace_table(staged, target)
-        written = spark.read.parquet(target)
+        written = spark.read.parquet(publish(staged, table_path(staging_folder, table)))
         parts.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(table).alias("table_name"),
             F.lit(len(LAYOUTS[table])).cast("int").alias("column_count"),

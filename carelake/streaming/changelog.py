@@ -1,10 +1,11 @@
 """Exactly-once result tables for streaming jobs.
 
-Each micro-batch's output is written to its own folder, `batch_id=<n>`, with overwrite. When a
-query restarts from its checkpoint, Spark replays the batches that were not committed, and the
-replay replaces that batch's folder instead of appending a second copy. The current result is
-read back as, for every key, the rows of the latest batch that wrote that key. Streaming state
-itself lives in the query's checkpoint folder.
+Each micro-batch's output is written once under its own folder, `batch_id=<n>` (see
+`storage.write_batch_once`). When a query restarts from its checkpoint, Spark replays the
+batches that were not committed; a replayed batch whose output already committed is skipped,
+and readers take one committed attempt per batch, so no batch counts twice. The current result
+is read back as, for every key, the rows of the latest batch that wrote that key. Streaming
+state itself lives in the query's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -12,12 +13,12 @@ from __future__ import annotations
 import os
 from typing import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carelake.session import work_folder
+from carelake.sources.storage import read_batches, write_batch_once
 
 BATCH_COLUMN = "batch_id"
 
@@ -30,8 +31,8 @@ def stream_paths(spark: SparkSession, name: str, run: str) -> dict[str, str]:
 
 
 def write_batch(df: DataFrame, output: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder, replacing any earlier attempt."""
-    df.write.mode("overwrite").parquet(os.path.join(output, f"{BATCH_COLUMN}={batch_id}"))
+    """Write one micro-batch's rows to its own folder, once."""
+    write_batch_once(df, output, batch_id, BATCH_COLUMN)
 
 
 def run_changelog(stream: DataFrame, output: str, checkpoint: str, mode: str = "update",
@@ -64,9 +65,8 @@ def latest_rows(spark: SparkSession, output: str, keys: list[str],
     batches costs one row per task), joined back null-safely (a NULL key is a group of its own).
     Without any batch the result is empty with the given schema.
     """
-    try:
-        logged = spark.read.parquet(output)
-    except AnalysisException:
+    logged = read_batches(spark, output, BATCH_COLUMN)
+    if logged is None:
         return spark.createDataFrame([], schema)
     return latest_of(logged, keys).select(*schema.fieldNames())
 

@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 from carelake.functions import money, ratio_half_up, type_is, valid_day
 from carelake.operators import billing, readmissions, warehouse
 from carelake.sources.layouts import layout_schema
+from carelake.sources.storage import read_batches, write_batch_once
 from carelake.streaming.changelog import latest_of, latest_rows, run_changelog, stream_paths
 
 
@@ -155,13 +156,13 @@ def encounter_stream_readmission_flags(spark: SparkSession, landing: str, run: s
     def refresh(batch: DataFrame, batch_id: int) -> DataFrame:
         rows = readmissions.encounter_rows(batch).select(
             "patient_key", "encounter_id", "visit_start", "visit_day")
-        rows.write.mode("overwrite").parquet(f"{visits_path}/batch_id={batch_id}")
-        visits = spark.read.parquet(visits_path).where(F.col("batch_id") <= batch_id)
+        write_batch_once(rows, visits_path, batch_id)
+        visits = read_batches(spark, visits_path).where(F.col("batch_id") <= batch_id)
         touched = rows.select(*keys).distinct()
         day_rows = visits.join(touched, keys, "left_semi")
-        day_rows.groupBy(*keys).agg(F.max("visit_start").alias("last_start")).write.mode(
-            "overwrite").parquet(f"{days_path}/batch_id={batch_id}")
-        logged_days = spark.read.parquet(days_path).where(F.col("batch_id") <= batch_id)
+        write_batch_once(day_rows.groupBy(*keys).agg(F.max("visit_start").alias("last_start")),
+                         days_path, batch_id)
+        logged_days = read_batches(spark, days_path).where(F.col("batch_id") <= batch_id)
         patient_days = latest_of(logged_days.join(touched.select("patient_key").distinct(),
                                                   "patient_key", "left_semi"), keys)
         by_patient = Window.partitionBy("patient_key").orderBy("visit_day")

@@ -44,7 +44,7 @@ def hot_patient_extract(spark, folder):
         rows.append((f"e{i}", text, None, patient, f"o{i % 3}", None, None,
                      rng.choice(["inpatient", "Emergency ", "wellness"])) + (None,) * 7)
     df = spark.createDataFrame(rows, layout_schema("stg_encounters"))
-    df.write.mode("overwrite").parquet(f"{folder}/stg_encounters.parquet")
+    df.write.parquet(f"{folder}/stg_encounters.parquet")
     return df
 
 
@@ -56,8 +56,8 @@ def test_hot_patient_results_match_reference(spark, scratch, name):
     for table in ["stg_patients", "stg_organizations", "stg_providers", "stg_payers",
                   "stg_conditions", "stg_procedures", "stg_immunizations", "stg_medications",
                   "stg_observations", "stg_claims", "stg_claims_transactions"]:
-        spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet").write.mode(
-            "overwrite").parquet(f"{scratch}/{table}.parquet")
+        spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet").write.parquet(
+            f"{scratch}/{table}.parquet")
     got = normalize(spark_rows(getattr(jobs, name)(spark, scratch)))
     want = normalize(duckdb_rows(reference_sql(name), scratch))
     assert got == want

@@ -10,7 +10,6 @@ from carelake.sources.staging import (
     read_csv_extract,
     read_staging,
     stage_extracts,
-    table_path,
     write_csv_extract,
 )
 from conftest import data_dir
@@ -39,7 +38,7 @@ def test_stage_extracts_equals_sources_and_reruns(spark, scratch):
     assert manifest == again
     for t in tables:
         source = read_staging(spark, folder, t)
-        staged = spark.read.parquet(table_path(staging, t))
+        staged = read_staging(spark, staging, t)
         assert manifest[t] == (len(source.columns), source.count())
         assert source.exceptAll(staged).count() == 0 and staged.exceptAll(source).count() == 0
 
