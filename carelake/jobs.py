@@ -523,3 +523,8 @@ def readmission_risk_features(spark: SparkSession, folder: str) -> DataFrame:
 def readmission_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train the readmission risk model and score every completed encounter."""
     return risk.readmission_risk_model(readmission_risk_features(spark, folder))
+
+
+def claim_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims, rows and patient balances per current claim status."""
+    return billing.claim_status_summary(_t(spark, folder, "stg_claims"))

@@ -308,3 +308,25 @@ def medication_coverage_by_payer(medications: DataFrame, payers: DataFrame) -> D
     return (per_payer.join(names, "payer_key", "left")
             .select("payer_key", "payer_name", "prescriptions", "total_cost", "covered",
                     percent("covered", "total_cost").alias("coverage_pct")))
+
+
+def claim_status_summary(claims: DataFrame) -> DataFrame:
+    """Claims, rows and patient balances per current claim status.
+
+    Status is currentstatus trimmed and upper-cased (blank or NULL is UNKNOWN). A claim id whose
+    re-sent rows carry different statuses counts under each. Per status and claim, the patient
+    balance is the claim's largest valid outstandingp; claims are first reduced to one row per
+    (status, claim id), so the per-status totals never count a re-sent claim twice.
+    """
+    status = F.upper(F.trim("currentstatus"))
+    per_claim = (claims.where(F.col("id").isNotNull())
+                 .select(F.when(status.isNull() | (status == ""), F.lit("UNKNOWN"))
+                         .otherwise(status).alias("claim_status"), "id",
+                         money("outstandingp").alias("_owed"))
+                 .groupBy("claim_status", "id")
+                 .agg(F.count(F.lit(1)).alias("_rows"), F.max("_owed").alias("_owed")))
+    return per_claim.groupBy("claim_status").agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.sum("_rows").cast("long").alias("claim_rows"),
+        _sum_or_zero(F.col("_owed")).alias("patient_balance"),
+        F.count_if(F.col("_owed") > 0).alias("claims_with_patient_balance"))

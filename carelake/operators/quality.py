@@ -167,39 +167,47 @@ def column_width_audit(staging: dict[str, DataFrame]) -> DataFrame:
 def primary_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """NULL or repeated primary key values of the star tables, with the rows carrying them.
 
-    Composite keys print as code_key|code_type. Keys are counted with a partial aggregate, so a
-    key repeated on many rows costs one row per task.
+    Composite keys print as code_key|code_type. The keys of all tables feed one grouped count
+    (a partial aggregate per task, so a key repeated on many rows costs one row per task).
     """
-    parts = []
+    keyed = []
     for name, keys in STAR_KEYS.items():
         key = (F.col(keys[0]).cast("string") if len(keys) == 1
                else F.concat_ws("|", *[F.col(k) for k in keys]))
         is_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-        counted = (tables[name].select(F.when(is_null, None).otherwise(key).alias("key_value"))
-                   .groupBy("key_value").agg(F.count(F.lit(1)).alias("row_count")))
-        parts.append(counted.where(F.col("key_value").isNull() | (F.col("row_count") > 1))
-                     .select(F.lit(name).alias("table_name"), "key_value",
-                             F.when(F.col("key_value").isNull(), "NULL_KEY")
-                             .otherwise("DUPLICATE_KEY").alias("violation"), "row_count"))
-    return reduce(DataFrame.unionByName, parts)
+        keyed.append(tables[name].select(F.lit(name).alias("table_name"),
+                                         F.when(~is_null, key).alias("key_value")))
+    counted = (reduce(DataFrame.unionByName, keyed).groupBy("table_name", "key_value")
+               .agg(F.count(F.lit(1)).alias("row_count")))
+    return (counted.where(F.col("key_value").isNull() | (F.col("row_count") > 1))
+            .select("table_name", "key_value",
+                    F.when(F.col("key_value").isNull(), "NULL_KEY").otherwise("DUPLICATE_KEY")
+                    .alias("violation"), "row_count"))
 
 
 def foreign_key_orphans(tables: dict[str, DataFrame],
                         links: list[tuple[str, str, str, str]] | None = None) -> DataFrame:
     """Non-null child key values with no parent row, per declared link, with their row counts.
 
-    Child keys are first reduced to one row per value, then anti-joined to the distinct parent
-    keys, so the join moves distinct values rather than fact rows.
+    Each child table is scanned once for all of its links: its key columns are unpivoted into
+    (link, key) cells and counted per distinct value. The counted values are anti-joined to the
+    distinct parent keys of every link at once, so the join moves distinct values, not rows.
     """
-    parts = []
-    for child, child_col, parent, parent_col in links or FOREIGN_KEYS:
-        values = (tables[child].where(F.col(child_col).isNotNull())
-                  .groupBy(F.col(child_col).alias("orphan_key"))
-                  .agg(F.count(F.lit(1)).alias("row_count")))
-        parents = tables[parent].select(F.col(parent_col).alias("orphan_key")).distinct()
-        parts.append(values.join(parents, "orphan_key", "left_anti").select(
-            F.lit(f"{child}.{child_col}").alias("link"), "orphan_key", "row_count"))
-    return reduce(DataFrame.unionByName, parts)
+    links = links or FOREIGN_KEYS
+    children: dict[str, list[str]] = {}
+    for child, child_col, _, _ in links:
+        children.setdefault(child, []).append(child_col)
+    cells = [tables[child].select(F.inline(F.array(*[
+        F.struct(F.lit(f"{child}.{c}").alias("link"), F.col(c).cast("string").alias("orphan_key"))
+        for c in cols])))
+        for child, cols in children.items()]
+    values = (reduce(DataFrame.unionByName, cells).where(F.col("orphan_key").isNotNull())
+              .groupBy("link", "orphan_key").agg(F.count(F.lit(1)).alias("row_count")))
+    parents = reduce(DataFrame.unionByName, [
+        tables[parent].select(F.lit(f"{child}.{child_col}").alias("link"),
+                              F.col(parent_col).cast("string").alias("orphan_key"))
+        for child, child_col, parent, parent_col in links]).distinct()
+    return values.join(parents, ["link", "orphan_key"], "left_anti")
 
 
 def not_null_violations(facts: dict[str, DataFrame]) -> DataFrame:
