@@ -16,7 +16,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators import quality, warehouse
+from carelake.operators import warehouse
+from carelake.sources.contracts import STAR_CONTRACTS, publish_table, required_columns
 from carelake.sources.staging import read_staging
 from carelake.sources.storage import publish, read_current
 
@@ -24,13 +25,8 @@ DIMENSIONS = ["dim_patients", "dim_providers", "dim_organizations", "dim_payers"
               "dim_medical_codes"]
 FACTS = ["fact_clinical_events", "fact_claims_financials", "fact_observations"]
 
-# Required columns per star table (dimension keys; fact required columns).
-REQUIRED = {
-    "dim_patients": ["patient_key"], "dim_providers": ["provider_key"],
-    "dim_organizations": ["organization_key"], "dim_payers": ["payer_key"],
-    "dim_medical_codes": ["code_key", "code_type"],
-    **quality.REQUIRED_COLUMNS,
-}
+# Required columns per star table, from the star contracts (dimension keys; fact columns).
+REQUIRED = {name: required_columns(name) for name in STAR_CONTRACTS}
 
 # Primary keys whose repeats are quarantined (generated fact ids are unique by construction).
 UNIQUE_KEYS = {
@@ -132,7 +128,8 @@ def build_warehouse(spark: SparkSession, staging: str, target: str,
     summary = []
     for name, df in materialized.items():
         columns = candidates[name].columns
-        publish(df.where(F.size("_reasons") == 0).select(*columns), os.path.join(target, name))
+        publish_table(df.where(F.size("_reasons") == 0).select(*columns), STAR_CONTRACTS[name],
+                      os.path.join(target, name))
         publish(df.where(F.size("_reasons") > 0)
                 .select(*columns, F.array_join("_reasons", "; ").alias("reason")),
                 os.path.join(target, "quarantine", name))

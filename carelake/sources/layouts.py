@@ -120,3 +120,17 @@ def layout_schema(table: str) -> StructType:
 
 def columns(table: str) -> list[str]:
     return [name for name, _ in LAYOUTS[table]]
+
+
+def widen(table: str, column: str, width: int) -> list[tuple[str, int]]:
+    """A copy of a layout with one column's declared width raised (never lowered).
+
+    Used after `column_width_audit` finds values longer than a column was sized for; pass the
+    widened layout's schema to the staging load.
+    """
+    layout = []
+    for name, declared in LAYOUTS[table]:
+        if name == column and declared != MAX and (width == MAX or width > declared):
+            declared = width
+        layout.append((name, declared))
+    return layout

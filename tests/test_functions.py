@@ -65,3 +65,35 @@ def test_age_and_cohort(spark):
                     age_band(completed_years("b", "d")).alias("band"),
                     birth_cohort("b").alias("cohort")).collect()[0]
     assert (row.age, row.band, row.cohort) == (17, "0-17", "2000-2004")
+
+
+def test_frame_helpers(spark):
+    from carelake.functions.frames import clean_blanks, decode_values, safe_cast
+    df = spark.createDataFrame([("2020-01-02", "12.345", " m ", "  "), ("bad", "n/a", None, "x")],
+                               "d string, amt string, code string, note string")
+    typed = safe_cast(df, {"d": "date", "amt": "money"}).collect()
+    assert typed[0].d == datetime.date(2020, 1, 2) and typed[0].amt == Decimal("12.35")
+    assert typed[1].d is None and typed[1].amt is None
+    decoded = decode_values(df, "code", {"M": "Married"}, "Unknown", "label").collect()
+    assert [r.label for r in decoded] == ["Married", "Unknown"]
+    assert [r.note for r in clean_blanks(df).collect()] == [None, "x"]
+    assert clean_blanks(df, ["note"], drop=True).count() == 1
+
+
+def test_contract_publishing_fills_defaults_and_keeps_nulls(spark, scratch):
+    import os
+
+    from carelake.sources.contracts import STAR_CONTRACTS, publish_table
+    from carelake.sources.layouts import widen
+    from carelake.sources.storage import read_current
+    rows = spark.createDataFrame([("t1", "c1", "p1", None)],
+                                 "transaction_id string, claim_id string, patient_key string, "
+                                 "transaction_amount decimal(18,2)")
+    target = os.path.join(scratch, "fact_claims_financials")
+    publish_table(rows, STAR_CONTRACTS["fact_claims_financials"], target)
+    out = read_current(spark, target).collect()[0]
+    assert out.transaction_amount is None
+    assert out.outstanding_balance == Decimal("0.00")
+    assert read_current(spark, target).columns[-1] == "outstanding_balance"
+    assert dict(widen("stg_encounters", "code", 80))["code"] == 80
+    assert dict(widen("stg_encounters", "code", 10))["code"] == 50
