@@ -13,13 +13,17 @@ from conftest import data_dir
 
 
 def land(df, landing, parts):
-    """Append `df` to a landing folder as `parts` files, in its row order."""
-    rows = df.coalesce(1).withColumn("_pos", F.monotonically_increasing_id())
-    total = rows.count()
-    size = -(-total // parts)
-    for k in range(parts):
-        (rows.where((F.col("_pos") >= k * size) & (F.col("_pos") < (k + 1) * size))
-         .drop("_pos").coalesce(1).write.mode("append").parquet(landing))
+    """Append `df` to a landing folder in `parts` appends, in its row order."""
+    rows = df.checkpoint().withColumn("_pos", F.monotonically_increasing_id())
+    cuts = rows.approxQuantile("_pos", [k / parts for k in range(1, parts)], 0.001)
+    bounds = [None] + cuts + [None]
+    for low, high in zip(bounds, bounds[1:]):
+        part = rows
+        if low is not None:
+            part = part.where(F.col("_pos") >= low)
+        if high is not None:
+            part = part.where(F.col("_pos") < high)
+        part.drop("_pos").write.mode("append").parquet(landing)
 
 
 def as_set(df):
