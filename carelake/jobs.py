@@ -528,3 +528,8 @@ def readmission_risk_model(spark: SparkSession, folder: str) -> DataFrame:
 def claim_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Claims, rows and patient balances per current claim status."""
     return billing.claim_status_summary(_t(spark, folder, "stg_claims"))
+
+
+def daily_facility_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Charge lines and charged amount per place of service and service day."""
+    return billing.daily_facility_charges(_t(spark, folder, "stg_claims_transactions"))

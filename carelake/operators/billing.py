@@ -330,3 +330,17 @@ def claim_status_summary(claims: DataFrame) -> DataFrame:
         F.sum("_rows").cast("long").alias("claim_rows"),
         _sum_or_zero(F.col("_owed")).alias("patient_balance"),
         F.count_if(F.col("_owed") > 0).alias("claims_with_patient_balance"))
+
+
+def daily_facility_charges(ledger: DataFrame) -> DataFrame:
+    """Charge lines and charged amount per place of service and service day.
+
+    Lines with type CHARGE (trimmed, any case) and a valid service day count, repeats included;
+    a NULL place of service is a group of its own; the amount is 0.00 when no value is valid.
+    """
+    charges = (ledger.select(F.col("placeofservice").alias("facility_key"),
+                             valid_day("fromdate").alias("service_day"),
+                             money("amount").alias("_amount"), "type")
+               .where(type_is("type", "CHARGE") & F.col("service_day").isNotNull()))
+    return charges.groupBy("facility_key", "service_day").agg(
+        F.count(F.lit(1)).alias("charge_lines"), _sum_or_zero(F.col("_amount")).alias("charged_amount"))

@@ -76,11 +76,7 @@ def test_observation_profile_and_daily_charges(spark, scratch):
     ledger = read_staging(spark, folder, "stg_claims_transactions")
     land(ledger, led_landing, 3)
     daily = feeds.ledger_stream_daily_facility_charges(spark, led_landing, run)
-    totals = daily.agg(F.sum("charge_lines"), F.sum("charged_amount")).collect()[0]
-    charges = ledger.where(F.upper(F.trim("type")) == "CHARGE").where(
-        F.trim("fromdate").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}")
-        & F.substring(F.trim("fromdate"), 1, 10).try_cast("date").isNotNull())
-    assert totals[0] == charges.count()
+    assert as_set(daily) == as_set(billing.daily_facility_charges(ledger))
 
 
 def test_stream_flags_with_a_hot_patient(spark, scratch):
