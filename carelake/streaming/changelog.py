@@ -36,8 +36,7 @@ def write_batch(df: DataFrame, output: str, batch_id: int) -> None:
 
 
 def run_changelog(stream: DataFrame, output: str, checkpoint: str, mode: str = "update",
-                  transform: Callable[[DataFrame, int], DataFrame] | None = None,
-                  max_files_per_trigger: int | None = None) -> None:
+                  transform: Callable[[DataFrame, int], DataFrame] | None = None) -> None:
     """Run a streaming query until the source has no new data, logging each batch's rows.
 
     `transform(batch_df, batch_id)` may turn a batch into the rows to log (for example a
