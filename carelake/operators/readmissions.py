@@ -179,9 +179,8 @@ def readmission_rate_by_facility(encounters: DataFrame, organizations: DataFrame
 
 def readmission_rate_by_class(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
     """Per encounter class (trimmed, lower case; blank is NULL) of the returning visit."""
-    cls = F.lower(F.trim("encounterclass"))
     rows = encounter_rows(encounters, "encounterclass").withColumn(
-        "encounter_class", F.when(cls != "", cls))
+        "encounter_class", encounter_class())
     return _with_rate(_breakdown(rows, "encounter_class", days))
 
 

@@ -4,7 +4,8 @@ Every completed encounter (valid start and stop) is labelled 1 when the patient'
 starts within 30 calendar days of its start day, the same rule as the readmission rate, and
 described by features known at discharge: age, encounter class, length of stay, costs, the
 diagnoses, procedures, medications and observations recorded in the encounter, and the patient's
-visit history: earlier visit days, visits in the past year and days since the previous visit. A logistic regression is trained with Spark ML on patients
+visit history: earlier visit days, visits in the past year and month, and days since the
+previous visit. A logistic regression is trained with Spark ML on patients
 in the training split (patients, not visits, are split, so no patient is in both) and every
 encounter is scored.
 """
@@ -33,7 +34,7 @@ from carelake.operators.readmissions import (
 TEST_BUCKETS = 2
 NUMERIC_FEATURES = ["age", "stay_hours", "claim_cost", "base_cost", "diagnoses", "procedures",
                     "medications", "observations", "prior_visit_days", "visits_past_year",
-                    "days_since_previous"]
+                    "visits_past_month", "days_since_previous"]
 # Stand-in gap for a patient's first visit day (no previous visit), in days.
 NO_PREVIOUS_VISIT_DAYS = 3650
 
@@ -54,19 +55,23 @@ def readmission_labels(encounters: DataFrame, days: int = READMISSION_DAYS) -> D
     day_number = F.datediff("visit_day", F.lit("1970-01-01").cast("date"))
     past_year = (Window.partitionBy("patient_key").orderBy(day_number)
                  .rangeBetween(-365, -1))
+    past_month = (Window.partitionBy("patient_key").orderBy(day_number)
+                  .rangeBetween(-30, -1))
     days_table = summary.select(
         "patient_key", "visit_day",
         F.lead("visit_day").over(by_patient).alias("_next_day"),
         (F.count(F.lit(1)).over(by_patient.rowsBetween(Window.unboundedPreceding, -1)))
         .alias("prior_visit_days"),
         F.coalesce(F.sum("_n").over(past_year), F.lit(0)).alias("visits_past_year"),
+        F.coalesce(F.sum("_n").over(past_month), F.lit(0)).alias("visits_past_month"),
         F.coalesce(F.datediff("visit_day", F.lag("visit_day").over(by_patient)),
                    F.lit(NO_PREVIOUS_VISIT_DAYS)).alias("days_since_previous"))
     joined = ranked.join(days_table, ["patient_key", "visit_day"], "left")
     label = F.when(F.col("_from_end") > 1, 1).when(
         F.datediff("_next_day", "visit_day") <= days, 1).otherwise(0)
     return joined.select("patient_key", "encounter_id", "visit_start", "visit_day",
-                         "prior_visit_days", "visits_past_year", "days_since_previous",
+                         "prior_visit_days", "visits_past_year", "visits_past_month",
+                         "days_since_previous",
                          label.cast("double").alias("label"))
 
 
