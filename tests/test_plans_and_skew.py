@@ -69,3 +69,36 @@ def test_patient_day_summary_has_one_row_per_patient_day(spark, scratch):
     summary = readmissions.patient_days(rows)
     assert summary.count() == rows.select("patient_key", "visit_day").distinct().count()
     assert summary.agg({"visits": "sum"}).collect()[0][0] == rows.count()
+
+
+def test_per_patient_window_runs_over_the_patient_day_summary(spark):
+    text = plan_text(jobs.readmission_rate(spark, data_dir("sf0.001")))
+    lines = text.splitlines()
+    window = next(i for i, line in enumerate(lines) if "Window [" in line)
+    below = "\n".join(lines[window:])
+    # Under the patient window: an exchange by patient, fed by the (patient, day) aggregate.
+    assert below.index("hashpartitioning(patient_key") < below.index(
+        "HashAggregate(keys=[patient_key")
+
+
+def test_repartitioned_inputs_give_the_same_results(spark):
+    from carelake.operators import billing, quality, warehouse
+    from carelake.sources.staging import read_staging
+    folder = data_dir("odd")
+    ledger = read_staging(spark, folder, "stg_claims_transactions")
+    enc = read_staging(spark, folder, "stg_encounters")
+    claims = read_staging(spark, folder, "stg_claims")
+    for fn, args in [
+        (billing.collection_summary, (ledger,)),
+        (billing.billing_imbalances, (enc, claims, ledger)),
+        (billing.unbilled_encounters, (enc, claims)),
+        (readmissions.readmission_rate_by_facility,
+         (enc, read_staging(spark, folder, "stg_organizations"))),
+    ]:
+        a = sorted(map(tuple, fn(*args).collect()), key=repr)
+        b = sorted(map(tuple, fn(*[x.repartition(7) for x in args]).collect()), key=repr)
+        assert a == b
+    codes = warehouse.dim_medical_codes(*[read_staging(spark, folder, t).repartition(5) for t in
+                                          ["stg_conditions", "stg_procedures", "stg_medications",
+                                           "stg_immunizations"]])
+    assert quality.code_collisions(codes).count() == jobs.code_collisions(spark, folder).count()
