@@ -19,6 +19,25 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(total_cores: int) -> dict[str, str]:
+    """Settings for large runs, sized by the cluster's total executor cores.
+
+    Shuffles start with several partitions per core and adaptive execution merges them towards
+    the advisory size, so a shuffle of a few GB and one of many TB both end up with tasks of a
+    size that fits executor memory; a partition several times larger than the median is split
+    when it feeds a join. Scan splits stay at 256 MB so a task's input fits comfortably.
+    """
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(max(200, 4 * total_cores)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "carelake",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings."""
