@@ -25,7 +25,8 @@ def cluster_conf(total_cores: int) -> dict[str, str]:
     Shuffles start with several partitions per core and adaptive execution merges them towards
     the advisory size, so a shuffle of a few GB and one of many TB both end up with tasks of a
     size that fits executor memory; a partition several times larger than the median is split
-    when it feeds a join. Scan splits stay at 256 MB so a task's input fits comfortably.
+    when it feeds a join. Scan splits stay at 256 MB so a task's input fits comfortably, and
+    streaming state lives in RocksDB rather than on the JVM heap.
     """
     return {
         **RECOMMENDED_CONF,
@@ -35,6 +36,10 @@ def cluster_conf(total_cores: int) -> dict[str, str]:
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
         "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.autoBroadcastJoinThreshold": "64m",
+        # Streaming state (distinct patients per unit, daily charges, unbilled encounters) can
+        # outgrow memory; RocksDB keeps it on local disk with checkpointed changelogs.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
 
 
