@@ -109,22 +109,28 @@ def build_warehouse(spark: SparkSession, staging: str, target: str,
     """Publish the eight star tables under `target` and return the load summary.
 
     on_violation 'quarantine' writes valid rows to `<target>/<table>` and broken rows with their
-    reasons to `<target>/quarantine/<table>`, each as a new version; 'strict' raises before writing anything when any
-    row breaks a rule, and nothing is written then. Checked tables are written once under
-    `<target>/_checked`, so the checks are not recomputed for the published, quarantined and
-    summary outputs.
+    reasons to `<target>/quarantine/<table>`, each as a new version; 'strict' raises when any
+    row breaks a rule, before anything is written. Checked tables are written once under
+    `<target>/_checked`, dimensions first, and facts are checked against the written surviving
+    dimensions, so no check is recomputed for the published, quarantined and summary outputs.
     Summary columns: table_name, rows_published, rows_quarantined.
     """
     candidates = candidate_tables(spark, staging)
-    checked = check_tables(candidates)
     if on_violation == "strict":
         broken = reduce(DataFrame.unionByName, [
             df.where(F.size("_reasons") > 0).select(F.lit(name).alias("t")).limit(1)
-            for name, df in checked.items()])
+            for name, df in check_tables(candidates).items()])
         if not broken.isEmpty():
             raise ValueError("star tables break key, required-column or link rules")
-    materialized = {name: spark.read.parquet(publish(df, os.path.join(target, "_checked", name)))
-                    for name, df in checked.items()}
+    materialized: dict[str, DataFrame] = {}
+    survivors: dict[str, DataFrame] = {}
+    for name in DIMENSIONS + FACTS:
+        flagged = _reasons(name, candidates[name], survivors)
+        materialized[name] = spark.read.parquet(
+            publish(flagged, os.path.join(target, "_checked", name)))
+        if name in DIMENSIONS:
+            survivors[name] = (materialized[name].where(F.size("_reasons") == 0)
+                               .select(*candidates[name].columns))
     summary = []
     for name, df in materialized.items():
         columns = candidates[name].columns
