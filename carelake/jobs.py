@@ -533,3 +533,14 @@ def claim_status_summary(spark: SparkSession, folder: str) -> DataFrame:
 def daily_facility_charges(spark: SparkSession, folder: str) -> DataFrame:
     """Charge lines and charged amount per place of service and service day."""
     return billing.daily_facility_charges(_t(spark, folder, "stg_claims_transactions"))
+
+
+def readmission_rate_by_provider(spark: SparkSession, folder: str) -> DataFrame:
+    """Readmission rate per clinician of the returning visit."""
+    return readmissions.readmission_rate_by_provider(_t(spark, folder, "stg_encounters"),
+                                                     _t(spark, folder, "stg_providers"))
+
+
+def unbilled_procedures_by_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbilled procedures and cost at risk per procedure code."""
+    return billing.unbilled_procedures_by_code(unbilled_procedures(spark, folder))

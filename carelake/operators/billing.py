@@ -147,6 +147,15 @@ def unbilled_procedures(procedures: DataFrame, encounters: DataFrame,
         money("base_cost").alias("base_cost")).distinct()
 
 
+def unbilled_procedures_by_code(unbilled: DataFrame) -> DataFrame:
+    """Unbilled procedures and their base cost at risk per procedure code, largest first."""
+    return (unbilled.groupBy("procedure_code")
+            .agg(F.count(F.lit(1)).alias("unbilled_procedures"),
+                 F.count_distinct("encounter_id").alias("encounters"),
+                 F.sum("base_cost").cast("decimal(28,2)").alias("cost_at_risk"))
+            .orderBy(F.col("cost_at_risk").desc_nulls_last(), F.col("procedure_code")))
+
+
 def payments_by_encounter(ledger: DataFrame, methods: list[str] | None = None) -> DataFrame:
     """Summed valid paymentin of PAYMENT lines per appointmentid, optionally by payment method."""
     lines = ledger.where(type_is("type", "PAYMENT") & F.col("appointmentid").isNotNull())

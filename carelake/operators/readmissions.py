@@ -177,6 +177,21 @@ def readmission_rate_by_facility(encounters: DataFrame, organizations: DataFrame
         "organization_key", "facility_name", "encounters", "readmissions"))
 
 
+def readmission_rate_by_provider(encounters: DataFrame, providers: DataFrame,
+                                 days: int = READMISSION_DAYS) -> DataFrame:
+    """Encounters, readmissions and rate per clinician of the returning visit.
+
+    Names and specialties are the smallest non-null values per clinician id, joined after
+    aggregation, so the join sees one row per clinician. NULL provider is a group of its own.
+    """
+    rows = encounter_rows(encounters, "provider")
+    counts = _breakdown(rows, "provider", days).withColumnRenamed("provider", "provider_key")
+    attrs = providers.groupBy(F.col("id").alias("provider_key")).agg(
+        F.min("name").alias("provider_name"), F.min("specialty").alias("specialty"))
+    return _with_rate(counts.join(attrs, "provider_key", "left").select(
+        "provider_key", "provider_name", "specialty", "encounters", "readmissions"))
+
+
 def readmission_rate_by_class(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
     """Per encounter class (trimmed, lower case; blank is NULL) of the returning visit."""
     rows = encounter_rows(encounters, "encounterclass").withColumn(
