@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.sources.layouts import CORE_TABLES, LAYOUTS, columns, layout_schema
+from carelake.sources.layouts import CORE_TABLES, LAYOUTS, layout_schema
 from carelake.sources.storage import VERSION, child_folders, publish, read_current
 
 # Token for a NULL in CSV extracts (the common \N convention), so that NULL and the empty string
@@ -25,20 +25,24 @@ def table_path(folder: str, table: str) -> str:
     return os.path.join(folder, f"{table}.parquet")
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table: the current version when it is published in versions, else the files."""
+def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """A Parquet table: the current version when it is published in versions, else the files.
+
+    With a schema, Spark binds the files' columns by name and skips reading file footers to
+    infer one.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
     if child_folders(spark, path, VERSION):
-        return read_current(spark, path)
-    return spark.read.parquet(path)
+        current = read_current(spark, path)
+        return current if schema is None else current.select(*schema.fieldNames())
+    return reader.parquet(path)
 
 
 def read_staging(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A staging table stored as Parquet, with its layout's columns in layout order."""
-    df = read_table(spark, table_path(folder, table))
+    """A staging table stored as Parquet, all text, with its layout's columns in layout order."""
     if table in LAYOUTS:
-        wanted = [c for c in columns(table) if c in df.columns]
-        df = df.select(*wanted)
-    return df
+        return read_table(spark, table_path(folder, table), layout_schema(table))
+    return read_table(spark, table_path(folder, table))
 
 
 def read_csv_extract(spark: SparkSession, path: str, table: str,
