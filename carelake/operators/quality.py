@@ -80,17 +80,21 @@ def warehouse_load_audit(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _cells(df: DataFrame, name: str, **fields) -> DataFrame:
+def _cells(df: DataFrame, name: str, **fields: str) -> DataFrame:
     """One row per (table row, column): table_name, column_name, ordinal and per-cell fields.
 
-    `fields` maps a field name to a function of the column name giving that cell's value; every
-    function must give one type for all columns. The unpivot happens inside the scan task and is
-    followed by a partial aggregate there, so only one row per column and task is shuffled.
+    `fields` maps a field name to a SQL expression template over `{c}`, the quoted column,
+    such as "{c} IS NULL"; every template must give one type for all columns. The unpivot is a
+    single generator expression inside the scan task, followed there by a partial aggregate, so
+    only one row per column and task is shuffled.
     """
-    cells = [F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("ordinal"),
-                      *[fn(c).alias(out) for out, fn in fields.items()])
-             for i, c in enumerate(df.columns, start=1)]
-    return df.select(F.lit(name).alias("table_name"), F.inline(F.array(*cells)))
+    items = []
+    for ordinal, column in enumerate(df.columns, start=1):
+        quoted = "`" + column.replace("`", "``") + "`"
+        parts = [f"'column_name', '{column}'", f"'ordinal', {ordinal}"]
+        parts += [f"'{out}', {template.format(c=quoted)}" for out, template in fields.items()]
+        items.append(f"named_struct({', '.join(parts)})")
+    return df.selectExpr(f"'{name}' AS table_name", f"inline(array({', '.join(items)}))")
 
 
 def column_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -100,7 +104,7 @@ def column_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     scanned once and the whole profile needs a single shuffle; an empty table gives no rows.
     """
     cells = reduce(DataFrame.unionByName, [
-        _cells(tables[name], name, is_null=lambda c: F.col(c).isNull()) for name in STAR_KEYS])
+        _cells(tables[name], name, is_null="{c} IS NULL") for name in STAR_KEYS])
     stats = (cells.groupBy("table_name", "column_name")
              .agg(F.count(F.lit(1)).alias("total_rows"), F.count_if("is_null").alias("null_count"))
              .where(F.col("null_count") > 0))
@@ -127,8 +131,7 @@ def staging_data_dictionary(staging: dict[str, DataFrame]) -> DataFrame:
     one aggregate.
     """
     cells = reduce(DataFrame.unionByName, [
-        _cells(df.select(*[c for c, _ in LAYOUTS[name]]), name,
-               chars=lambda c: F.char_length(F.col(c)))
+        _cells(df.select(*[c for c, _ in LAYOUTS[name]]), name, chars="char_length({c})")
         for name, df in staging.items()])
     stats = cells.groupBy("table_name", "column_name").agg(
         F.count("chars").alias("non_null_count"),
@@ -151,10 +154,9 @@ def column_width_audit(staging: dict[str, DataFrame]) -> DataFrame:
     for name, df in staging.items():
         bounded = [(c, w) for c, w in LAYOUTS[name] if w > 0 and c in df.columns]
         if bounded:
-            widths = dict(bounded)
-            parts.append(_cells(df.select(*[c for c, _ in bounded]), name,
-                                bytes=lambda c: F.octet_length(F.col(c)),
-                                width=lambda c: F.lit(widths[c])))
+            cells = _cells(df.select(*[c for c, _ in bounded]), name, bytes="octet_length({c})")
+            widths = F.create_map(*[F.lit(x) for c, w in bounded for x in (c, w)])
+            parts.append(cells.withColumn("width", widths[F.col("column_name")]))
     stats = reduce(DataFrame.unionByName, parts).groupBy("table_name", "column_name").agg(
         F.max("bytes").cast("int").alias("max_bytes"),
         F.count_if(F.col("bytes") > F.col("width")).alias("overflow_rows"))
