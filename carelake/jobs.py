@@ -459,7 +459,7 @@ def referral_network_components(spark: SparkSession, folder: str) -> DataFrame:
 # Multi-step jobs ------------------------------------------------------------------------------
 
 def _run_folder(spark: SparkSession, kind: str, folder: str) -> str:
-    """A stable output folder per input folder, so a rerun replaces the previous output."""
+    """A stable output folder per input folder; a rerun adds a new version of each table there."""
     digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
     return work_folder(spark, kind, digest)
 
