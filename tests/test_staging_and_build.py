@@ -55,6 +55,10 @@ def test_build_quarantines_and_reruns_identically(spark, scratch):
     published = warehouse_build.read_published(spark, target)
     payers = published["dim_payers"].groupBy("payer_key").count()
     assert payers.where("count > 1").count() == 0
+    from carelake.sources.storage import read_current
+    reasons = {r.reason for r in read_current(
+        spark, os.path.join(target, "quarantine", "dim_payers")).collect()}
+    assert reasons == {"DUPLICATE payer_key"}
     second = {r.table_name: (r.rows_published, r.rows_quarantined)
               for r in warehouse_build.build_warehouse(spark, folder, target).collect()}
     assert first == second
