@@ -76,15 +76,22 @@ def read_current(spark: SparkSession, table_root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_batch_once(df: DataFrame, root: str, batch_id: int, column: str = "batch_id") -> None:
-    """Write one micro-batch's rows under `root/<column>=<batch_id>` unless already committed."""
+def write_batch_once(df: DataFrame, root: str, batch_id: int, column: str = "batch_id",
+                     partition_by: list[str] | None = None) -> None:
+    """Write one micro-batch's rows under `root/<column>=<batch_id>` unless already committed.
+
+    `partition_by` lays the rows out in sub-folders by those columns, so later reads that join
+    on them can skip the folders they do not need.
+    """
     spark = df.sparkSession
     folder = os.path.join(root, f"{column}={batch_id}")
     for name in child_folders(spark, folder, ATTEMPT):
         if is_committed(spark, os.path.join(folder, name)):
             return
-    df.write.mode("errorifexists").parquet(
-        os.path.join(folder, f"{ATTEMPT}={uuid.uuid4().hex}"))
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(os.path.join(folder, f"{ATTEMPT}={uuid.uuid4().hex}"))
 
 
 def read_batches(spark: SparkSession, root: str, column: str = "batch_id") -> DataFrame | None:

@@ -125,6 +125,9 @@ def encounter_stream_unbilled_watch(spark: SparkSession, encounter_landing: str,
     return open_.select(*[F.col(f"_v.{c}").alias(c) for c in fields])
 
 
+# Number of patient hash buckets the streaming day table is laid out in.
+PATIENT_BUCKETS = 64
+
 FLAG_SCHEMA = StructType([
     StructField("patient_key", StringType()), StructField("visit_day", DateType()),
     StructField("encounter_id", StringType()), StructField("days_between_visits", LongType()),
@@ -146,34 +149,54 @@ def encounter_stream_readmission_flags(spark: SparkSession, landing: str, run: s
 
     Work per batch follows the days the batch touched, never a patient's whole history, so a
     patient with a very long history (a placeholder record, say) costs no more than others. The
-    current result keeps, per patient and day, the rows of the latest batch that logged it.
+    visit table is laid out by month and the day table by patient bucket; each batch lists the
+    few months and buckets it affects and reads only those folders. The current result keeps,
+    per patient and day, the rows of the latest batch that logged it. The logs grow with the
+    stream; a periodic compaction into a new version would bound the folders a batch lists.
     """
     paths = stream_paths(spark, "encounter_readmission_flags", run)
     visits_path, days_path = paths["base"] + "/visits", paths["base"] + "/days"
     stream = read_landing(spark, landing, "stg_encounters").select("id", "patient", "start")
     keys = ["patient_key", "visit_day"]
+    bucket = F.pmod(F.xxhash64("patient_key"), F.lit(PATIENT_BUCKETS)).cast("int")
 
     def refresh(batch: DataFrame, batch_id: int) -> DataFrame:
         rows = readmissions.encounter_rows(batch).select(
-            "patient_key", "encounter_id", "visit_start", "visit_day")
-        write_batch_once(rows, visits_path, batch_id)
+            "patient_key", "encounter_id", "visit_start", "visit_day").withColumn(
+            "visit_month", F.trunc("visit_day", "month"))
+        # Visits are laid out by month and days by patient bucket. A batch's touched months and
+        # buckets are few (bounded by the calendar and the bucket count), so they are listed and
+        # used as partition filters: each batch reads only the folders it can affect.
+        write_batch_once(rows, visits_path, batch_id, partition_by=["visit_month"])
+        touched = (rows.select(*keys, "visit_month").distinct()
+                   .withColumn("patient_bucket", bucket))
+        months = [r[0] for r in touched.select("visit_month").distinct().collect()]
+        buckets = [r[0] for r in touched.select("patient_bucket").distinct().collect()]
         visits = read_batches(spark, visits_path).where(F.col("batch_id") <= batch_id)
-        touched = rows.select(*keys).distinct()
-        day_rows = visits.join(touched, keys, "left_semi")
-        write_batch_once(day_rows.groupBy(*keys).agg(F.max("visit_start").alias("last_start")),
-                         days_path, batch_id)
-        logged_days = read_batches(spark, days_path).where(F.col("batch_id") <= batch_id)
-        patient_days = latest_of(logged_days.join(touched.select("patient_key").distinct(),
-                                                  "patient_key", "left_semi"), keys)
+        day_rows = (visits.where(F.col("visit_month").isin(months))
+                    .join(touched.select(*keys, "visit_month"), keys + ["visit_month"],
+                          "left_semi"))
+        write_batch_once(day_rows.groupBy(*keys).agg(F.max("visit_start").alias("last_start"))
+                         .withColumn("patient_bucket", bucket),
+                         days_path, batch_id, partition_by=["patient_bucket"])
+        logged_days = read_batches(spark, days_path).where(
+            (F.col("batch_id") <= batch_id) & F.col("patient_bucket").isin(buckets))
+        patients = touched.select("patient_key", "patient_bucket").distinct()
+        patient_days = latest_of(
+            logged_days.join(patients, ["patient_key", "patient_bucket"], "left_semi"), keys)
         by_patient = Window.partitionBy("patient_key").orderBy("visit_day")
-        marked = patient_days.join(touched.withColumn("_touched", F.lit(True)), keys, "left")
+        marked = patient_days.join(touched.select(*keys).withColumn("_touched", F.lit(True)),
+                                   keys, "left")
         ordered = marked.select(
             *keys, F.lag("last_start").over(by_patient).alias("prev_last_start"),
             (F.col("_touched").isNotNull()
              | F.coalesce(F.lag("_touched").over(by_patient), F.lit(False))).alias("_affected"))
-        affected = ordered.where("_affected").select(*keys, "prev_last_start")
+        affected = (ordered.where("_affected").select(*keys, "prev_last_start")
+                    .withColumn("visit_month", F.trunc("visit_day", "month"))).checkpoint()
+        affected_months = [r[0] for r in affected.select("visit_month").distinct().collect()]
         in_day = Window.partitionBy(*keys).orderBy("visit_start", "encounter_id")
-        redo = (visits.join(affected, keys)
+        redo = (visits.where(F.col("visit_month").isin(affected_months))
+                .join(affected, keys + ["visit_month"])
                 .withColumn("_prev", F.coalesce(F.lag("visit_start").over(in_day),
                                                 F.col("prev_last_start")))
                 .where(F.col("_prev").isNotNull()))
