@@ -77,9 +77,11 @@ def read_current(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def write_batch_once(df: DataFrame, root: str, batch_id: int, column: str = "batch_id",
-                     partition_by: list[str] | None = None) -> None:
+                     partition_by: list[str] | None = None) -> str:
     """Write one micro-batch's rows under `root/<column>=<batch_id>` unless already committed.
 
+    Returns the committed attempt's folder (the earlier one when the batch was already written).
+
     `partition_by` lays the rows out in sub-folders by those columns, so later reads that join
     on them can skip the folders they do not need.
     """
@@ -87,15 +89,17 @@ def write_batch_once(df: DataFrame, root: str, batch_id: int, column: str = "bat
     folder = os.path.join(root, f"{column}={batch_id}")
     for name in child_folders(spark, folder, ATTEMPT):
         if is_committed(spark, os.path.join(folder, name)):
-            return
+            return os.path.join(folder, name)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(os.path.join(folder, f"{ATTEMPT}={uuid.uuid4().hex}"))
+    path = os.path.join(folder, f"{ATTEMPT}={uuid.uuid4().hex}")
+    writer.parquet(path)
+    return path
 
 
-def read_batches(spark: SparkSession, root: str, column: str = "batch_id") -> DataFrame | None:
-    """All batches under `root` (one committed attempt each) with the batch id as a column."""
+def committed_batches(spark: SparkSession, root: str, column: str = "batch_id") -> list[str]:
+    """Folders of the committed attempt of every batch under `root` (one per batch)."""
     paths = []
     for batch in child_folders(spark, root, column):
         folder = os.path.join(root, batch)
@@ -103,6 +107,16 @@ def read_batches(spark: SparkSession, root: str, column: str = "batch_id") -> Da
                     if is_committed(spark, os.path.join(folder, a))]
         if attempts:
             paths.append(attempts[0])
+    return paths
+
+
+def read_batch_paths(spark: SparkSession, root: str, paths: list[str]) -> DataFrame | None:
+    """The given batch attempt folders under `root`, with the batch id as a column."""
     if not paths:
         return None
     return spark.read.option("basePath", root).parquet(*paths).drop(ATTEMPT)
+
+
+def read_batches(spark: SparkSession, root: str, column: str = "batch_id") -> DataFrame | None:
+    """All batches under `root` (one committed attempt each) with the batch id as a column."""
+    return read_batch_paths(spark, root, committed_batches(spark, root, column))

@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 from carelake.functions import money, ratio_half_up, type_is, valid_day
 from carelake.operators import billing, readmissions, warehouse
 from carelake.sources.layouts import layout_schema
-from carelake.sources.storage import read_batches, write_batch_once
+from carelake.sources.storage import committed_batches, read_batch_paths, write_batch_once
 from carelake.streaming.changelog import latest_of, latest_rows, run_changelog, stream_paths
 
 
@@ -159,6 +159,14 @@ def encounter_stream_readmission_flags(spark: SparkSession, landing: str, run: s
     stream = read_landing(spark, landing, "stg_encounters").select("id", "patient", "start")
     keys = ["patient_key", "visit_day"]
     bucket = F.pmod(F.xxhash64("patient_key"), F.lit(PATIENT_BUCKETS)).cast("int")
+    # Committed batch folders of the two logs, listed once per run and extended as batches
+    # commit, so a batch never lists the whole log again.
+    logs = {"visits": committed_batches(spark, visits_path),
+            "days": committed_batches(spark, days_path)}
+
+    def remember(kind: str, path: str) -> None:
+        if path not in logs[kind]:
+            logs[kind].append(path)
 
     def refresh(batch: DataFrame, batch_id: int) -> DataFrame:
         rows = readmissions.encounter_rows(batch).select(
@@ -167,19 +175,22 @@ def encounter_stream_readmission_flags(spark: SparkSession, landing: str, run: s
         # Visits are laid out by month and days by patient bucket. A batch's touched months and
         # buckets are few (bounded by the calendar and the bucket count), so they are listed and
         # used as partition filters: each batch reads only the folders it can affect.
-        write_batch_once(rows, visits_path, batch_id, partition_by=["visit_month"])
+        remember("visits", write_batch_once(rows, visits_path, batch_id,
+                                            partition_by=["visit_month"]))
         touched = (rows.select(*keys, "visit_month").distinct()
                    .withColumn("patient_bucket", bucket))
         months = [r[0] for r in touched.select("visit_month").distinct().collect()]
         buckets = [r[0] for r in touched.select("patient_bucket").distinct().collect()]
-        visits = read_batches(spark, visits_path).where(F.col("batch_id") <= batch_id)
+        visits = read_batch_paths(spark, visits_path, logs["visits"]).where(
+            F.col("batch_id") <= batch_id)
         day_rows = (visits.where(F.col("visit_month").isin(months))
                     .join(touched.select(*keys, "visit_month"), keys + ["visit_month"],
                           "left_semi"))
-        write_batch_once(day_rows.groupBy(*keys).agg(F.max("visit_start").alias("last_start"))
-                         .withColumn("patient_bucket", bucket),
-                         days_path, batch_id, partition_by=["patient_bucket"])
-        logged_days = read_batches(spark, days_path).where(
+        remember("days", write_batch_once(
+            day_rows.groupBy(*keys).agg(F.max("visit_start").alias("last_start"))
+            .withColumn("patient_bucket", bucket), days_path, batch_id,
+            partition_by=["patient_bucket"]))
+        logged_days = read_batch_paths(spark, days_path, logs["days"]).where(
             (F.col("batch_id") <= batch_id) & F.col("patient_bucket").isin(buckets))
         patients = touched.select("patient_key", "patient_bucket").distinct()
         patient_days = latest_of(
