@@ -8,9 +8,9 @@ WITH events AS (
 per AS (
     SELECT organization_key, count(*) AS n, count(DISTINCT patient_key) AS p, sum(base_cost) AS cost
     FROM enc GROUP BY organization_key
-), total AS (SELECT count(*) AS t FROM enc),
+),
 names AS (SELECT id, min(name) AS name FROM stg_organizations GROUP BY id)
 SELECT per.organization_key, names.name AS facility_name, CAST(n AS BIGINT) AS encounters,
        CAST(p AS BIGINT) AS distinct_patients, CAST(cost AS DECIMAL(28, 2)) AS total_base_cost,
-       CAST(CAST(sign(n) * sign(t) * ((20000 * abs(n) + abs(t)) // (2 * abs(t))) AS DECIMAL(38, 0)) * 0.01 AS DECIMAL(18, 2)) AS encounter_share_pct
-FROM per CROSS JOIN total LEFT JOIN names ON names.id = per.organization_key
+       CAST(CAST(sign(n) * sign((SELECT count(*) FROM enc)) * ((20000 * abs(n) + abs((SELECT count(*) FROM enc))) // (2 * abs((SELECT count(*) FROM enc)))) AS DECIMAL(38, 0)) * 0.01 AS DECIMAL(18, 2)) AS encounter_share_pct
+FROM per LEFT JOIN names ON names.id = per.organization_key

@@ -5,7 +5,7 @@ WITH statuses AS (
     FROM stg_patients
 ), grouped AS (
     SELECT marital_status, count(DISTINCT id) AS n FROM statuses GROUP BY marital_status
-), total AS (SELECT count(DISTINCT id) AS t FROM stg_patients)
+)
 SELECT marital_status, CAST(n AS BIGINT) AS patients,
-       CAST(CAST((20000 * n + t) // (2 * t) AS DECIMAL(18, 0)) * 0.01 AS DECIMAL(18, 2)) AS share_pct
-FROM grouped, total
+       CAST(CAST((20000 * n + (SELECT count(DISTINCT id) FROM stg_patients)) // (2 * (SELECT count(DISTINCT id) FROM stg_patients)) AS DECIMAL(18, 0)) * 0.01 AS DECIMAL(18, 2)) AS share_pct
+FROM grouped
