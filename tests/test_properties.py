@@ -55,3 +55,57 @@ def test_flags_and_rate_match_brute_force(spark, rows):
     episodes = readmissions.readmission_episodes(df).collect()
     assert sum(e.visit_count for e in episodes) == len(rows)
     assert len(episodes) == len(rows) - (expected or 0)
+
+
+ledger_lines = st.lists(
+    st.tuples(st.sampled_from([None, "t1", "t2"]),                          # id
+              st.sampled_from([None, "", " ", "cash", "CASH ", " cash", "CC"]),  # method
+              st.sampled_from([None, "", "charge", "CHARGE", "Payment "]),       # type
+              st.sampled_from([None, "", "n/a", "1,234.50", "2.64E+02", "10", "-3.5",
+                               "0.005", "12.345"]),                              # amount
+              st.sampled_from([None, "0.00", "5", "x"])),                        # outstanding
+    min_size=0, max_size=30)
+
+
+def money_or_none(text):
+    import re
+    from decimal import ROUND_HALF_UP, Decimal
+    if text is None or not re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text.strip(" ")):
+        return None
+    return Decimal(text.strip(" ")).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+
+def _label(value):
+    return "UNSPECIFIED / RECONCILING" if value is None or value == "" else value
+
+
+def collection_brute_force(lines):
+    from decimal import ROUND_HALF_UP, Decimal
+    groups = {}
+    for line_id, method, ttype, amount, outstanding in lines:
+        if line_id is None:
+            continue
+        key = (None if method is None else method.rstrip(" ").upper(),
+               None if ttype is None else ttype.rstrip(" ").upper())
+        groups.setdefault(key, []).append((money_or_none(amount), money_or_none(outstanding)))
+    out = []
+    for (m, t), rows in groups.items():
+        amounts = [a for a, _ in rows if a is not None]
+        owed = [o for _, o in rows if o is not None]
+        gross = sum(amounts) if amounts else None
+        avg = ((gross / len(amounts)).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
+               if amounts else None)
+        out.append((_label(m), _label(t), len(rows), gross, avg, sum(owed) if owed else None))
+    return sorted(out, key=repr)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(ledger_lines)
+def test_collection_summary_matches_brute_force(spark, lines):
+    from carelake.operators import billing
+    cols = len(layout_schema("stg_claims_transactions").fields)
+    rows = [(i, None, None, None, t, a, m) + (None,) * 19 + (o,) + (None,) * (cols - 27)
+            for i, m, t, a, o in lines]
+    df = spark.createDataFrame(rows, layout_schema("stg_claims_transactions"))
+    got = sorted((tuple(r) for r in billing.collection_summary(df).collect()), key=repr)
+    assert got == collection_brute_force(lines)
