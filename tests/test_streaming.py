@@ -86,3 +86,15 @@ def test_stream_flags_with_a_hot_patient(spark, scratch):
     land(enc.orderBy(F.rand(3)), landing, 5)
     got = feeds.encounter_stream_readmission_flags(spark, landing, run)
     assert as_set(got) == as_set(readmissions.readmission_flags(enc))
+
+
+def test_stream_flags_survive_a_restart(spark, scratch):
+    enc = read_staging(spark, data_dir("odd"), "stg_encounters")
+    ordered = enc.orderBy(F.col("start").desc_nulls_last()).checkpoint()
+    first = ordered.limit(800).checkpoint()
+    landing, run = os.path.join(scratch, "enc"), uuid.uuid4().hex
+    land(first, landing, 2)
+    feeds.encounter_stream_readmission_flags(spark, landing, run)
+    land(ordered.exceptAll(first), landing, 2)
+    got = feeds.encounter_stream_readmission_flags(spark, landing, run)
+    assert as_set(got) == as_set(readmissions.readmission_flags(enc))
