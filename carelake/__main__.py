@@ -2,7 +2,10 @@
 
     python -m carelake list
     python -m carelake run readmission_rate --data /data/extracts [--out /data/reports/rate]
-        [--format parquet|csv] [--master local[*]]
+        [--format parquet|csv] [--master local[*]] [--cluster-cores N] [--conf key=value]
+
+Under spark-submit, run this file with the package on the Python path and pass
+--cluster-cores (the master then comes from spark-submit).
 
 Without --out the first rows are printed; --out must name a folder that does not exist yet. Jobs that keep state or publish tables need the
 session's spark.checkpoint.dir (pass it with --conf spark.checkpoint.dir=<shared folder>).
@@ -14,7 +17,7 @@ import argparse
 import inspect
 
 from carelake import jobs
-from carelake.session import build_session
+from carelake.session import build_session, cluster_conf
 
 HELPERS = {"star_tables", "staging_tables", "dashboard_pages"}
 
@@ -34,7 +37,10 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--data", required=True, help="folder of <table>.parquet extracts")
     run.add_argument("--out", help="folder to write the result to")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv"])
-    run.add_argument("--master", default="local[*]")
+    run.add_argument("--master", default=None,
+                     help="Spark master; leave out under spark-submit (default: local[*])")
+    run.add_argument("--cluster-cores", type=int, default=None,
+                     help="total executor cores; applies the large-run settings sized for them")
     run.add_argument("--conf", action="append", default=[], help="key=value Spark setting")
     args = parser.parse_args(argv)
     found = available_jobs()
@@ -44,8 +50,10 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in found:
         parser.error(f"unknown job {args.job!r}; see `python -m carelake list`")
-    extra = dict(item.split("=", 1) for item in args.conf)
-    spark = build_session(args.master, extra=extra)
+    extra = cluster_conf(args.cluster_cores) if args.cluster_cores else {}
+    extra.update(dict(item.split("=", 1) for item in args.conf))
+    master = args.master or (None if args.cluster_cores else "local[*]")
+    spark = build_session(master, extra=extra)
     result = found[args.job](spark, args.data)
     if args.out:
         writer = result.write.mode("errorifexists")

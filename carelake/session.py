@@ -43,10 +43,15 @@ def cluster_conf(total_cores: int) -> dict[str, str]:
     }
 
 
-def build_session(master: str = "local[*]", app_name: str = "carelake",
+def build_session(master: str | None = "local[*]", app_name: str = "carelake",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create or reuse a session with the recommended settings.
+
+    Pass `master=None` under spark-submit, so the cluster manager it names is kept.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:
