@@ -16,6 +16,7 @@ from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -135,3 +136,24 @@ def readmission_risk_model(features: DataFrame, max_iter: int = 50) -> DataFrame
     return scored.select("encounter_id", "patient_key", "split",
                          F.col("label").cast("int").alias("readmitted_30d"),
                          vector_to_array("probability")[1].alias("risk_score"))
+
+
+def evaluate_risk_model(scored: DataFrame) -> DataFrame:
+    """Per split: encounters, readmissions and the area under the ROC curve of the scores.
+
+    The area is computed by Spark's evaluator as a distributed job over the scored rows; only
+    one number per split reaches the driver.
+    """
+    spark = scored.sparkSession
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk_score", labelCol="_label",
+                                              metricName="areaUnderROC")
+    rows = []
+    for split in ["train", "test"]:
+        part = scored.where(F.col("split") == split).select(
+            "risk_score", F.col("readmitted_30d").cast("double").alias("_label"))
+        counts = part.agg(F.count(F.lit(1)).alias("n"), F.sum("_label").alias("pos")).first()
+        positives = int(counts.pos or 0)
+        auc = (evaluator.evaluate(part) if 0 < positives < counts.n else None)
+        rows.append((split, int(counts.n), positives, auc))
+    return spark.createDataFrame(
+        rows, "split string, encounters bigint, readmissions bigint, auc double")

@@ -103,7 +103,10 @@ def test_risk_model_scores_every_completed_encounter(spark):
     assert positives and negatives
     wins = sum((p > n) + 0.5 * (p == n) for p in positives for n in negatives)
     held_out_auc = wins / (len(positives) * len(negatives))
-    assert 0.0 <= held_out_auc <= 1.0
+    from carelake.operators.risk import evaluate_risk_model
+    report = {r.split: r for r in evaluate_risk_model(scored).collect()}
+    assert abs(report["test"].auc - held_out_auc) < 1e-6
+    assert report["test"].encounters == len(test)
 
 
 def test_dashboard_export_and_exception_report(spark, scratch):
