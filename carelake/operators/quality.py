@@ -80,90 +80,95 @@ def warehouse_load_audit(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _cells(df: DataFrame, name: str, **fields: str) -> DataFrame:
-    """One row per (table row, column): table_name, column_name, ordinal and per-cell fields.
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
 
-    `fields` maps a field name to a SQL expression template over `{c}`, the quoted column,
-    such as "{c} IS NULL"; every template must give one type for all columns. The unpivot is a
-    single generator expression inside the scan task, followed there by a partial aggregate, so
-    only one row per column and task is shuffled.
+
+def _column_stats(df: DataFrame, name: str, **measures: str) -> DataFrame:
+    """One row per column of `df`: table_name, column_name, ordinal, total_rows and measures.
+
+    `measures` maps an output name to an aggregate SQL template over `{c}`, the quoted column,
+    such as "count_if({c} IS NULL)"; every template must give one type for all columns. All
+    columns are measured in one aggregate (one pass, a partial aggregate per task and a single
+    row per task shuffled), and the one-row result is then turned into a row per column.
     """
-    items = []
-    for ordinal, column in enumerate(df.columns, start=1):
-        quoted = "`" + column.replace("`", "``") + "`"
-        parts = [f"'column_name', '{column}'", f"'ordinal', {ordinal}"]
-        parts += [f"'{out}', {template.format(c=quoted)}" for out, template in fields.items()]
-        items.append(f"named_struct({', '.join(parts)})")
-    return df.selectExpr(f"'{name}' AS table_name", f"inline(array({', '.join(items)}))")
+    columns = df.columns
+    aggregates = [F.count(F.lit(1)).alias("total_rows")]
+    for i, column in enumerate(columns):
+        for out, template in measures.items():
+            aggregates.append(F.expr(template.format(c=_quoted(column))).alias(f"{out}_{i}"))
+    wide = df.agg(*aggregates)
+    values = ", ".join(
+        ", ".join([f"'{column}'", str(i + 1)] + [f"`{out}_{i}`" for out in measures])
+        for i, column in enumerate(columns))
+    names = ", ".join(["column_name", "ordinal", *measures])
+    return wide.selectExpr(f"'{name}' AS table_name", "total_rows",
+                           f"stack({len(columns)}, {values}) AS ({names})")
 
 
 def column_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """NULLs per column of each star table, only columns that have any, most missing first.
 
-    Empty strings are not NULL. The cells of all tables feed one aggregate, so each table is
-    scanned once and the whole profile needs a single shuffle; an empty table gives no rows.
+    Empty strings are not NULL. Each table is scanned once, all its columns counted in one
+    aggregate; an empty table gives no rows.
     """
-    cells = reduce(DataFrame.unionByName, [
-        _cells(tables[name], name, is_null="{c} IS NULL") for name in STAR_KEYS])
-    stats = (cells.groupBy("table_name", "column_name")
-             .agg(F.count(F.lit(1)).alias("total_rows"), F.count_if("is_null").alias("null_count"))
-             .where(F.col("null_count") > 0))
+    stats = reduce(DataFrame.unionByName, [
+        _column_stats(tables[name], name, null_count="count_if({c} IS NULL)")
+        for name in STAR_KEYS]).where(F.col("null_count") > 0)
     return (stats.select(F.lit(SCHEMA_NAME).alias("schema_name"), "table_name", "column_name",
                          "total_rows", "null_count",
                          percent("null_count", "total_rows").alias("null_pct"))
             .orderBy(F.col("null_pct").desc(), F.col("table_name").asc()))
 
 
-def _layout_spec(spark, staging: dict[str, DataFrame], bounded_only: bool) -> DataFrame:
-    """The layout registry as rows: table_name, column_name, ordinal, declared_length."""
-    rows = [(name, c, i, w) for name in staging
-            for i, (c, w) in enumerate(LAYOUTS[name], start=1) if w > 0 or not bounded_only]
-    return spark.createDataFrame(
-        rows, "table_name string, column_name string, ordinal int, declared_length int")
-
-
 def staging_data_dictionary(staging: dict[str, DataFrame]) -> DataFrame:
     """Every staging column with its layout position, declared type and width, and a profile.
 
     declared_length is -1 for unbounded text. The profile counts non-null values (empty strings
-    included) and the longest value in characters. Layout facts come from the layout registry,
-    so every layout column is listed even when its table is empty; the cells of all tables feed
-    one aggregate.
+    included) and the longest value in characters, for all columns of a table in one pass.
     """
-    cells = reduce(DataFrame.unionByName, [
-        _cells(df.select(*[c for c, _ in LAYOUTS[name]]), name, chars="char_length({c})")
-        for name, df in staging.items()])
-    stats = cells.groupBy("table_name", "column_name").agg(
-        F.count("chars").alias("non_null_count"),
-        F.max("chars").cast("int").alias("max_length"))
-    spec = _layout_spec(next(iter(staging.values())).sparkSession, staging, bounded_only=False)
-    return spec.join(stats, ["table_name", "column_name"], "left").select(
-        "table_name", "column_name", "ordinal", F.lit("varchar").alias("data_type"),
-        "declared_length", F.lit("YES").alias("is_nullable"),
-        F.coalesce("non_null_count", F.lit(0)).cast("long").alias("non_null_count"),
-        "max_length")
+    parts = []
+    for name, df in staging.items():
+        layout = LAYOUTS[name]
+        widths = F.create_map(*[F.lit(x) for c, w in layout for x in (c, w)])
+        stats = _column_stats(df.select(*[c for c, _ in layout]), name,
+                              non_null_count="count({c})", max_length="max(char_length({c}))")
+        parts.append(stats.select(
+            "table_name", "column_name", F.col("ordinal").cast("int").alias("ordinal"),
+            F.lit("varchar").alias("data_type"),
+            widths[F.col("column_name")].cast("int").alias("declared_length"),
+            F.lit("YES").alias("is_nullable"), F.col("non_null_count").cast("long"),
+            F.col("max_length").cast("int")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def column_width_audit(staging: dict[str, DataFrame]) -> DataFrame:
     """Bounded staging columns with their longest value in UTF-8 bytes and overflowing rows.
 
-    Every bounded layout column gets a row, overflowing or not. Each cell carries its column's
-    declared width, so one aggregate over the cells of all tables counts the overflows.
+    Every bounded layout column gets a row, overflowing or not; a table's columns are measured
+    in one pass.
     """
     parts = []
     for name, df in staging.items():
         bounded = [(c, w) for c, w in LAYOUTS[name] if w > 0 and c in df.columns]
-        if bounded:
-            cells = _cells(df.select(*[c for c, _ in bounded]), name, bytes="octet_length({c})")
-            widths = F.create_map(*[F.lit(x) for c, w in bounded for x in (c, w)])
-            parts.append(cells.withColumn("width", widths[F.col("column_name")]))
-    stats = reduce(DataFrame.unionByName, parts).groupBy("table_name", "column_name").agg(
-        F.max("bytes").cast("int").alias("max_bytes"),
-        F.count_if(F.col("bytes") > F.col("width")).alias("overflow_rows"))
-    spec = _layout_spec(next(iter(staging.values())).sparkSession, staging, bounded_only=True)
-    return spec.join(stats, ["table_name", "column_name"], "left").select(
-        "table_name", "column_name", F.col("declared_length").alias("declared_width"),
-        "max_bytes", F.coalesce("overflow_rows", F.lit(0)).cast("long").alias("overflow_rows"))
+        if not bounded:
+            continue
+        widths = F.create_map(*[F.lit(x) for c, w in bounded for x in (c, w)])
+        # Each column's overflow test needs its own width, so the templates are per column.
+        per_column = df.select(*[c for c, _ in bounded])
+        aggregates = [F.count(F.lit(1)).alias("total_rows")]
+        for i, (c, w) in enumerate(bounded):
+            aggregates.append(F.expr(f"max(octet_length({_quoted(c)}))").alias(f"b_{i}"))
+            aggregates.append(F.expr(f"count_if(octet_length({_quoted(c)}) > {w})")
+                              .alias(f"o_{i}"))
+        values = ", ".join(f"'{c}', b_{i}, o_{i}" for i, (c, _) in enumerate(bounded))
+        stats = per_column.agg(*aggregates).selectExpr(
+            f"stack({len(bounded)}, {values}) AS (column_name, max_bytes, overflow_rows)")
+        parts.append(stats.select(
+            F.lit(name).alias("table_name"), "column_name",
+            widths[F.col("column_name")].cast("int").alias("declared_width"),
+            F.col("max_bytes").cast("int"), F.col("overflow_rows").cast("long")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def primary_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
