@@ -18,9 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carelake.session import work_folder
-from carelake.sources.storage import read_batches, write_batch_once
+from carelake.sources.storage import (
+    committed_batches,
+    current_version,
+    publish,
+    read_batch_paths,
+    read_batches,
+    write_batch_once,
+)
 
 BATCH_COLUMN = "batch_id"
+# Suffix of the folder holding compacted snapshots of a result log.
+SNAPSHOT_SUFFIX = "_snapshot"
 
 
 def stream_paths(spark: SparkSession, name: str, run: str) -> dict[str, str]:
@@ -62,14 +71,52 @@ def latest_rows(spark: SparkSession, output: str, keys: list[str],
 
     The latest batch per key is a grouped maximum (a partial aggregate, so a key logged by many
     batches costs one row per task), joined back null-safely (a NULL key is a group of its own).
+    When the log was compacted, reading starts from the snapshot and adds only later batches.
     Without any batch the result is empty with the given schema.
     """
-    logged = read_batches(spark, output, BATCH_COLUMN)
-    if logged is None:
+    snapshot_path = current_version(spark, output + SNAPSHOT_SUFFIX)
+    paths = committed_batches(spark, output, BATCH_COLUMN)
+    parts = []
+    if snapshot_path is not None:
+        snapshot = spark.read.parquet(snapshot_path)
+        through = snapshot.agg(F.max("through_batch")).first()[0]
+        parts.append(snapshot.drop("through_batch"))
+        if through is not None:
+            paths = [p for p in paths if _batch_of(p) > through]
+    later = read_batch_paths(spark, output, paths)
+    if later is not None:
+        parts.append(later)
+    if not parts:
         return spark.createDataFrame([], schema)
+    logged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return latest_of(logged, keys).select(*schema.fieldNames())
 
 
+def compact_changelog(spark: SparkSession, output: str, keys: list[str]) -> str | None:
+    """Fold the logged batches into a snapshot of the latest rows per key, as a new version.
+
+    The snapshot keeps each row's batch id and records the newest batch it covers, so readers
+    start from it and list only later batches. Nothing is deleted; the folded batch folders stay
+    where they are. Returns the snapshot folder, or None when nothing was logged.
+    """
+    snapshot_path = current_version(spark, output + SNAPSHOT_SUFFIX)
+    logged = read_batches(spark, output, BATCH_COLUMN)
+    if logged is None:
+        return None
+    through = logged.agg(F.max(BATCH_COLUMN)).first()[0]
+    base = logged
+    if snapshot_path is not None:
+        base = logged.unionByName(spark.read.parquet(snapshot_path).drop("through_batch"))
+    snapshot = latest_of(base, keys).withColumn("through_batch", F.lit(through))
+    return publish(snapshot, output + SNAPSHOT_SUFFIX)
+
+
+def _batch_of(path: str) -> int:
+    """Batch id of a `.../batch_id=<n>/attempt=<id>` folder."""
+    folder = os.path.basename(os.path.dirname(path.rstrip("/")))
+    return int(folder.split("=", 1)[1])
+
+
 def latest_of(logged: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of `logged` whose batch is the latest batch logged for their key."""
     renamed = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]

@@ -98,3 +98,18 @@ def test_stream_flags_survive_a_restart(spark, scratch):
     land(ordered.exceptAll(first), landing, 2)
     got = feeds.encounter_stream_readmission_flags(spark, landing, run)
     assert as_set(got) == as_set(readmissions.readmission_flags(enc))
+
+
+def test_compacted_log_reads_the_same(spark, scratch):
+    from carelake.streaming.changelog import compact_changelog, stream_paths
+    ledger = read_staging(spark, data_dir("odd"), "stg_claims_transactions").checkpoint()
+    first = ledger.limit(5000).checkpoint()
+    landing, run = os.path.join(scratch, "ledger"), uuid.uuid4().hex
+    land(first, landing, 2)
+    before = feeds.ledger_stream_collection_summary(spark, landing, run)
+    output = stream_paths(spark, "ledger_collection_summary", run)["output"]
+    assert compact_changelog(spark, output, ["method_key", "type_key"]) is not None
+    assert as_set(feeds.ledger_stream_collection_summary(spark, landing, run)) == as_set(before)
+    land(ledger.exceptAll(first), landing, 2)
+    got = feeds.ledger_stream_collection_summary(spark, landing, run)
+    assert as_set(got) == as_set(billing.collection_summary(ledger))
