@@ -1,10 +1,11 @@
 """Connected components: patient identity groups and the clinician referral network.
 
-Components are found by label propagation on DataFrames: every node starts labelled with its
-own id, each round takes the smallest label among itself and its neighbours, then jumps each
-label to its own label's label (pointer jumping), which shortens long chains quickly. Rounds run
-until no label changes; each round is written to the shared checkpoint folder so lineage stays
-short and a lost executor recomputes at most one round.
+Components are found by contraction on DataFrames. In every round each node moves to the neighbour
+(or itself) that comes first in a fresh pseudo-random order, then to that node's own choice, and
+the links are redrawn between the places the nodes moved to. About half of the linked nodes or
+more vanish per round, so the number of rounds grows with the logarithm of the graph's size
+whatever its shape, long chains included. Each round is written to the shared checkpoint folder,
+so lineage stays short and a lost executor recomputes at most one round.
 
 Links are never enumerated as all pairs: rows sharing a value are linked to that value's
 smallest id only (a star), which keeps the same components with one edge per row.
@@ -12,44 +13,70 @@ smallest id only (a star), which keeps the same components with one edge per row
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.session import checkpoint_root
+from carelake.sources.storage import Scratch
 
 # Identity document columns that link registrations of one person.
 IDENTITY_COLUMNS = ["ssn", "drivers", "passport"]
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame,
+                         on_round: Callable[[int], None] | None = None) -> DataFrame:
     """Smallest node id of each node's component.
 
-    `nodes` has a column `node`; `edges` has `src` and `dst` (undirected). Returns node,
-    component. Convergence is guaranteed: labels only decrease.
+    `nodes` has a column `node`; `edges` has `src` and `dst` (undirected, between nodes). Returns
+    node, component. `on_round` is called with the number of each round that begins.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct())
-    both = both.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    while True:
-        messages = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label")
-        spread = (messages.unionByName(labels).groupBy("node")
-                  .agg(F.min("label").alias("label")))
-        parent = spread.select(F.col("node").alias("label"), F.col("label").alias("_up"))
-        jumped = (spread.join(parent, "label", "left")
-                  .select("node", F.least("label", F.coalesce("_up", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")))
-        if changed.isEmpty():
-            return jumped.withColumnRenamed("label", "component")
-        labels = jumped
+    scratch = Scratch(nodes.sparkSession)
+    links = scratch.keep(_links(edges), "links_0")
+    moves: list[DataFrame] = []
+    while not links.isEmpty():
+        turn = len(moves)
+        if on_round:
+            on_round(turn + 1)
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        first = (both.groupBy("src").agg(F.min(_ranked(turn, "dst")).alias("_to"))
+                 .select("src", F.least("_to", _ranked(turn, "src"))["id"].alias("to")))
+        step = first.select(F.col("src").alias("to"), F.col("to").alias("_next"))
+        moved = scratch.keep(first.join(step, "to").select("src", F.col("_next").alias("to")),
+                             f"moves_{turn}")
+        moves.append(moved)
+        redrawn = (links.join(moved, "src").select("dst", F.col("to").alias("_a"))
+                   .join(moved.withColumnRenamed("src", "dst"), "dst")
+                   .select(F.col("_a").alias("src"), F.col("to").alias("dst")))
+        links = scratch.keep(_links(redrawn), f"links_{turn + 1}")
+        scratch.drop(f"links_{turn}")
+    labels = nodes.select("node").distinct()
+    if not moves:
+        return labels.withColumn("component", F.col("node"))
+    ends = moves.pop()
+    while moves:
+        later = ends.select(F.col("src").alias("to"), F.col("to").alias("_end"))
+        ends = moves.pop().join(later, "to", "left").select(
+            "src", F.coalesce("_end", "to").alias("to"))
+    ends = scratch.keep(ends, "ends")
+    smallest = ends.groupBy("to").agg(F.min("src").alias("_least"))
+    named = ends.join(smallest, "to").select(
+        F.col("src").alias("node"), F.least("_least", "to").alias("_component"))
+    return labels.join(named, "node", "left").select(
+        "node", F.coalesce("_component", "node").alias("component"))
+
+
+def _ranked(turn: int, name: str) -> Column:
+    """A node with its place in the pseudo-random order of one round."""
+    return F.struct(F.xxhash64(F.lit(turn), F.col(name)).alias("place"), F.col(name).alias("id"))
+
+
+def _links(edges: DataFrame) -> DataFrame:
+    """Distinct links between different nodes, the smaller id first."""
+    return (edges.where(F.col("src") != F.col("dst"))
+            .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+            .distinct())
 
 
 def with_component_size(components: DataFrame) -> DataFrame:

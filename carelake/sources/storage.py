@@ -16,6 +16,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.session import work_folder
+
 VERSION = "version"
 ATTEMPT = "attempt"
 COMMIT_MARKER = "_SUCCESS"
@@ -120,3 +122,25 @@ def read_batch_paths(spark: SparkSession, root: str, paths: list[str]) -> DataFr
 def read_batches(spark: SparkSession, root: str, column: str = "batch_id") -> DataFrame | None:
     """All batches under `root` (one committed attempt each) with the batch id as a column."""
     return read_batch_paths(spark, root, committed_batches(spark, root, column))
+
+
+class Scratch:
+    """Intermediate tables of one run, written under the shared checkpoint folder.
+
+    Writing a table computes it once, cuts the lineage behind it and keeps it safe when an
+    executor is lost. `drop` removes a table of this same run that no later step reads.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._root = work_folder(spark, "scratch", uuid.uuid4().hex)
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write `df` as table `name` of this run and return it read back."""
+        path = os.path.join(self._root, name)
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, name: str) -> None:
+        fs, path = _fs(self._spark, os.path.join(self._root, name))
+        fs.delete(path, True)

@@ -1,5 +1,7 @@
 """Connected components against a brute-force union-find on small built inputs."""
 
+import random
+
 from carelake.operators import graph
 from carelake.sources.layouts import layout_schema
 
@@ -47,3 +49,24 @@ def test_referral_components_on_a_long_chain(spark):
            for r in graph.referral_network_components(claims).collect()}
     nodes = sorted({n for e in chain for n in e})
     assert got == union_find(nodes, chain)
+
+
+def test_badly_ordered_long_chain_needs_few_rounds(spark):
+    order = list(range(3000))
+    random.Random(7).shuffle(order)
+    chain = list(zip(order, order[1:]))
+    rounds = []
+    nodes = spark.range(3000).withColumnRenamed("id", "node")
+    edges = spark.createDataFrame(chain, "src long, dst long")
+    got = graph.connected_components(nodes, edges, rounds.append)
+    assert {r.component for r in got.collect()} == {0}
+    assert len(rounds) <= 12
+
+
+def test_components_match_union_find_on_random_graphs(spark):
+    rng = random.Random(3)
+    edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)]
+    nodes = spark.range(300).withColumnRenamed("id", "node")
+    got = {r.node: r.component for r in graph.connected_components(
+        nodes, spark.createDataFrame(edges, "src long, dst long")).collect()}
+    assert got == {n: c for n, (c, _) in union_find(range(300), edges).items()}
