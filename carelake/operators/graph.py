@@ -55,11 +55,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
     if not moves:
         return labels.withColumn("component", F.col("node"))
     ends = moves.pop()
-    while moves:
-        later = ends.select(F.col("src").alias("to"), F.col("to").alias("_end"))
-        ends = moves.pop().join(later, "to", "left").select(
-            "src", F.coalesce("_end", "to").alias("to"))
-    ends = scratch.keep(ends, "ends")
+    if moves:
+        while moves:
+            later = ends.select(F.col("src").alias("to"), F.col("to").alias("_end"))
+            ends = moves.pop().join(later, "to", "left").select(
+                "src", F.coalesce("_end", "to").alias("to"))
+        ends = scratch.keep(ends, "ends")
     smallest = ends.groupBy("to").agg(F.min("src").alias("_least"))
     named = ends.join(smallest, "to").select(
         F.col("src").alias("node"), F.least("_least", "to").alias("_component"))
