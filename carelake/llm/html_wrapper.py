@@ -15,6 +15,7 @@ from __future__ import annotations
 import html as entities
 import json
 import re
+import zlib
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -105,15 +106,13 @@ def page_wrapper(page: str | None) -> dict:
                 node["kids"].append(_node(label, 1))
             node = node["kids"][-1]
         node["size"] += len(text)
-        if node["text"] is None:
-            node["text"] = text[:200]
-        elif node["text"] != text[:200]:
-            node["text"] = ""  # a slot
+        joined = text if node["text"] is None else f"{node['text']}\n\n{text}"
+        node["text"] = joined if len(joined) <= 200 else f"#{zlib.crc32(joined.encode()):08x}"
     return root
 
 
 def _node(label: str, pages: int) -> dict:
-    """text: the same on all pages so far, '' once it differs, None without text."""
+    """text: equal on all pages so far (long ones hashed), '' once it differs, None without."""
     return {"label": label, "pages": pages, "size": 0, "text": None, "kids": []}
 
 
