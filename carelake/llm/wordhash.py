@@ -67,14 +67,17 @@ def _hash_spans(
     return mix(code + (ends - starts).astype(np.uint64))
 
 
-def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each given byte range (in order of start), with letter case told apart."""
+def hash_spans(
+    data: bytes, starts: np.ndarray, ends: np.ndarray, cased: bool = True
+) -> np.ndarray:
+    """Hash of each given byte range (in order of start); `cased` tells A-Z from a-z."""
     raw, found = np.frombuffer(data, np.uint8), []
+    codes = _CASED if cased else _BYTE
     at = 0
     while at < len(starts):
         stop = max(at + 1, int(np.searchsorted(ends, starts[at] + PIECE, "right")))
         low, high = starts[at], ends[stop - 1]
-        found.append(_hash_spans(_CASED, raw[low:high], starts[at:stop] - low, ends[at:stop] - low))
+        found.append(_hash_spans(codes, raw[low:high], starts[at:stop] - low, ends[at:stop] - low))
         at = stop
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
