@@ -9,7 +9,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.llm import bpe, decontaminate, html_wrapper, pii, token_counts, url_filter, warc
+from carelake.llm import (bpe, decontaminate, html_wrapper, pii, shingle_join, token_counts,
+                          url_filter, warc)
+from carelake.llm import toxicity as toxicity_model
 
 #: Name of the session setting that holds the secret key of the surrogates.
 SURROGATE_KEY = "spark.carelake.surrogateKey"
@@ -67,3 +69,14 @@ def token_counts_by_line(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document and of each of its lines."""
     return token_counts.count_tokens(_table(spark, folder, "documents"), vocabulary_path(),
                                      ["text"])
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document."""
+    return toxicity_model.toxicity_scores(_table(spark, folder, "documents"),
+                                          _table(spark, folder, "labels"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return shingle_join.near_duplicate_groups(_table(spark, folder, "documents"))
