@@ -9,8 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.llm import (bpe, decontaminate, html_wrapper, pii, shingle_join, token_counts,
-                          url_filter, warc)
+from carelake.llm import (bpe, decontaminate, html_wrapper, pii, pivot_index, shingle_join,
+                          token_counts, url_filter, warc)
 from carelake.llm import toxicity as toxicity_model
 
 #: Name of the session setting that holds the secret key of the surrogates.
@@ -80,3 +80,8 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return shingle_join.near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings."""
+    return pivot_index.near_duplicate_vectors(_table(spark, folder, "embeddings"))
