@@ -168,7 +168,9 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                     schema=_RECORD_ARROW)
 
     stretch = F.floor(F.col("offset") / READ_BYTES)
-    return (index.select("path", "offset", "length").repartition("path", stretch)
+    total = index.agg(F.sum("length").alias("n")).first()["n"] or 0
+    return (index.select("path", "offset", "length")
+            .repartition(1 + total // READ_BYTES, "path", stretch)
             .sortWithinPartitions("path", "offset").mapInArrow(read, RECORD))
 
 
