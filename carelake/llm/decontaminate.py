@@ -55,8 +55,11 @@ def _hits(w: Column, size: int, first: list[int], hashes: list[int]) -> Column:
         at.alias("at"), F.lit(size).alias("size"), F.array_join(window(at), " ").alias("window")))
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """All rows and columns of `docs` with n_words, hit_words and item_ids added.
+def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
+                       columns: list[str] | None = None) -> DataFrame:
+    """All rows of `docs` with n_words, hit_words and item_ids added.
+
+    The other columns stay, or only those of `columns`, which spares writing the texts.
 
     hit_words holds the numbers (from 1) of the words inside verified occurrences, item_ids the
     items whose windows occur, both sorted and distinct. NULL texts have no words, items without
@@ -74,14 +77,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     known = {n: (sorted({r["first"] for r in rows if r["size"] == n}),
                  sorted({r["whole"] for r in rows if r["size"] == n})) for n in sizes}
     base = docs.drop("n_words", "hit_words", "item_ids")
+    columns = columns or base.columns
     none = F.array().cast("array<int>"), F.array().cast("array<string>")
     if not known:
         return base.withColumns({"n_words": F.size(words(F.col("text"))).cast("long"),
                                  "hit_words": none[0], "item_ids": none[1]})
     scanned = base.withColumn("_w", words(F.col("text"))).select(
-        *base.columns, F.size("_w").cast("long").alias("n_words"),
+        *columns, F.size("_w").cast("long").alias("n_words"),
         F.concat(*(_hits(F.col("_w"), n, *known[n]) for n in sorted(known))).alias("_hits"))
-    return _verified(scanned, windows, base.columns, none)
+    return _verified(scanned, windows, columns, none)
 
 
 def _verified(scanned: DataFrame, windows: DataFrame, columns: list[str],
@@ -103,7 +107,7 @@ def _verified(scanned: DataFrame, windows: DataFrame, columns: list[str],
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, n_words, n_hit, n_items, items_sha256 and contaminated for every document."""
-    found = find_contamination(docs.select("doc_id", "text"), benchmark)
+    found = find_contamination(docs.select("doc_id", "text"), benchmark, columns=["doc_id"])
     return found.select(
         "doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"),
         F.size("item_ids").cast("long").alias("n_items"),
