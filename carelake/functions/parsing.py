@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 # Accepted shapes of raw text.
 # A time: yyyy-MM-dd, optionally T or one space and HH:mm:ss, optionally a trailing Z
 # (the Z carries no zone meaning; the value is a local wall-clock time).
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2})?Z?$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2})?Z?\z"
 # A day: text that begins with yyyy-MM-dd.
 DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 # Money and other plain decimals: optional minus, digits, optional dot and digits.
-DECIMAL_PATTERN = r"^-?[0-9]+([.][0-9]+)?$"
+DECIMAL_PATTERN = r"^-?[0-9]+([.][0-9]+)?\z"
 # Whole numbers: optional minus and digits.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 # Label used for a missing collection method or transaction type.
 UNSPECIFIED_LABEL = "UNSPECIFIED / RECONCILING"

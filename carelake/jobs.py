@@ -360,6 +360,12 @@ def facility_utilization(spark: SparkSession, folder: str) -> DataFrame:
                                         _t(spark, folder, "stg_organizations"))
 
 
+def encounter_class_mix_by_facility(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each encounter class per facility and year."""
+    return reports.encounter_class_mix(_t(spark, folder, "stg_encounters"),
+                                       _t(spark, folder, "stg_organizations"))
+
+
 def provider_workload(spark: SparkSession, folder: str) -> DataFrame:
     """Encounters and patients per clinician."""
     return reports.provider_workload(clinical_events(spark, folder),

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from carelake.functions import money, month_start
 from carelake.operators.readmissions import encounter_class
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++). At 1% the
-# estimates stay well within 5% of the exact count.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch (2**14 registers at most). It starts as a short list, so small
+# groups are counted nearly exactly and stay small, and large ones are well within 5%.
+DISTINCT_SKETCH = 14
 # Accuracy of the quantile sketch: the rank error is at most about 1/accuracy of the group.
 QUANTILE_ACCURACY = 10000
 
@@ -24,7 +24,7 @@ def approx_distinct_patients_by_facility_month(events: DataFrame) -> DataFrame:
     enc = events.where((F.col("event_type") == "ENCOUNTER") & F.col("event_date").isNotNull()
                        & F.col("patient_key").isNotNull())
     return enc.groupBy("organization_key", month_start("event_date").alias("month")).agg(
-        F.approx_count_distinct("patient_key", DISTINCT_RSD).cast("double")
+        F.hll_sketch_estimate(F.hll_sketch_agg("patient_key", DISTINCT_SKETCH)).cast("double")
         .alias("distinct_patients_estimate"))
 
 

@@ -255,7 +255,7 @@ def invalid_event_codes(events: DataFrame, valid_codes: DataFrame | None = None)
     mapping = F.create_map(*[F.lit(x) for kv in EVENT_CODE_TYPES.items() for x in kv])
     code = F.col("medical_code")
     blank = code.isNull() | (F.trim(code) == "")
-    malformed = ~code.rlike(r"^[0-9]{1,18}$")
+    malformed = ~code.rlike(r"^[0-9]{1,18}\z")
     reason = F.when(blank, "BLANK").when(malformed, "MALFORMED")
     if valid_codes is not None:
         listed = (valid_codes.select(F.col("code_key").alias("medical_code"),

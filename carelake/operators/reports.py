@@ -68,6 +68,27 @@ def facility_utilization(events: DataFrame, organizations: DataFrame) -> DataFra
                     "total_base_cost", percent("encounters", total).alias("encounter_share_pct")))
 
 
+def encounter_class_mix(encounters: DataFrame, organizations: DataFrame) -> DataFrame:
+    """Share of each encounter class among a facility's encounter rows of a year.
+
+    Classes are compared trimmed and in lower case; a blank one counts as NULL. A NULL facility
+    is a facility of its own. Rows without an id or a valid start aren't counted.
+    """
+    name = F.lower(F.trim("encounterclass"))
+    counts = (encounters.where(F.col("id").isNotNull())
+              .select(F.col("organization").alias("organization_key"),
+                      F.year(valid_time("start")).alias("year"),
+                      F.when(name != "", name).alias("encounter_class"))
+              .where(F.col("year").isNotNull())
+              .groupBy("organization_key", "year", "encounter_class")
+              .agg(F.count(F.lit(1)).alias("encounters")))
+    total = F.sum("encounters").over(Window.partitionBy("organization_key", "year"))
+    names = smallest_per_key(organizations, "id", "organization_key", facility_name="name")
+    return (counts.withColumn("_total", total).join(names, "organization_key", "left")
+            .select("organization_key", "facility_name", "year", "encounter_class", "encounters",
+                    percent("encounters", F.col("_total")).alias("class_share_pct")))
+
+
 def provider_workload(events: DataFrame, providers: DataFrame) -> DataFrame:
     """Encounters and distinct patients per clinician, with specialty and organization."""
     enc = events.where(F.col("event_type") == "ENCOUNTER")

@@ -30,6 +30,7 @@ from carelake.operators.readmissions import (
     encounter_rows,
     patient_birth_dates,
 )
+from carelake.sources.storage import Scratch
 
 # Share of patients held out for evaluation, as buckets out of 10 by a hash of the patient id.
 TEST_BUCKETS = 2
@@ -40,9 +41,19 @@ NUMERIC_FEATURES = ["age", "stay_hours", "claim_cost", "base_cost", "diagnoses",
 NO_PREVIOUS_VISIT_DAYS = 3650
 
 
+def latest_encounters(encounters: DataFrame) -> DataFrame:
+    """One row per encounter id: of rows sent again, the one with the latest stop."""
+    order = F.struct(valid_time("stop").alias("_stop"), *encounters.columns)
+    return (encounters.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("_id"))
+            .agg(F.max(order).alias("_row")).select("_row.*").drop("_stop"))
+
+
 def readmission_labels(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
     """Per encounter row: 1 when the patient's next visit starts within `days` days, else 0.
 
+    `window_complete` is false where the data ends before the `days` days do and no readmission
+    has come yet, so the 0 isn't certain.
+
     A row that is not the last of its patient-day is followed the same day (label 1). The last
     row of a day looks at the patient's next visit day, from a window over the patient-day
     summary, so no window spans all of one patient's rows.
@@ -70,7 +81,10 @@ def readmission_labels(encounters: DataFrame, days: int = READMISSION_DAYS) -> D
     joined = ranked.join(days_table, ["patient_key", "visit_day"], "left")
     label = F.when(F.col("_from_end") > 1, 1).when(
         F.datediff("_next_day", "visit_day") <= days, 1).otherwise(0)
+    last_day = rows.agg(F.max("visit_day")).scalar()
+    complete = (label == 1) | (F.datediff(last_day, "visit_day") >= days)
     return joined.select("patient_key", "encounter_id", "visit_start", "visit_day",
+                         complete.alias("window_complete"),
                          "prior_visit_days", "visits_past_year", "visits_past_month",
                          "days_since_previous",
                          label.cast("double").alias("label"))
@@ -85,7 +99,12 @@ def _per_encounter_counts(table: DataFrame, name: str) -> DataFrame:
 def encounter_features(encounters: DataFrame, patients: DataFrame, conditions: DataFrame,
                        procedures: DataFrame, medications: DataFrame,
                        observations: DataFrame) -> DataFrame:
-    """Labelled feature rows for completed encounters (one per encounter row)."""
+    """Labelled feature rows, one per completed encounter.
+
+    Left out are encounters that can't be placed in a patient's history: those without a patient
+    or a valid start, and those that stop before they start.
+    """
+    encounters = latest_encounters(encounters)
     labels = readmission_labels(encounters)
     enc = (encounters.select(
         F.col("id").alias("encounter_id"), F.col("patient").alias("patient_key"),
@@ -96,33 +115,35 @@ def encounter_features(encounters: DataFrame, patients: DataFrame, conditions: D
         .where(F.col("_stop").isNotNull() & (F.col("_stop") >= F.col("visit_start")))
         .withColumn("stay_hours",
                     F.timestamp_diff("SECOND", F.col("visit_start"), F.col("_stop")) / 3600.0)
-        .drop("_stop").dropDuplicates(["encounter_id", "patient_key", "visit_start"]))
+        .drop("_stop"))
     counts = [_per_encounter_counts(conditions, "diagnoses"),
               _per_encounter_counts(procedures, "procedures"),
               _per_encounter_counts(medications, "medications"),
               _per_encounter_counts(observations, "observations")]
     births = patient_birth_dates(patients).select("patient_key", "birth_date")
-    labelled = (labels.dropDuplicates(["encounter_id", "patient_key", "visit_start"])
-                .join(enc, ["encounter_id", "patient_key", "visit_start"]))
+    labelled = labels.join(enc, ["encounter_id", "patient_key", "visit_start"])
     featured = reduce(lambda df, c: df.join(c, "encounter_id", "left"), counts, labelled)
     featured = featured.join(births, "patient_key", "left").withColumn(
         "age", completed_years("birth_date", "visit_day").cast("double"))
     fill = {c: 0.0 for c in NUMERIC_FEATURES}
-    return (featured.select("encounter_id", "patient_key", "label",
+    return (featured.select("encounter_id", "patient_key", "label", "window_complete",
                             F.coalesce("encounter_class", F.lit("unknown")).alias("encounter_class"),
                             *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES])
             .fillna(fill))
 
 
 def readmission_risk_model(features: DataFrame, max_iter: int = 50) -> DataFrame:
-    """Train on the training patients and score every completed encounter.
+    """Train on the training patients and score every encounter that has features.
+
+    Encounters whose 30 days aren't over when the data ends are scored but not learnt from. The
+    features are written once and read for every step of the training.
 
     Columns: encounter_id, patient_key, split (train or test), readmitted_30d (the label) and
     risk_score (the predicted probability of a 30-day readmission).
     """
     split = F.when(F.pmod(F.xxhash64("patient_key"), F.lit(10)) < TEST_BUCKETS, "test") \
         .otherwise("train")
-    data = features.withColumn("split", split)
+    data = Scratch(features.sparkSession).keep(features.withColumn("split", split), "features")
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="encounter_class", outputCol="_class_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["_class_idx"], outputCols=["_class_vec"], handleInvalid="keep"),
@@ -131,7 +152,7 @@ def readmission_risk_model(features: DataFrame, max_iter: int = 50) -> DataFrame
         LogisticRegression(featuresCol="_features", labelCol="label", maxIter=max_iter,
                            regParam=0.01),
     ])
-    model = pipeline.fit(data.where(F.col("split") == "train"))
+    model = pipeline.fit(data.where((F.col("split") == "train") & F.col("window_complete")))
     scored = model.transform(data)
     return scored.select("encounter_id", "patient_key", "split",
                          F.col("label").cast("int").alias("readmitted_30d"),

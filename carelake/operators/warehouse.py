@@ -23,29 +23,27 @@ def null_text() -> F.Column:
     return F.lit(None).cast("string")
 
 
-def dense_ids(df: DataFrame, name: str) -> DataFrame:
+#: Buckets in which rows are numbered; fixed, so that ids don't depend on the cluster.
+ID_BUCKETS = 4096
+
+
+def dense_ids(df: DataFrame, name: str, buckets: int = ID_BUCKETS) -> DataFrame:
     """Add a column numbering the rows 1..n, each value exactly once, without a global sort.
 
-    Rows are numbered in scan order: a first pass counts rows per input partition (one small row
-    per partition), a running sum over those counts gives each partition its offset, and each
-    row adds its position inside the partition. The offsets table has one row per partition, so
-    broadcasting it is bounded by the partition count, not by the data. The input must be a
-    deterministic scan (no shuffle above it), so recomputing a lost partition renumbers it the
-    same way.
+    A row's id depends on the rows alone: a hash of all its columns names its bucket, rows are
+    numbered within their bucket in the order of all columns, and each bucket begins where the
+    one before it ends. So a rerun, another split of the files or more executors give the same
+    ids. The offsets have one row per bucket. Raise `buckets` (for every run of a table alike)
+    when a bucket no longer sorts well in one task.
     """
-    low_bits = (1 << 33) - 1
-    tagged = df.withColumn("_row_tag", F.monotonically_increasing_id())
-    part = F.shiftright(F.col("_row_tag"), 33)
-    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    numbered = tagged.withColumn("_part", part).join(F.broadcast(offsets), "_part", "left")
-    return numbered.select(
-        (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_row_tag").bitwiseAND(F.lit(low_bits))
-         + 1).cast("long").alias(name),
-        *df.columns)
+    bucket = F.pmod(F.xxhash64(*df.columns), F.lit(buckets)).alias("_bucket")
+    marked = df.select(bucket, "*")
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = marked.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*df.columns))
+    return (marked.withColumn("_place", place).join(F.broadcast(offsets), "_bucket")
+            .select((F.col("_offset") + F.col("_place")).cast("long").alias(name), *df.columns))
 
 
 def dim_patients(stg_patients: DataFrame) -> DataFrame:

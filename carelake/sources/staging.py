@@ -12,13 +12,17 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from carelake.sources.layouts import CORE_TABLES, LAYOUTS, layout_schema
-from carelake.sources.storage import VERSION, child_folders, publish, read_current
+from carelake.sources.storage import VERSION, Scratch, child_folders, publish, read_current
 
-# Token for a NULL in CSV extracts (the common \N convention), so that NULL and the empty string
-# both survive a round trip: an empty string is written as a quoted "".
-CSV_NULL = "\\N"
+# In CSV extracts an empty field is a NULL and a quoted "" an empty string. While reading, this
+# control character stands for the latter, as Spark's reader gives both the same value otherwise.
+QUOTED_EMPTY = "\x01"
+
+# Holds the text of a row that doesn't fit its layout.
+MALFORMED = "_malformed"
 
 
 def table_path(folder: str, table: str) -> str:
@@ -45,27 +49,37 @@ def read_staging(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return read_table(spark, table_path(folder, table))
 
 
-def read_csv_extract(spark: SparkSession, path: str, table: str,
-                     multiline: bool = False) -> DataFrame:
-    """Load one raw CSV extract by its positional layout; every value stays text.
+def read_csv_extract(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, DataFrame]:
+    """Load one raw CSV extract by its positional layout: (its rows, its malformed rows).
+
+    The header row is skipped and never used for names: columns bind by position, and every
+    value stays text, line breaks inside quotes included. Doubled quotes inside a quoted value
+    are an escaped quote. An empty field reads as NULL, a quoted "" as an empty string. A row with
+    too few or too many fields is malformed; its whole text is returned in `row` instead. The
+    extract is parsed once, into a table under the shared checkpoint folder.
 
-    The header row is skipped and never used for names: columns bind by position. Doubled
-    quotes inside a quoted value are an escaped quote. The token \\N reads as NULL and an
-    empty field as an empty string. `multiline` allows line breaks inside quoted values
-    but stops Spark from splitting a file across tasks, so it is off by default.
+    A file with quoted line breaks can't be split, so large extracts should come as many files.
     """
-    return (spark.read.schema(layout_schema(table))
+    layout = layout_schema(table)
+    rows = (spark.read.schema(StructType([*layout.fields, StructField(MALFORMED, StringType())]))
             .option("header", True)
             .option("quote", '"')
             .option("escape", '"')
-            .option("nullValue", CSV_NULL)
-            .option("emptyValue", "")
+            .option("nullValue", "")
+            .option("emptyValue", QUOTED_EMPTY)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("enforceSchema", True)
-            .option("multiLine", multiline)
+            .option("multiLine", True)
+            .option("maxCharsPerColumn", -1)
             .option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", MALFORMED)
             .csv(path))
+    rows = Scratch(spark).keep(rows, table)
+    values = [F.when(F.col(c) == QUOTED_EMPTY, "").otherwise(F.col(c)).alias(c)
+              for c in layout.fieldNames()]
+    return (rows.where(F.col(MALFORMED).isNull()).select(*values),
+            rows.where(F.col(MALFORMED).isNotNull()).select(F.col(MALFORMED).alias("row")))
 
 
 def write_csv_extract(df: DataFrame, path: str) -> None:
@@ -74,7 +88,7 @@ def write_csv_extract(df: DataFrame, path: str) -> None:
      .option("header", True)
      .option("quote", '"')
      .option("escape", '"')
-     .option("nullValue", CSV_NULL)
+     .option("nullValue", "")
      .option("emptyValue", '""')
      .option("quoteAll", False)
      .option("ignoreLeadingWhiteSpace", False)
@@ -82,19 +96,35 @@ def write_csv_extract(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
+REJECTS = "{}_rejects"
+
+
+def rejected_rows(spark: SparkSession, staging_folder: str,
+                  tables: list[str] | None = None) -> DataFrame:
+    """Malformed rows that staging set aside: table_name and rejected, for tables that have any."""
+    parts = [read_table(spark, table_path(staging_folder, REJECTS.format(t)))
+             for t in tables or CORE_TABLES]
+    return (reduce(DataFrame.unionByName, parts).groupBy("table_name")
+            .agg(F.count(F.lit(1)).alias("rejected")))
+
+
 def stage_extracts(spark: SparkSession, csv_folder: str, staging_folder: str,
                    tables: list[str] | None = None) -> DataFrame:
     """Load each raw CSV extract into a Parquet staging table and return a manifest.
 
     Input files are `<csv_folder>/<table>.csv` (a file or a folder of part files). Each table is
     published as a new version of `<staging_folder>/<table>.parquet`, so a rerun on the same
-    files yields the same staging tables. The manifest has one row per table: table_name,
+    files yields the same staging tables. Rows that don't fit their layout are set aside in
+    `<table>_rejects.parquet`; `rejected_rows` counts them. The manifest has one row per table: table_name,
     column_count, row_count, counted from the written version so it describes what was staged.
     """
     tables = tables or CORE_TABLES
     parts = []
     for table in tables:
-        staged = read_csv_extract(spark, os.path.join(csv_folder, f"{table}.csv"), table)
+        staged, malformed = read_csv_extract(
+            spark, os.path.join(csv_folder, f"{table}.csv"), table)
+        publish(malformed.withColumn("table_name", F.lit(table)),
+                table_path(staging_folder, REJECTS.format(table)))
         written = spark.read.parquet(publish(staged, table_path(staging_folder, table)))
         parts.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(table).alias("table_name"),

@@ -4,11 +4,13 @@ import os
 
 import pytest
 
+from carelake.operators.warehouse import dense_ids
 from carelake.plans import warehouse_build
-from carelake.sources.layouts import layout_schema
+from carelake.sources.layouts import CORE_TABLES, layout_schema
 from carelake.sources.staging import (
     read_csv_extract,
     read_staging,
+    rejected_rows,
     stage_extracts,
     write_csv_extract,
 )
@@ -17,17 +19,34 @@ from conftest import data_dir
 
 def test_csv_keeps_values_exactly(spark, scratch):
     cols = len(layout_schema("stg_payers").fields)
-    rows = [("007", 'a, "b"', None, "", "  padded  ", "2.64E+08") + (None,) * (cols - 6)]
+    values = ("007", 'a, "b"', None, "", "  padded  ", "2.64E+08", "one\ntwo\r\n", "\\N")
+    rows = [values + (None,) * (cols - 8)]
     df = spark.createDataFrame(rows, layout_schema("stg_payers"))
     path = os.path.join(scratch, "payers.csv")
     write_csv_extract(df, path)
-    back = read_csv_extract(spark, path, "stg_payers").collect()[0]
-    assert tuple(back)[:6] == ("007", 'a, "b"', None, "", "  padded  ", "2.64E+08")
+    back, malformed = read_csv_extract(spark, path, "stg_payers")
+    assert [tuple(r) for r in back.collect()] == rows
+    assert malformed.count() == 0
+
+
+def test_rows_of_wrong_length_are_set_aside(spark, scratch):
+    # Made-up extract: a good row, one with a field too many and one with too few.
+    lines = ["a,b,c,d,e,f", '1,2,3,"4\n4",5,6', "1,2,3,4,5,6,7", "1,2"]
+    os.mkdir(os.path.join(scratch, "csv"))
+    with open(os.path.join(scratch, "csv", "stg_conditions.csv"), "w") as file:
+        file.write("\n".join(lines) + "\n")
+    staging = os.path.join(scratch, "staging")
+    manifest = stage_extracts(spark, os.path.join(scratch, "csv"), staging, ["stg_conditions"])
+    assert manifest.first().row_count == 1
+    assert tuple(read_staging(spark, staging, "stg_conditions").first()) == (
+        "1", "2", "3", "4\n4", "5", "6")
+    rejected = rejected_rows(spark, staging, ["stg_conditions"]).collect()
+    assert [(r.table_name, r.rejected) for r in rejected] == [("stg_conditions", 2)]
 
 
 def test_stage_extracts_equals_sources_and_reruns(spark, scratch):
     folder = data_dir("odd")
-    tables = ["stg_payers", "stg_organizations", "stg_conditions"]
+    tables = CORE_TABLES
     csv_dir, staging = os.path.join(scratch, "csv"), os.path.join(scratch, "staging")
     for t in tables:
         write_csv_extract(read_staging(spark, folder, t), os.path.join(csv_dir, f"{t}.csv"))
@@ -65,3 +84,18 @@ def test_build_quarantines_and_reruns_identically(spark, scratch):
     with pytest.raises(ValueError):
         warehouse_build.build_warehouse(spark, folder, os.path.join(scratch, "strict"), "strict")
     assert not os.path.exists(os.path.join(scratch, "strict"))
+
+
+def test_fact_ids_depend_on_the_rows_alone(spark, scratch):
+    path = os.path.join(scratch, "rows")
+    spark.range(5000).selectExpr("id % 700 as a", "cast(id % 13 as string) as b").repartition(
+        7).write.parquet(path)
+    tables = []
+    for parallelism in ("2", "16"):
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", parallelism)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(4000 * int(parallelism)))
+        tables.append(sorted(map(tuple, dense_ids(spark.read.parquet(path), "n").collect())))
+    spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r[0] for r in tables[0]] == list(range(1, 5001))
+    assert tables[0] == tables[1]
