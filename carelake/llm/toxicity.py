@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -201,14 +202,18 @@ def is_held_out(doc_id: str = "doc_id"):
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> Classifier:
-    """Train on up to TRAINING_ROWS labelled documents of each class, chosen by a hash of the id."""
-    known = labels.where(~is_held_out() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
-    rows = []
-    for label, most in TRAINING_ROWS.items():
-        rows += (docs.select("doc_id", "text", "lang").where("text is not null")
-                 .join(known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id")
-                       .limit(most), "doc_id")
-                 .select("doc_id", "text", "lang", "toxic").collect())
+    """Train on up to TRAINING_ROWS labelled documents of each class, chosen by a hash of the id.
+
+    Repeated labels and documents don't raise the number of rows that are read.
+    """
+    known = (labels.where(~is_held_out() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+             .distinct())
+    chosen = reduce(DataFrame.union, [
+        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+        for label, most in TRAINING_ROWS.items()])
+    rows = (docs.select("doc_id", "text", "lang").where("text is not null")
+            .join(chosen, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text", "lang", "toxic")
+            .limit(sum(TRAINING_ROWS.values())).collect())
     rows.sort(key=lambda r: (r["doc_id"], r["text"]))
     return train([r["text"] for r in rows], [r["toxic"] for r in rows], [r["lang"] for r in rows])
 
