@@ -46,6 +46,18 @@ def word_buckets(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarr
         yield both, np.searchsorted(starts, begins)
 
 
+def packed_words(texts: list[str | None]) -> Iterator[bytes]:
+    """Each text's buckets in two bytes a number, the form in which training keeps them."""
+    for words, bounds in word_buckets(texts):
+        small = (words & (BUCKETS - 1)).astype("<u2")
+        for start, end in zip(bounds, bounds[1:]):
+            yield small[start:end].tobytes()
+
+
+def _unpacked(packed: bytes | pa.Buffer) -> np.ndarray:
+    return np.frombuffer(packed, "<u2").reshape(-1, 2) + np.array([0, BUCKETS])
+
+
 def _padded(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Two empty words after each text, so that no filter reads into the next one."""
     sizes = np.diff(bounds)
@@ -81,31 +93,34 @@ class Classifier:
 
     def score(self, texts: list[str | None], tables: dict | None = None) -> np.ndarray:
         """Scores from 0 to 1; texts without words share one score."""
-        tables, found = tables or self.tables(), []
-        for words, bounds in word_buckets(texts):
-            padded, starts, ends = _padded(words, bounds)
-            pooled = []
-            for width in WIDTHS:
-                n = len(padded) - width + 1
-                total = np.zeros((len(padded), FILTERS), np.float32)
-                for place, table in enumerate(tables[width]):
-                    at = padded[place:place + n]
-                    total[:n] += table[at[:, 0]]
-                    total[:n] += table[at[:, 1]]
-                best = _largest(total, starts, ends) + self.biases[width]
-                pooled.append(np.maximum(best, 0) * (starts < ends)[:, None])
-            logits = np.concatenate(pooled, 1) @ self.output + self.intercept
-            found.append(1 / (1 + np.exp(-np.clip(logits, -30, 30))))
+        tables = tables or self.tables()
+        found = [self.score_words(words, bounds, tables) for words, bounds in word_buckets(texts)]
         return np.concatenate(found) if found else np.zeros(0)
 
-
-def _initial(words: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    def score_words(self, words: np.ndarray, bounds: np.ndarray, tables: dict) -> np.ndarray:
+        """Scores of texts given as the buckets of their words."""
+        padded, starts, ends = _padded(words, bounds)
+        pooled = []
+        for width in WIDTHS:
+            n = len(padded) - width + 1
+            total = np.zeros((len(padded), FILTERS), np.float32)
+            for place, table in enumerate(tables[width]):
+                at = padded[place:place + n]
+                total[:n] += table[at[:, 0]]
+                total[:n] += table[at[:, 1]]
+            best = _largest(total, starts, ends) + self.biases[width]
+            pooled.append(np.maximum(best, 0) * (starts < ends)[:, None])
+        logits = np.concatenate(pooled, 1) @ self.output + self.intercept
+        return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
+
+
+def _initial(words: list[bytes | pa.Buffer], labels: np.ndarray) -> np.ndarray:
     """Random embeddings whose first part says how well a bucket tells toxic texts."""
     rng = np.random.default_rng(1)
     embeddings = rng.normal(0, 0.02, (2 * BUCKETS + 1, SIZE))
     counts = np.zeros((2, 2 * BUCKETS + 1))
     for own, label in zip(words, labels):
-        counts[label, np.unique(own)] += 1
+        counts[label, np.unique(_unpacked(own))] += 1
     n = np.bincount(labels, minlength=2)
     shares = (counts[1] + counts[0]) / max(1, n.sum())
     spread = np.sqrt(shares * (1 - shares) * (1 / max(1, n[1]) + 1 / max(1, n[0]))) + 1e-9
@@ -116,10 +131,10 @@ def _initial(words: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     return embeddings
 
 
-def train(texts: list[str], labels: list[int], langs: list[str | None]) -> Classifier:
-    """Fit a classifier; a quarter of the texts only calibrates the thresholds."""
+def train(words: list[bytes | pa.Buffer], labels: list[int],
+          langs: list[str | None]) -> Classifier:
+    """Fit a classifier on packed words; a quarter of the texts only calibrates the thresholds."""
     labels = np.array(labels, np.int64)
-    words = [w[a:b] for w, bounds in word_buckets(texts) for a, b in zip(bounds, bounds[1:])]
     order = np.random.default_rng(2).permutation(len(words))
     fitted = order[len(order) // 4:] if len(order) >= 400 else order
     rng = np.random.default_rng(3)
@@ -133,9 +148,11 @@ def train(texts: list[str], labels: list[int], langs: list[str | None]) -> Class
     squares: dict[str, np.ndarray] = {}
     for _ in range(EPOCHS if len(fitted) else 0):
         for batch in np.array_split(rng.permutation(fitted), max(1, len(fitted) // BATCH)):
-            _step(model, [words[i] for i in batch], labels[batch], squares)
+            _step(model, [_unpacked(words[i]) for i in batch], labels[batch], squares)
     held = order[:len(order) // 4] if len(order) >= 400 else order
-    scores = model.score([texts[i] for i in held])
+    tables = model.tables()
+    scores = np.array([model.score_words(own, np.array([0, len(own)]), tables)[0]
+                       for own in (_unpacked(words[i]) for i in held)])
     for lang in {x for x in langs if x}:
         own = np.array([langs[i] == lang for i in held], bool)
         model.thresholds[lang] = _threshold(scores[own], labels[held][own])
@@ -204,18 +221,31 @@ def is_held_out(doc_id: str = "doc_id"):
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> Classifier:
     """Train on up to TRAINING_ROWS labelled documents of each class, chosen by a hash of the id.
 
-    Repeated labels and documents don't raise the number of rows that are read.
+    Of documents that repeat an id one text counts. Tasks turn the texts into packed words, so
+    that the driver holds four bytes for each word and no text.
     """
     known = (labels.where(~is_held_out() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
              .distinct())
     chosen = reduce(DataFrame.union, [
         known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
         for label, most in TRAINING_ROWS.items()])
-    rows = (docs.select("doc_id", "text", "lang").where("text is not null")
-            .join(chosen, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text", "lang", "toxic")
-            .limit(sum(TRAINING_ROWS.values())).collect())
-    rows.sort(key=lambda r: (r["doc_id"], r["text"]))
-    return train([r["text"] for r in rows], [r["toxic"] for r in rows], [r["lang"] for r in rows])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = pa.array(packed_words(batch.column("text").to_pylist()), pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("toxic"), words, batch.column("lang")],
+                ["doc_id", "toxic", "words", "lang"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = (docs.select("doc_id", "text", "lang").where("text is not null").join(chosen, "doc_id")
+            .select("doc_id", F.col("toxic").cast("int"), "text", "lang")
+            .mapInArrow(pack, f"doc_id {kind}, toxic int, words binary, lang string")
+            .groupBy("doc_id", "toxic").agg(F.min(F.struct("words", "lang")).alias("text"))
+            .select("doc_id", "toxic", "text.words", "text.lang").toArrow()
+            .sort_by([("doc_id", "ascending"), ("toxic", "ascending")]))
+    return train([w.as_buffer() for w in rows["words"]], rows["toxic"].to_pylist(),
+                 rows["lang"].to_pylist())
 
 
 def score_documents(docs: DataFrame, model: Classifier) -> DataFrame:
