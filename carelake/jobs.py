@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from carelake.operators import (
     approx,
     billing,
+    care,
+    coverage,
     graph,
     quality,
     readmissions,
@@ -23,7 +25,7 @@ from carelake.operators import (
     risk,
     warehouse,
 )
-from carelake.plans import dashboard, exceptions, warehouse_build
+from carelake.plans import dashboard, exceptions, measures, warehouse_build
 from carelake.session import work_folder
 from carelake.sources.layouts import CORE_TABLES
 from carelake.sources.staging import read_staging
@@ -483,6 +485,61 @@ def referral_network_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph.referral_network_components(_t(spark, folder, "stg_claims"))
 
 
+# Coverage and care -------------------------------------------------------------------------
+
+def payer_transition_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Insurer changes per patient over time."""
+    return coverage.payer_transition_history(_t(spark, folder, "stg_payer_transitions"),
+                                             _t(spark, folder, "stg_payers"))
+
+
+def claims_outside_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims billed to an insurer that didn't cover the patient at the time."""
+    return coverage.claims_outside_coverage(_t(spark, folder, "stg_claims"),
+                                            _t(spark, folder, "stg_payer_transitions"))
+
+
+def days_to_payment_by_payer(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each insurer takes to pay."""
+    return coverage.days_to_payment_by_payer(_t(spark, folder, "stg_claims_transactions"),
+                                             _t(spark, folder, "stg_claims"),
+                                             _t(spark, folder, "stg_payers"))
+
+
+def transfer_imbalances(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims whose transfers out and in differ."""
+    return billing.transfer_imbalances(_t(spark, folder, "stg_claims_transactions"))
+
+
+def active_care_summary(spark: SparkSession, folder: str,
+                        as_of: str = care.DEFAULT_AS_OF) -> DataFrame:
+    """Active diagnoses, medications, allergies, care plans and devices of each patient."""
+    return care.active_care_summary({
+        "DIAGNOSIS": _t(spark, folder, "stg_conditions"),
+        "MEDICATION": _t(spark, folder, "stg_medications"),
+        "ALLERGY": _t(spark, folder, "stg_allergies"),
+        "CARE_PLAN": _t(spark, folder, "stg_careplans"),
+        "DEVICE": _t(spark, folder, "stg_devices")}, as_of)
+
+
+def device_recall_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Which patient carries each identified device."""
+    return care.device_recall_trace(_t(spark, folder, "stg_devices"))
+
+
+def discharges_without_care_plan(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """Inpatient discharges that no care plan follows."""
+    return care.discharges_without_care_plan(_t(spark, folder, "stg_encounters"),
+                                             _t(spark, folder, "stg_careplans"), days)
+
+
+def resent_record_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that were sent again with other values."""
+    return quality.resent_record_conflicts({name: _t(spark, folder, name) for name in [
+        "stg_patients", "stg_encounters", "stg_claims", "stg_claims_transactions",
+        "stg_careplans"]})
+
+
 # Multi-step jobs ------------------------------------------------------------------------------
 
 def _run_folder(spark: SparkSession, kind: str, folder: str) -> str:
@@ -496,6 +553,13 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse_build.build_warehouse(spark, folder, _run_folder(spark, "warehouse", folder))
 
 
+def report_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the star schema and evaluate the report's measures over the published tables."""
+    target = _run_folder(spark, "warehouse", folder)
+    warehouse_build.build_warehouse(spark, folder, target)
+    return measures.report_measures(warehouse_build.read_published(spark, target))
+
+
 def exception_report(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid codes, billing imbalances and broken patient links in one table."""
     return exceptions.exception_report(

@@ -353,3 +353,23 @@ def daily_facility_charges(ledger: DataFrame) -> DataFrame:
                .where(type_is("type", "CHARGE") & F.col("service_day").isNotNull()))
     return charges.groupBy("facility_key", "service_day").agg(
         F.count(F.lit(1)).alias("charge_lines"), _sum_or_zero(F.col("_amount")).alias("charged_amount"))
+
+
+def transfer_imbalances(ledger: DataFrame) -> DataFrame:
+    """Claims whose amounts transferred out and in differ, as a double-entry check.
+
+    Lines that are equal in every column count once. A line without a valid amount adds nothing
+    to the sums; invalid_lines counts those.
+    """
+    goes_out, comes_in = type_is("type", "TRANSFEROUT"), type_is("type", "TRANSFERIN")
+    lines = (ledger.where(F.col("claimid").isNotNull() & (goes_out | comes_in)).distinct()
+             .select(F.col("claimid").alias("claim_id"), goes_out.alias("_out"),
+                     money("amount").alias("_amount")))
+    sums = lines.groupBy("claim_id").agg(
+        _sum_or_zero(F.when(F.col("_out"), F.col("_amount"))).alias("transferred_out"),
+        _sum_or_zero(F.when(~F.col("_out"), F.col("_amount"))).alias("transferred_in"),
+        F.count_if(F.col("_amount").isNull()).alias("invalid_lines"))
+    return sums.where("transferred_out != transferred_in").select(
+        "claim_id", "transferred_out", "transferred_in",
+        (F.col("transferred_out") - F.col("transferred_in")).cast("decimal(28,2)")
+        .alias("difference"), "invalid_lines")

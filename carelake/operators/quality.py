@@ -283,3 +283,26 @@ def repair_broken_patient_links(events: DataFrame, patients: DataFrame) -> DataF
         .alias("patient_key"),
         "provider_key", "organization_key", "event_date", "event_type", "medical_code",
         "base_cost")
+
+
+def resent_record_conflicts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Columns in which rows of the same id hold different values, per table and id.
+
+    Exact repeats are no conflict. NULL counts as one value and empty text as another. Only rows
+    of ids with several versions are taken apart into cells.
+    """
+    parts = []
+    for name, table in tables.items():
+        rows = table.where(F.col("id").isNotNull()).distinct()
+        versions = rows.groupBy("id").agg(F.count(F.lit(1)).alias("versions")).where("versions > 1")
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
+                                    for c in table.columns if c != "id"])).alias("cell")
+        values = (rows.join(versions, "id").select("id", "versions", cells)
+                  .groupBy("id", "versions", "cell.column_name")
+                  .agg((F.count_distinct("cell.value")
+                        + F.max(F.col("cell.value").isNull().cast("long")))
+                       .alias("distinct_values")))
+        parts.append(values.where("distinct_values > 1").select(
+            F.lit(name).alias("table_name"), F.col("id").alias("record_id"), "column_name",
+            "distinct_values", "versions"))
+    return reduce(DataFrame.unionByName, parts)
