@@ -20,7 +20,7 @@ from carelake.sources.storage import publish
 # Named measures of the report model: (measure, page, table, definition).
 MEASURES = [
     ("Total Encounters", "clinical", "facility_utilization", "sum of encounters"),
-    ("Distinct Patients", "clinical", "encounter_volume_by_month", "sum of distinct_patients"),
+    ("Distinct Patients", "clinical", "encounter_volume_by_month", "distinct_patients of one month and event type; not additive"),
     ("Base Cost", "clinical", "encounter_volume_by_month", "sum of total_base_cost"),
     ("Encounter Share %", "clinical", "facility_utilization", "encounter_share_pct"),
     ("Ledger Lines", "financial", "transaction_type_summary", "sum of line_items"),
