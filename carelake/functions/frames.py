@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +69,18 @@ def clean_blanks(df: DataFrame, columns: list[str] | None = None,
                        for c in df.columns])
 
 
+def join_lookup(df: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join to a lookup with one row per key, without gathering the NULL keys in one task.
+
+    A NULL key matches nothing, but a shuffled join would send all rows that have one to the same
+    partition. They are spread by a hash of the whole row instead.
+    """
+    no_key = reduce(or_, [F.col(k).isNull() for k in keys])
+    own = F.xxhash64(*keys)
+    spread = df.withColumn("_spread", F.when(no_key, F.xxhash64(*df.columns)).otherwise(own))
+    return spread.join(lookup.withColumn("_spread", own), [*keys, "_spread"], "left").drop("_spread")
+
+
 def decode_values(df: DataFrame, column: str, mapping: dict[str, str], default: str,
                   output: str | None = None) -> DataFrame:
     """Expand short codes through `mapping` (codes compared trimmed, any case), else `default`.

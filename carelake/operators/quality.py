@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions import percent
+from carelake.operators.reports import repair_unknown
 from carelake.operators.warehouse import EVENT_CODE_TYPES
 from carelake.sources.layouts import LAYOUTS
 
@@ -197,8 +198,9 @@ def foreign_key_orphans(tables: dict[str, DataFrame],
     """Non-null child key values with no parent row, per declared link, with their row counts.
 
     Each child table is scanned once for all of its links: its key columns are unpivoted into
-    (link, key) cells and counted per distinct value. The counted values are anti-joined to the
-    distinct parent keys of every link at once, so the join moves distinct values, not rows.
+    (link, key) cells and counted per distinct value. A parent is scanned once as well; its
+    distinct keys are then listed under every link to it. One anti-join compares both, so it
+    moves distinct values, not rows.
     """
     links = links or FOREIGN_KEYS
     children: dict[str, list[str]] = {}
@@ -210,10 +212,13 @@ def foreign_key_orphans(tables: dict[str, DataFrame],
         for child, cols in children.items()]
     values = (reduce(DataFrame.unionByName, cells).where(F.col("orphan_key").isNotNull())
               .groupBy("link", "orphan_key").agg(F.count(F.lit(1)).alias("row_count")))
+    linked: dict[tuple[str, str], list[str]] = {}
+    for child, child_col, parent, parent_col in links:
+        linked.setdefault((parent, parent_col), []).append(f"{child}.{child_col}")
     parents = reduce(DataFrame.unionByName, [
-        tables[parent].select(F.lit(f"{child}.{child_col}").alias("link"),
-                              F.col(parent_col).cast("string").alias("orphan_key"))
-        for child, child_col, parent, parent_col in links]).distinct()
+        tables[parent].select(F.col(key).cast("string").alias("orphan_key")).distinct()
+        .select(F.explode(F.array(*map(F.lit, names))).alias("link"), "orphan_key")
+        for (parent, key), names in linked.items()])
     return values.join(parents, ["link", "orphan_key"], "left_anti")
 
 
@@ -270,19 +275,10 @@ def invalid_event_codes(events: DataFrame, valid_codes: DataFrame | None = None)
 
 
 def repair_broken_patient_links(events: DataFrame, patients: DataFrame) -> DataFrame:
-    """Events whose patient is NULL or unknown relabelled Unknown; other rows unchanged.
-
-    Patient ids are reduced to distinct values before the join, and the join keeps every event.
-    """
-    known = patients.select(F.col("id").alias("patient_key")).distinct().withColumn(
-        "_known", F.lit(True))
-    joined = events.join(known, "patient_key", "left")
-    return joined.select(
-        "encounter_id",
-        F.when(F.col("_known").isNull(), F.lit("Unknown")).otherwise(F.col("patient_key"))
-        .alias("patient_key"),
-        "provider_key", "organization_key", "event_date", "event_type", "medical_code",
-        "base_cost")
+    """Events whose patient is NULL or unknown relabelled Unknown; other rows unchanged."""
+    return repair_unknown(events, "patient_key", patients, "id").select(
+        "encounter_id", "patient_key", "provider_key", "organization_key", "event_date",
+        "event_type", "medical_code", "base_cost")
 
 
 def resent_record_conflicts(tables: dict[str, DataFrame]) -> DataFrame:

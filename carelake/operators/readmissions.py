@@ -104,22 +104,25 @@ def readmission_rate(encounters: DataFrame, days: int = READMISSION_DAYS) -> Dat
 def visit_gaps(encounters: DataFrame) -> DataFrame:
     """One row per repeat visit: the previous visit's start and the calendar days since it.
 
-    Within a patient-day the previous row comes from a window over that day's rows; the first
-    row of a day takes the last start of the patient's previous active day from the summary.
-    Both the window and the join are keyed by (patient, day), so they share one shuffle.
+    Within a patient-day the previous row comes from a window over that day's rows. For the first
+    row of a day it is the last row of the patient's previous active day, found by a window over
+    the first and last rows alone: two for each patient and day, whatever the number of visits.
+    Both parts read one shuffle of the encounters by patient and day.
     """
     rows = encounter_rows(encounters)
     in_day = Window.partitionBy("patient_key", "visit_day").orderBy("visit_start", "encounter_id")
-    ranked = rows.select("*", F.lag("visit_start").over(in_day).alias("_prev_in_day"))
-    summary = patient_days(rows).select("patient_key", "visit_day", "prev_last_start")
-    joined = ranked.join(summary, ["patient_key", "visit_day"], "left")
-    previous = F.coalesce("_prev_in_day", "prev_last_start")
-    return (joined.where(previous.isNotNull())
-            .select("patient_key", "encounter_id",
-                    F.col("visit_start").alias("current_visit_date"),
-                    previous.alias("previous_visit_date"),
-                    F.datediff("visit_day", F.to_date(previous)).cast("int")
-                    .alias("days_between_visits")))
+    placed = rows.select("*", F.lag("visit_start").over(in_day).alias("_previous"),
+                         F.lead("visit_start").over(in_day).isNull().alias("_is_last"))
+    is_first = F.col("_previous").isNull()
+    across_days = Window.partitionBy("patient_key").orderBy("visit_day", ~is_first)
+    firsts = (placed.where(is_first | F.col("_is_last"))
+              .withColumn("_earlier", F.lag("visit_start").over(across_days))
+              .where(is_first & F.col("_earlier").isNotNull())
+              .withColumn("_previous", F.col("_earlier")).drop("_earlier"))
+    return placed.where(~is_first).unionByName(firsts).select(
+        "patient_key", "encounter_id", F.col("visit_start").alias("current_visit_date"),
+        F.col("_previous").alias("previous_visit_date"),
+        F.datediff("visit_day", F.to_date("_previous")).cast("int").alias("days_between_visits"))
 
 
 def readmission_flags(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:

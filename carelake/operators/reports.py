@@ -26,6 +26,7 @@ from carelake.functions import (
     valid_day,
     valid_time,
 )
+from carelake.functions.frames import join_lookup
 
 DEFAULT_AS_OF = "2024-12-31"
 
@@ -264,11 +265,10 @@ def conformed_monthly_timeline(events: DataFrame, financials: DataFrame,
                                observations: DataFrame) -> DataFrame:
     """Events, ledger lines and amount, and observations side by side per calendar month.
 
-    Each fact is aggregated per month first; the months come from the calendar's span, and
-    months without rows show 0 and 0.00.
+    Months run from January of the earliest fact year to December of the latest; those without
+    rows show 0 and 0.00. Each fact is read once: its monthly counts also give the span of years.
+    They are looked up in a map of one entry per month, whatever the number of fact rows.
     """
-    months = (calendar_dim(events, financials, observations)
-              .where(F.col("day") == 1).select(F.col("date").alias("month")))
     ev = (events.where(F.col("event_date").isNotNull())
           .groupBy(month_start("event_date").alias("month"))
           .agg(F.count(F.lit(1)).alias("events")))
@@ -279,7 +279,15 @@ def conformed_monthly_timeline(events: DataFrame, financials: DataFrame,
     obs = (observations.where(F.col("observation_date").isNotNull())
            .groupBy(month_start("observation_date").alias("month"))
            .agg(F.count(F.lit(1)).alias("observations")))
-    joined = months.join(ev, "month", "left").join(led, "month", "left").join(obs, "month", "left")
+    counts = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), [ev, led, obs])
+    names = ["events", "ledger_lines", "ledger_amount", "observations"]
+    monthly = counts.groupBy("month").agg(F.struct(*[F.sum(c).alias(c) for c in names]).alias("n"))
+    whole = monthly.agg(F.year(F.min("month")).alias("lo"), F.year(F.max("month")).alias("hi"),
+                        F.map_from_entries(F.collect_list(F.struct("month", "n"))).alias("found"))
+    months = F.sequence(F.make_date("lo", F.lit(1), F.lit(1)), F.make_date("hi", F.lit(12), F.lit(1)),
+                        F.expr("interval 1 month"))
+    joined = (whole.where("lo is not null").select("found", F.explode(months).alias("month"))
+              .select("month", F.try_element_at("found", "month").alias("n")).select("month", "n.*"))
     return joined.select(
         "month",
         F.coalesce("events", F.lit(0)).cast("long").alias("events"),
@@ -359,7 +367,7 @@ def repair_unknown(df: DataFrame, column: str, valid: DataFrame, valid_key: str,
     if mode == "drop":
         return df.join(keys, column, "left_semi")
     flagged = keys.withColumn("_match", F.lit(True))
-    joined = df.join(flagged, column, "left")
+    joined = join_lookup(df, flagged, [column])
     return joined.select(*[
         F.when(F.col("_match").isNull(), F.lit(label)).otherwise(F.col(c)).alias(c)
         if c == column else F.col(c) for c in df.columns])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from carelake.functions import int_value, label_key, money, numeric_result, valid_day, valid_time
+from carelake.functions.frames import join_lookup
 
 # Event types of the clinical timeline and the code type each one's codes belong to.
 EVENT_CODE_TYPES = {"CONDITION": "DIAGNOSIS", "PROCEDURE": "PROCEDURE", "IMMUNIZATION": "VACCINE"}
@@ -211,7 +212,7 @@ def describe_event_codes(events: DataFrame, codes: DataFrame) -> DataFrame:
     keyed = events.withColumn("_code_type", F.try_element_at(mapping, F.col("event_type")))
     lookup = codes.select(F.col("code_key").alias("medical_code"),
                           F.col("code_type").alias("_code_type"), "code_description")
-    return keyed.join(lookup, ["medical_code", "_code_type"], "left").select(
+    return join_lookup(keyed, lookup, ["medical_code", "_code_type"]).select(
         "encounter_id", "patient_key", "event_date", "event_type", "medical_code",
         "code_description")
 

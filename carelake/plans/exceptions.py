@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions.frames import join_lookup
 from carelake.operators import billing, quality, warehouse
 
 
@@ -38,7 +39,7 @@ def exception_report(encounters: DataFrame, conditions: DataFrame, procedures: D
         F.col("difference").alias("amount"))
     known = patients.select(F.col("id").alias("patient_key")).distinct().withColumn(
         "_known", F.lit(True))
-    broken = (events.join(known, "patient_key", "left").where(F.col("_known").isNull())
+    broken = (join_lookup(events, known, ["patient_key"]).where(F.col("_known").isNull())
               .select(F.lit("BROKEN_PATIENT_LINK").alias("exception_type"),
                       F.lit("fact_clinical_events").alias("source_table"),
                       F.col("encounter_id").alias("record_key"), "patient_key",

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.functions.frames import join_lookup
 from carelake.operators import warehouse
 from carelake.sources.contracts import STAR_CONTRACTS, publish_table, required_columns
 from carelake.sources.staging import read_staging
@@ -85,7 +86,7 @@ def _reasons(name: str, df: DataFrame, parents: dict[str, DataFrame]) -> DataFra
         flag = f"_has_{column}"
         present = parents[parent].select(F.col(parent_key).alias(column)).distinct().withColumn(
             flag, F.lit(True))
-        out = out.join(present, column, "left")
+        out = join_lookup(out, present, [column])
         checks.append(F.when(F.col(column).isNotNull() & F.col(flag).isNull(),
                              F.lit(f"ORPHAN {column}")))
     return out.withColumn("_reasons", F.array_compact(F.array(*checks)))

@@ -15,10 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
-from carelake.functions import money, ratio_half_up, type_is, valid_day
+from carelake.functions import ratio_half_up
 from carelake.operators import billing, readmissions, warehouse
 from carelake.sources.layouts import layout_schema
-from carelake.sources.storage import committed_batches, read_batch_paths, write_batch_once
+from carelake.sources.storage import (
+    committed_batches,
+    read_batch_paths,
+    read_batches,
+    write_batch_once,
+)
 from carelake.streaming.changelog import latest_of, latest_rows, run_changelog, stream_paths
 
 
@@ -48,18 +53,10 @@ def ledger_stream_daily_facility_charges(spark: SparkSession, landing: str,
                                          run: str) -> DataFrame:
     """Charge lines and charged amount per place of service and service day, from the stream."""
     paths = stream_paths(spark, "ledger_daily_facility_charges", run)
-    lines = read_landing(spark, landing, "stg_claims_transactions")
-    charges = (lines.select(F.col("placeofservice").alias("facility_key"),
-                            valid_day("fromdate").alias("service_day"),
-                            money("amount").alias("_amount"), "type")
-               .where(type_is("type", "CHARGE") & F.col("service_day").isNotNull()))
-    daily = charges.groupBy("facility_key", "service_day").agg(
-        F.count(F.lit(1)).alias("charge_lines"), F.sum("_amount").alias("charged_amount"))
+    daily = billing.daily_facility_charges(
+        read_landing(spark, landing, "stg_claims_transactions"))
     run_changelog(daily, paths["output"], paths["checkpoint"])
-    current = latest_rows(spark, paths["output"], ["facility_key", "service_day"], daily.schema)
-    return current.select(
-        "facility_key", "service_day", "charge_lines",
-        F.coalesce("charged_amount", F.lit(0)).cast("decimal(28,2)").alias("charged_amount"))
+    return latest_rows(spark, paths["output"], ["facility_key", "service_day"], daily.schema)
 
 
 def observation_stream_unit_profile(spark: SparkSession, landing: str, run: str) -> DataFrame:
@@ -102,27 +99,25 @@ def encounter_stream_unbilled_watch(spark: SparkSession, encounter_landing: str,
                                     claim_landing: str, run: str) -> DataFrame:
     """Completed encounters that still have no claim, kept current from two streams.
 
-    Both streams are keyed by encounter id and merged into one stateful aggregate: per id, the
-    distinct versions of the completed encounter and whether any claim has named it. A claim may
-    arrive long before or after its encounter; when it arrives, the encounter leaves the list.
+    A claim may arrive long before or after its encounter, so neither side can ever be forgotten.
+    Instead of holding both in streaming state for good, each stream only logs what the comparison
+    needs: typed completed encounters, and the encounter ids that claims name. Reading the result
+    sets one log against the other, so an encounter leaves the list once its claim has arrived.
     """
     paths = stream_paths(spark, "encounter_unbilled_watch", run)
-    versions = billing.completed_encounters(
-        read_landing(spark, encounter_landing, "stg_encounters")).drop("payer_coverage")
-    fields = versions.columns
-    enc = versions.select(F.col("encounter_id").alias("_key"),
-                          F.struct(*fields).alias("_version"), F.lit(False).alias("_claimed"))
-    claims = (read_landing(spark, claim_landing, "stg_claims")
-              .where(F.col("appointmentid").isNotNull())
-              .select(F.col("appointmentid").alias("_key"),
-                      F.lit(None).cast(enc.schema["_version"].dataType).alias("_version"),
-                      F.lit(True).alias("_claimed")))
-    merged = enc.unionByName(claims).groupBy("_key").agg(
-        F.collect_set("_version").alias("_versions"), F.max("_claimed").alias("_claimed"))
-    run_changelog(merged, paths["output"], paths["checkpoint"])
-    current = latest_rows(spark, paths["output"], ["_key"], merged.schema)
-    open_ = current.where(~F.col("_claimed")).select(F.explode("_versions").alias("_v"))
-    return open_.select(*[F.col(f"_v.{c}").alias(c) for c in fields])
+
+    def logged(rows: DataFrame, name: str) -> DataFrame:
+        output = f"{paths['output']}_{name}"
+        run_changelog(rows, output, f"{paths['checkpoint']}_{name}", mode="append")
+        found = read_batches(spark, output)
+        return spark.createDataFrame([], rows.schema) if found is None else found.select(*rows.columns)
+
+    done = logged(billing.completed_encounters(
+        read_landing(spark, encounter_landing, "stg_encounters")).drop("payer_coverage"), "encounters")
+    billed = logged(read_landing(spark, claim_landing, "stg_claims")
+                    .where(F.col("appointmentid").isNotNull())
+                    .select(F.col("appointmentid").alias("encounter_id")), "claims")
+    return done.join(billed, "encounter_id", "left_anti").distinct()
 
 
 # Number of patient hash buckets the streaming day table is laid out in.
