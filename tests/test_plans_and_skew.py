@@ -4,8 +4,10 @@ import datetime
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from carelake import jobs
+from carelake.functions.frames import join_lookup
 from carelake.operators import readmissions, reference_sql
 from carelake.sources.layouts import layout_schema
 from compare import duckdb_rows, normalize, spark_rows
@@ -32,6 +34,29 @@ def test_readmission_rate_scans_encounters_once_and_prunes_columns(spark):
     assert "ReadSchema: struct<id:string,start:string,patient:string>" in text
 
 
+def test_visit_gaps_read_encounters_once_and_join_nothing(spark):
+    df = jobs.visit_gaps(spark, data_dir("sf0.001"))
+    df.collect()
+    final = plan_text(df).split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1 and "ReusedExchange" in final
+    assert "Join" not in final
+
+
+def test_lookup_join_spreads_rows_without_a_key(spark):
+    rows = spark.range(4000).selectExpr("id", "if(id % 4 = 0, string(id), null) AS k")
+    lookup = rows.where("id % 8 = 0").selectExpr("k", "id AS found")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = join_lookup(rows, lookup, ["k"])
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 4000 and max(sizes) < 1000
+        assert joined.where("found is not null").count() == 500
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def hot_patient_extract(spark, folder):
     """Encounters where one made-up patient holds a third of all visits, several per day."""
     rng = random.Random(7)
