@@ -33,6 +33,10 @@ NEAREST, SHARED = 10, 2
 #: vectors, are all that the driver holds.
 VECTORS_PER_PIVOT, FEWEST_PIVOTS, MOST_PIVOTS = 64, 32, 4096
 
+#: No two pivots have a larger cosine. A large group of near copies would else supply many pivots,
+#: and its members, each near to other ones of them, would share too few.
+APART = 0.8
+
 #: Vectors of a list that are compared with each other in one step.
 BLOCK = 1500
 
@@ -81,37 +85,58 @@ def _postings(distinct: DataFrame, pivots: np.ndarray) -> DataFrame:
     return described.withColumn("pivot", F.explode("near"))
 
 
+def _thinned(pivots: np.ndarray) -> np.ndarray:
+    """The pivots without those that are closer than APART to an earlier one."""
+    kept = np.empty_like(pivots)
+    n = 0
+    for pivot in pivots:
+        if not (kept[:n] @ pivot > APART).any():
+            kept[n] = pivot
+            n += 1
+    return kept[:n]
+
+
+def _judged_here(pivot: int, near_a: np.ndarray, near_b: np.ndarray) -> np.ndarray:
+    """Which pairs share enough pivots, and none smaller than this list's own."""
+    names, codes = np.unique(np.concatenate((near_a, near_b)), return_inverse=True)
+    marks = np.zeros((len(near_a) + len(near_b), len(names)), np.float32)
+    np.put_along_axis(marks, codes.reshape(len(marks), -1), 1, 1)
+    # A smaller pivot weighs more than all others together.
+    weights = np.where(names < pivot, NEAREST + 1, 1).astype(np.float32)
+    shared = marks[:len(near_a)] @ (marks[len(near_a):] * weights).T
+    return (shared >= min(SHARED, near_a.shape[1])) & (shared <= NEAREST)
+
+
 def _compare(pivot: int, sides: tuple[list[dict], list[dict]]) -> pa.RecordBatch:
     """Links between two blocks of a list (or within one, if the second is empty)."""
     left, right = sides[0], sides[1] or sides[0]
     a, b = (_unit([r["embedding"] for r in side]) for side in (left, right))
-    near_a, near_b = (np.array([r["near"] for r in side]) for side in (left, right))
-    shared = sum((near_a[:, i, None, None] == near_b[None]).any(2).astype(np.int8)
-                 for i in range(near_a.shape[1]))
-    found = (shared >= min(SHARED, near_a.shape[1])) & (a @ b.T >= COSINE)
+    found = a @ b.T >= COSINE
     if not sides[1]:
         found = np.triu(found, 1)
-    i, j = np.nonzero(found)
-    both = near_a[i][:, :, None] == near_b[j][:, None, :]
-    first = np.where(both.any(2), near_a[i], np.iinfo(np.int32).max).min(1)
-    i, j = i[first == pivot], j[first == pivot]
-    ids = [np.array([r["vec_id"] for r in side], np.int64) for side in (left, right)]
-    copies = [np.array([r["copies"] for r in side], np.int64) for side in (left, right)]
-    vectors = np.concatenate((ids[0][i], ids[1][j]))
-    names, back = np.unique(vectors, return_inverse=True)
-    sums = np.bincount(back, np.concatenate((copies[1][j], copies[0][i])), len(names))
-    roots, links = np.arange(len(names)), []
-    p, q = back[:len(i)], back[len(i):]
-    while len(p):
-        apart = roots[p] != roots[q]
-        p, q = p[apart], q[apart]
-        if len(p):
-            links.append((names[p[0]], names[q[0]]))
-            roots[roots == roots[q[0]]] = roots[p[0]]
+    i, j = np.flatnonzero(found.any(1)), np.flatnonzero(found.any(0))
+    ids, copies, near = ([np.array([side[k][name] for k in at], np.int64)
+                          for side, at in ((left, i), (right, j))]
+                         for name in ("vec_id", "copies", "near"))
+    names, sums, links = np.concatenate(ids), np.zeros(0), []
+    if len(i):
+        found = found[np.ix_(i, j)] & _judged_here(pivot, *near)
+        sums = np.concatenate((found @ copies[1].astype(float), copies[0].astype(float) @ found))
+    open_rows = found.any(1) if len(i) else np.zeros(0, bool)
+    while open_rows.any():
+        first = open_rows.argmax()
+        rows, more = np.zeros(len(i), bool), found[:, found[first]].any(1)
+        while (more != rows).any():
+            rows, columns = more, found[more].any(0)
+            more = found[:, columns].any(1)
+        links += [(ids[0][first], x) for x in (*ids[0][rows], *ids[1][columns])
+                  if x != ids[0][first]]
+        open_rows &= ~rows
+    some = sums > 0
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate((names, np.array([x for x, _ in links], np.int64)))),
-         pa.array([*sums.astype(np.int64).tolist(), *[0] * len(links)], pa.int64()),
-         pa.array([*[None] * len(names), *(int(y) for _, y in links)], pa.int64())],
+        [pa.array(np.concatenate((names[some], np.array([x for x, _ in links], np.int64)))),
+         pa.array([*sums[some].astype(np.int64).tolist(), *[0] * len(links)], pa.int64()),
+         pa.array([*[None] * int(some.sum()), *(int(y) for _, y in links)], pa.int64())],
         ["vec_id", "n", "other"])
 
 
@@ -169,7 +194,8 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     links = None
     if sample:
         length = max(len(r["embedding"]) for r in sample)
-        pivots = _unit([r["embedding"] + [0.0] * (length - len(r["embedding"])) for r in sample])
+        pivots = _thinned(_unit([r["embedding"] + [0.0] * (length - len(r["embedding"]))
+                                 for r in sample]))
         links = scratch.keep(_links(_postings(distinct, pivots)), "links")
     else:
         links = spark.createDataFrame([], "vec_id long, n long, other long")

@@ -52,5 +52,22 @@ def test_finds_nearly_all_links_and_no_others(spark, monkeypatch, block):
     assert all(r.kept == (r.component_id == r.vec_id) for r in got.values())
 
 
+def test_large_group_of_different_near_copies(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(24000, 64))
+    vectors[:8000] = vectors[0] + rng.normal(size=(8000, 64)) * rng.uniform(0.03, 0.14, (8000, 1))
+    vectors = vectors.astype(np.float32)
+    rows = [(i, v, 1) for i, v in enumerate(vectors.tolist())]
+    got = {r.vec_id: r for r in pivot_index.near_duplicate_vectors(
+        spark.createDataFrame(rows, SCHEMA)).collect()}
+    unit = vectors[:8000].astype(np.float64)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.98).sum(1) - 1
+    found = np.array([got[i].n_links for i in range(8000)])
+    assert (found <= want).all()
+    assert found.sum() >= 0.98 * want.sum() > 10 ** 7
+    assert np.mean([got[i].component_id == 0 for i in np.flatnonzero(want)]) >= 0.98
+
+
 def test_empty_table(spark):
     assert pivot_index.near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
