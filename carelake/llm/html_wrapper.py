@@ -51,9 +51,10 @@ SIDE_WORDS = set(
     "sponsored subscribe toolbar widget".split())
 MAIN_WORDS = {"article", "main", "content", "post", "entry", "story"}
 
-#: Where articles aren't marked, a text that is equal on all pages of a host, and on this many at
-#: least, belongs to the template.
-TEMPLATE_PAGES = 10
+#: Outside marked articles, a text that so large a part of a host's pages share belongs to the
+#: template. Fewer than FEW_PAGES may just be copies of one article: there, a template is at most
+#: half of all text, and on LEAST_PAGES or more.
+NEARLY_ALL, FEW_PAGES, LEAST_PAGES = 0.8, 10, 3
 
 
 def _label(name: str, attributes: str) -> str:
@@ -96,9 +97,9 @@ def read_blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
         yield tuple(path), found
 
 
-def page_wrapper(page: str | None) -> dict:
-    """One page as a wrapper; neighbours of the same kind are already folded into groups."""
-    root = _node("", 1)
+def _parse(page: str | None) -> tuple[dict, list[tuple[tuple[str, ...], str, dict]]]:
+    """A page's wrapper, and its texts in order with their path and their node in the wrapper."""
+    root, blocks = _node("", 0), []
     for path, text in read_blocks(page):
         node = root
         for label in path:
@@ -108,20 +109,35 @@ def page_wrapper(page: str | None) -> dict:
         node["size"] += len(text)
         joined = text if node["text"] is None else f"{node['text']}\n\n{text}"
         node["text"] = joined if len(joined) <= 200 else f"#{zlib.crc32(joined.encode()):08x}"
-    return root
+        node["votes"] = 1
+        blocks.append((path, text, node))
+    root["pages"] = int(bool(blocks))
+    return root, blocks
+
+
+def page_wrapper(page: str | None) -> dict:
+    """One page as a wrapper; neighbours of the same kind are already folded into groups.
+
+    A page without text counts as no page.
+    """
+    return _parse(page)[0]
 
 
 def _node(label: str, pages: int) -> dict:
-    """text: equal on all pages so far (long ones hashed), '' once it differs, None without."""
-    return {"label": label, "pages": pages, "size": 0, "text": None, "kids": []}
+    """text: what most pages have there (long ones hashed), None without.
+
+    votes: how many more pages have this text than were set off against it by other texts.
+    """
+    return {"label": label, "pages": pages, "size": 0, "text": None, "votes": 0, "kids": []}
 
 
 def align(a: dict, b: dict) -> dict:
     """The wrapper that covers what either of two wrappers covers."""
     merged = _node(a["label"], a["pages"] + b["pages"])
     merged["size"] = a["size"] + b["size"]
-    texts = {a["text"], b["text"]} - {None}
-    merged["text"] = None if not texts else texts.pop() if len(texts) == 1 else ""
+    more, less = (a, b) if a["votes"] >= b["votes"] else (b, a)
+    merged["text"] = more["text"]
+    merged["votes"] = more["votes"] + less["votes"] * (1 if more["text"] == less["text"] else -1)
     names = [[kid["label"] for kid in side["kids"]] for side in (a, b)]
     at = 0, 0
     for i, j, size in SequenceMatcher(None, *names, autojunk=False).get_matching_blocks():
@@ -159,46 +175,56 @@ def _is_side(path: tuple[str, ...]) -> bool:
     return False
 
 
+def _is_marked(label: str) -> bool:
+    """Whether a block is marked as an article or a part of one."""
+    name, *words = label.split(".")
+    return name in ("article", "main") or (
+        name not in ("html", "body") and bool(MAIN_WORDS & set(words)))
+
+
 def main_region(wrapper: dict) -> dict:
-    """Where the host's articles stand: the path to the largest block marked as one.
+    """Where the host's articles stand, and the template's texts there.
 
-    Where no page has such a block, the texts that all pages share are the host's template.
+    The region is the path to the largest block marked as one. Texts in marked blocks are never the
+    template's.
     """
-    best, texts = (0, ()), []
+    marked, texts = [], []
 
-    def visit(node: dict, path: tuple[str, ...]) -> int:
-        nonlocal best
+    def visit(node: dict, path: tuple[str, ...], inside: bool) -> int:
         if _is_side(path):
             return 0
-        own = node["size"]
-        paragraphs = sum(visit(kid, (*path, kid["label"])) for kid in node["kids"])
-        name, *words = (path or ("",))[-1].split(".")
-        marked = name in ("article", "main") or bool(MAIN_WORDS & set(words))
-        if path:
-            texts.append((path, node["text"], node["pages"], own))
-        if marked and paragraphs + own:
-            best = max(best, (paragraphs + own, path))
-        return own + paragraphs
-
-    visit(wrapper, ())
-    if best[1]:
-        return {"region": best[1], "template": []}
-    varied = any(text == "" for _, text, _, _ in texts)
-    fixed = [[*path, text] for path, text, count, _ in texts
-             if varied and text and count >= TEMPLATE_PAGES and count >= wrapper["pages"]]
-    return {"region": (), "template": fixed}
+        label = path[-1] if path else ""
+        own_mark = _is_marked(label)
+        clean = inside or own_mark and not SIDE_WORDS & set(label.split("."))
+        size = node["size"] + sum(
+            visit(kid, (*path, kid["label"]), clean) for kid in node["kids"])
+        if size and own_mark:
+            marked.append((size, path))
+        if node["size"]:
+            texts.append((path, node, clean))
+        return size
+
+    total, pages = visit(wrapper, (), False), wrapper["pages"]
+    region = max(marked)[1] if marked else ()
+    shared = [(path, node) for path, node, clean in texts
+              if not clean and node["votes"] >= max(LEAST_PAGES, NEARLY_ALL * pages)]
+    copies = pages < FEW_PAGES and 2 * sum(node["size"] for _, node in shared) > total
+    template = [] if copies else [[*path, node["text"]] for path, node in shared]
+    return {"region": region, "template": template}
 
 
 def main_text(page: str | None, region: dict) -> str:
     """The page's own blocks in its host's main region, without those of the template.
 
-    A page that lacks the region is read as a whole, menus and the like left out.
+    A page that lacks the region is read as a whole, menus and the like left out. A page that has
+    nothing but texts of the template keeps them.
     """
-    blocks = [(path, text) for path, text in read_blocks(page) if not _is_side(path)]
+    blocks = [block for block in _parse(page)[1] if not _is_side(block[0])]
     start = tuple(region["region"])
     inside = [b for b in blocks if b[0][:len(start)] == start] or blocks
     template = {tuple(t) for t in region["template"]}
-    return "\n\n".join(text for path, text in inside if (*path, text) not in template)
+    own = [b for b in inside if (*b[0], b[2]["text"]) not in template] or inside
+    return "\n\n".join(text for _, text, _ in own)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from functools import reduce
 
+import pytest
+
 from carelake.llm.html_wrapper import (align, extract_main_text, main_region, main_text,
                                        page_wrapper)
 
@@ -42,5 +44,16 @@ def test_unmarked_pages_lose_only_what_all_share():
     assert main_text(page.format(1), main_region(equal)) == "Our site\n\nText 1\n\nMore"
 
 
+@pytest.mark.parametrize("pages", [5, 40])
+def test_menus_and_long_notices_of_unmarked_pages(pages):
+    notice = "<section>" + "All rights are reserved. " * 10 + "</section>"
+    page = "<ul><li>Home</li><li>News</li></ul><div><p>Text {}</p><p>{}</p></div>"
+    made = [page.format(i, f"word{i} " * 100) + notice * (i != 7) for i in range(pages)]
+    merged = reduce(align, map(page_wrapper, [None, *made, ""]))
+    for i in (0, 3, pages - 1):
+        want = f"Text {i}\n\n" + (f"word{i} " * 100).strip()
+        assert main_text(made[i], main_region(merged)) == want
+
+
 def test_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], SCHEMA)).count() == 0
