@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import html as entities
 import json
+import os.path
 import re
 import zlib
 from collections.abc import Iterator
@@ -185,10 +186,10 @@ def _is_marked(label: str) -> bool:
 def main_region(wrapper: dict) -> dict:
     """Where the host's articles stand, and the template's texts there.
 
-    The region is the path to the largest block marked as one. Texts in marked blocks are never the
-    template's.
+    The region is the path to the closest block around all that is marked as an article, the
+    headings beside it and main headings anywhere. Texts in marked blocks are never the template's.
     """
-    marked, texts = [], []
+    marked, headings, texts = [], [], []
 
     def visit(node: dict, path: tuple[str, ...], inside: bool) -> int:
         if _is_side(path):
@@ -199,13 +200,17 @@ def main_region(wrapper: dict) -> dict:
         size = node["size"] + sum(
             visit(kid, (*path, kid["label"]), clean) for kid in node["kids"])
         if size and own_mark:
-            marked.append((size, path))
+            marked.append(path)
+        if size and label.split(".")[0] in HEADINGS:
+            headings.append(path)
         if node["size"]:
             texts.append((path, node, clean))
         return size
 
     total, pages = visit(wrapper, (), False), wrapper["pages"]
-    region = max(marked)[1] if marked else ()
+    around = {path[:n] for path in marked for n in range(len(path))}
+    beside = [h for h in headings if h[:-1] in around or h[-1].split(".")[0] == "h1"]
+    region = os.path.commonprefix(marked + beside) if marked else ()
     shared = [(path, node) for path, node, clean in texts
               if not clean and node["votes"] >= max(LEAST_PAGES, NEARLY_ALL * pages)]
     copies = pages < FEW_PAGES and 2 * sum(node["size"] for _, node in shared) > total

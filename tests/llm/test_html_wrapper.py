@@ -44,6 +44,16 @@ def test_unmarked_pages_lose_only_what_all_share():
     assert main_text(page.format(1), main_region(equal)) == "Our site\n\nText 1\n\nMore"
 
 
+@pytest.mark.parametrize("page", [
+    "<body><div>Site</div><h1 class='post-title'>Title {0}</h1><div class='post-body'>Text {0}</div>",
+    "<body><div>Site</div><h1>Title {0}</h1><div class='content'><p>Text {0}</p></div>",
+    "<body><div>Site</div><div class='story-a'>Title {0}</div><div><p class='entry'>Text {0}</p></div>",
+])
+def test_article_in_several_blocks(page):
+    merged = reduce(align, (page_wrapper(page.format(i)) for i in range(12)))
+    assert main_text(page.format(3), main_region(merged)) == "Title 3\n\nText 3"
+
+
 @pytest.mark.parametrize("pages", [5, 40])
 def test_menus_and_long_notices_of_unmarked_pages(pages):
     notice = "<section>" + "All rights are reserved. " * 10 + "</section>"
