@@ -1,15 +1,17 @@
 """Personal data replaced by surrogates of the same kind, without Python on the way.
 
 Found are e-mail addresses, IPv4 addresses, payment cards, phone numbers, other long numbers,
-secrets in hexadecimal, bank account numbers (IBAN) and names that follow a form of address. One
-pattern cuts the text into what stays and what is replaced, so each entity is replaced in place.
+secrets in hexadecimal, bank account numbers (IBAN) and names that follow a form of address, also
+where the same text mentions them, or the family name alone, without it. One pattern for each text
+cuts it into what stays and what is replaced, so each entity is replaced in place.
 
 A surrogate comes from a keyed permutation of all texts of the same format: every digit stays a
 digit, every letter a letter of its script and case, vowels stay vowels, and all other signs stay.
 Being a permutation, it gives different entities different surrogates however many there are, and
 an entity the same one wherever it occurs, in capitals too, so references stay intact without a
 table of all entities. IPv4 addresses stay valid, card numbers keep a right (or wrong) check
-digit, and a known given name becomes one of the same gender. `surrogate_collisions` counts
+digit, and a known given name becomes one of the same gender. Each word of a name is replaced by
+itself, so a family name stays the same with and without a given name. `surrogate_collisions` counts
 entities that share a surrogate, as a check on a whole corpus.
 """
 
@@ -122,16 +124,35 @@ def _check_sum(number: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda a, v: a + F.floor(v / 10).cast("int") + v % 10) % 10
 
 
-def _given_name(name: Column, seed: Column, key: str) -> Column:
+def _given_name(name: Column, key: str) -> Column:
     """Another given name of the same gender, or NULL for an unknown one."""
-    found = [F.when(at > 0, F.initcap(F.element_at(listed, (F.pmod(
-        at + _number(key, seed), F.lit(len(names))) + 1).cast("int"))))
-        for names in GIVEN_NAMES.values()
+    found = [F.when(at > 0, F.element_at(listed, (F.pmod(
+        at + F.pmod(_number(key, F.lit(gender)), F.lit(len(names) - 1)), F.lit(len(names))) + 1)
+        .cast("int")))
+        for gender, names in GIVEN_NAMES.items()
         for listed in [F.array(*map(F.lit, names))]
-        for at in [F.array_position(listed, F.lower(name))]]
+        for at in [F.array_position(listed, name)]]
     return F.coalesce(*found)
 
 
+def _name(name: Column, key: str) -> Column:
+    """A name with each word replaced by itself."""
+    known = [n for names in GIVEN_NAMES.values() for n in names]
+
+    def other(word: Column) -> Column:
+        # An unknown name that would become a known one is permuted again, so none is given twice.
+        unknown = F.aggregate(F.sequence(F.lit(1), F.lit(5)), F.lower(word), lambda w, turn: F.when(
+            (turn == 1) | w.isin(known), _permuted_text(w, F.array(*map(F.lit, PLAIN)), key))
+            .otherwise(w))
+        given = _let(_given_name(F.lower(word), key), lambda g: F.when(
+            word == F.upper(word), F.upper(g)).otherwise(F.initcap(g)))
+        return F.coalesce(given, _recased(unknown, word))
+
+    words = F.regexp_extract_all(name, F.lit(r"\p{L}+|\P{L}+"), F.lit(0))
+    return F.array_join(F.transform(words, lambda w: F.when(
+        w.rlike(r"^\p{L}"), other(w)).otherwise(w)), "")
+
+
 def surrogate(entity: Column, key: str) -> Column:
     """The replacement of one entity: what its kind keeps around what is permuted."""
     def part(pattern: str, group: int = 0) -> Column:
@@ -155,27 +176,35 @@ def surrogate(entity: Column, key: str) -> Column:
                              - F.char_length(k["head"]) - F.char_length(k["tail"]))
         alphabets = F.when(k["kind"] == "secret", F.array(*map(F.lit, HEXADECIMAL))).otherwise(
             F.array(*map(F.lit, PLAIN)))
-        return _let(F.struct(body.alias("old"), _permuted_text(F.lower(body), alphabets, key)
-                             .alias("new")), lambda b: finish(k, b["old"], b["new"]))
+        other = _let(F.struct(body.alias("old"), _permuted_text(F.lower(body), alphabets, key)
+                              .alias("new")), lambda b: finish(k, b["old"], b["new"]))
+        return F.when(k["kind"] == "name", F.concat(k["head"], _name(body, key))).otherwise(other)
 
     def finish(k: Column, old: Column, new: Column) -> Column:
         off = F.pmod(_check_sum(entity) - _check_sum(F.concat(new, F.lit("0"))), F.lit(10))
-        family = F.regexp_extract(old, r"^\p{L}+(.+)$", 1)
-        given = _given_name(F.regexp_extract(old, r"^(\p{L}+).+$", 1), F.lower(family), key)
-        other = F.concat(given, _recased(F.right(new, F.char_length(family)), family))
         return F.concat(k["head"], F.when(k["kind"] == "card", F.concat(new, off.cast("string")))
                         .when(k["kind"] == "secret", F.when(entity.rlike("[A-F]"), F.upper(new))
                               .otherwise(new))
-                        .otherwise(F.concat(F.coalesce(F.when(k["kind"] == "name", other),
-                                                       _recased(new, old)), k["tail"])))
+                        .otherwise(F.concat(_recased(new, old), k["tail"])))
 
     return F.when(is_a("ip"), _ip(entity, key)).otherwise(_let(kept, build))
 
 
-def _found(text: Column) -> Column:
+def _pattern(text: Column) -> Column:
+    """What to replace in a text, the names that it holds included; NULL where nothing can be."""
+    titled = F.regexp_extract_all(text, F.lit(KINDS["name"]), F.lit(0))
+    names = F.transform(titled, lambda n: F.regexp_replace(n, f"^{TITLES} ", ""))
+    # In descending order, a longer name comes before its own beginning.
+    mentions = _let(names, lambda n: F.array_join(F.sort_array(F.array_union(n, F.transform(
+        n, lambda name: F.regexp_extract(name, r"\p{L}+$", 0))), False), "|"))
+    return F.when(text.rlike(KINDS["name"]), F.concat(
+        F.lit(ANY + r"|(?<!\w)(?=\p{Lu})(?:"), mentions, F.lit(r")(?!\w)"))).when(
+        text.rlike(SIGNS), F.lit(ANY))
+
+
+def _found(text: Column, pattern: Column) -> Column:
     """All entities of a text in order; texts that can't hold any aren't searched."""
-    likely = text.rlike(SIGNS) | text.rlike(KINDS["name"])
-    return F.when(likely, F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
+    return F.when(pattern.isNotNull(), F.regexp_extract_all(text, pattern, F.lit(0)))
 
 
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -185,18 +214,20 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     the same surrogates in every run; keep it as secret as the texts. An existing column
     n_entities is replaced.
     """
-    pairs = F.arrays_zip(F.split(F.col(text), ANY, -1).alias("k"), F.col("_found").alias("f"))
+    pairs = F.arrays_zip(F.split(F.col(text), F.col("_pattern"), -1).alias("k"), F.col("_found").alias("f"))
     joined = F.array_join(F.transform(pairs, lambda p: F.concat(
         p["k"], F.when(p["f"].isNull(), "").otherwise(surrogate(p["f"], key)))), "")
-    return (docs.withColumn("_found", _found(F.col(text)))
+    return (docs.withColumn("_pattern", _pattern(F.col(text)))
+            .withColumn("_found", _found(F.col(text), F.col("_pattern")))
             .withColumns({text: F.when(F.size("_found") > 0, joined).otherwise(F.col(text)),
                           "n_entities": F.greatest(F.size("_found"), F.lit(0)).cast("long")})
-            .drop("_found"))
+            .drop("_found", "_pattern"))
 
 
 def entities(docs: DataFrame, text: str = "text") -> DataFrame:
     """Every distinct entity of the texts, for checks."""
-    return docs.select(F.explode(_found(F.col(text))).alias("entity")).distinct()
+    found = _found(F.col(text), _pattern(F.col(text)))
+    return docs.select(F.explode(found).alias("entity")).distinct()
 
 
 def surrogate_collisions(found: DataFrame, key: str) -> DataFrame:

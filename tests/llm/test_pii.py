@@ -66,6 +66,25 @@ def test_distinct_entities_stay_distinct(spark):
     assert pii.surrogate_collisions(found, KEY).count() == 0
 
 
+def test_names_stay_distinct(spark):
+    families = [a + b + c for a in "BDFG" for b in "aeiou" for c in "lnr"]
+    texts = [f"Mr {given.title()} {family}" for given in pii.GIVEN_NAMES["m"] for family in families]
+    found = pii.entities(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert found.where("entity like 'Mr %'").count() == 900
+    assert pii.surrogate_collisions(found, KEY).count() == 0
+
+
+def test_names_are_the_same_with_and_without_title(spark):
+    (text, n), (other, _) = replaced(spark, [
+        "Mr John Smith left. Then John Smith and Mr Smith met; Smith spoke to Smithson.",
+        "Mr Smith"])
+    given, family = re.match(r"Mr (\w+) (\w+) left", text).groups()
+    assert (given, family) != ("John", "Smith") and n == 4
+    assert text == (f"Mr {given} {family} left. Then {given} {family} and Mr {family} met; "
+                    f"{family} spoke to Smithson.")
+    assert other == f"Mr {family}"
+
+
 def test_clean_empty_and_long_texts(spark):
     texts = [None, "", "No one is named here; 12 apples cost 3.50 in 2024.", "word " * 100000,
              "word " * 100000 + "a.b@example.org", "$1 \\1 a.b@example.org $0"]
