@@ -14,6 +14,7 @@ executors reach, such as a mounted folder, HDFS or an object store.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import uuid
 import zlib
@@ -134,7 +135,10 @@ _RECORD_ARROW = pa.schema(
 
 
 def read_record(data: bytes) -> dict:
-    """The fields of one record; a revisit has no payload but its size and digest."""
+    """The fields of one record; a revisit has no payload but its size and digest.
+
+    A payload that differs from the size or digest in its record's headers is an error.
+    """
     plain = zlib.decompress(data, wbits=31)
     head, _, rest = plain.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
@@ -144,6 +148,9 @@ def read_record(data: bytes) -> dict:
     page_id, refers_to = (fields.get(name) and int(fields[name][len("<urn:page:"):-1])
                           for name in ("WARC-Record-ID", "WARC-Refers-To"))
     digest = base64.b32decode(fields["WARC-Payload-Digest"][5:]).hex()
+    if fields["WARC-Type"] == "response" and (
+            len(payload) != size or hashlib.sha1(payload).hexdigest() != digest):
+        raise ValueError(f"damaged payload in record {fields.get('WARC-Record-ID')}")
     url = fields.get("WARC-Target-URI")
     return {"page_id": page_id, "record_type": fields["WARC-Type"],
             "refers_to": refers_to, "payload_bytes": size, "payload_digest": digest,

@@ -1,6 +1,9 @@
 """Archives hold what was written, and equal payloads only once."""
 
 import hashlib
+import zlib
+
+import pytest
 
 from carelake.llm import warc
 
@@ -33,5 +36,17 @@ def test_selected_records_are_read_alone(spark, scratch):
         i: html for i, _, html in rows if i % 7 == 0}
 
 
+@pytest.mark.parametrize("damaged", [b"<p>tezt", b"<p>tex"])
+def test_damaged_payload_is_an_error(damaged):
+    # The damage is made up for the test.
+    record = warc._record({"page_id": 1, "url": "u", "html": "<p>text", "refers_to": None,
+                           "payload_digest": hashlib.sha1(b"<p>text").hexdigest()})
+    assert warc.read_record(zlib.compress(record, wbits=31))["payload"] == "<p>text"
+    end = record.index(b"<p>text")
+    cut = record[:end] + damaged + (b"" if len(damaged) < 7 else record[end + 7:])
+    with pytest.raises(ValueError, match="damaged"):
+        warc.read_record(zlib.compress(cut, wbits=31))
+
+
 def test_empty_table(spark):
     assert warc.archive_round_trip(spark.createDataFrame([], SCHEMA)).count() == 0
