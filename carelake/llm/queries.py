@@ -9,8 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.llm import (bpe, decontaminate, html_wrapper, pii, pivot_index, shingle_join,
-                          token_counts, url_filter, warc)
+from carelake.llm import (bpe, code_length, collocations, decontaminate, html_wrapper, pii,
+                          pivot_index, shingle_join, spelling, token_counts, url_filter, warc)
 from carelake.llm import toxicity as toxicity_model
 
 #: Name of the session setting that holds the secret key of the surrogates.
@@ -85,3 +85,24 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of near-duplicate embeddings."""
     return pivot_index.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document under a model of the others."""
+    return code_length.held_out_scores(_table(spark, folder, "documents"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of the documents with its more frequent spelling."""
+    return spelling.group_variants(_table(spark, folder, "documents"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return collocations.mine_collocations(_table(spark, folder, "documents"))
+
+
+def collocations_sql() -> str:
+    """The phrases of `frequent_phrases` as plain SQL over `documents`."""
+    with open(os.path.join(os.path.dirname(__file__), "collocations.sql"), encoding="utf-8") as query:
+        return query.read()
