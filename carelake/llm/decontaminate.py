@@ -11,9 +11,12 @@ hits are shuffled, so a passage that many documents share costs no more than oth
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.llm.columns import keep_columns
 from carelake.llm.url_filter import LOWER, UPPER
 from carelake.sources.storage import Scratch
 
@@ -22,8 +25,8 @@ WINDOW = 10
 #: Everything that separates words: ASCII signs, blanks and control characters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-#: A benchmark of more windows than this is refused instead of growing the plan without bound.
-MOST_WINDOWS = 2_000_000
+#: Windows that one pass over the documents looks for; a larger benchmark takes several passes.
+PASS_WINDOWS = 2_000_000
 
 
 def words(text: Column) -> Column:
@@ -56,10 +59,12 @@ def _hits(w: Column, size: int, first: list[int], hashes: list[int]) -> Column:
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
-                       columns: list[str] | None = None) -> DataFrame:
+                       columns: list[str] | None = None,
+                       pass_windows: int = PASS_WINDOWS) -> DataFrame:
     """All rows of `docs` with n_words, hit_words and item_ids added.
 
-    The other columns stay, or only those of `columns`, which spares writing the texts.
+    The other columns stay, or only those of `columns`, which spares writing the texts. Columns of
+    the added names are replaced.
 
     hit_words holds the numbers (from 1) of the words inside verified occurrences, item_ids the
     items whose windows occur, both sorted and distinct. NULL texts have no words, items without
@@ -68,41 +73,53 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     spark = docs.sparkSession
     scratch = Scratch(spark)
     windows = scratch.keep(item_windows(benchmark, window), "windows")
-    hashes = windows.select("size", F.xxhash64(F.split("window", " ")).alias("whole"),
-                            F.xxhash64(F.element_at(F.split("window", " "), 1)).alias("first"))
-    rows = hashes.limit(MOST_WINDOWS + 1).collect()
-    if len(rows) > MOST_WINDOWS:
-        raise ValueError(f"the benchmark has more than {MOST_WINDOWS} windows")
-    sizes = {r["size"] for r in rows}
-    known = {n: (sorted({r["first"] for r in rows if r["size"] == n}),
-                 sorted({r["whole"] for r in rows if r["size"] == n})) for n in sizes}
-    base = docs.drop("n_words", "hit_words", "item_ids")
+    parts = -(-windows.count() // pass_windows)
+    base = docs.drop(*ADDED)
     columns = columns or base.columns
-    none = F.array().cast("array<int>"), F.array().cast("array<string>")
-    if not known:
-        return base.withColumns({"n_words": F.size(words(F.col("text"))).cast("long"),
-                                 "hit_words": none[0], "item_ids": none[1]})
-    scanned = base.withColumn("_w", words(F.col("text"))).select(
-        *columns, F.size("_w").cast("long").alias("n_words"),
-        F.concat(*(_hits(F.col("_w"), n, *known[n]) for n in sorted(known))).alias("_hits"))
-    return _verified(scanned, windows, columns, none)
-
-
-def _verified(scanned: DataFrame, windows: DataFrame, columns: list[str],
-              none: tuple[Column, Column]) -> DataFrame:
-    """Replace the possible hits of each row by what a comparison of the words confirms."""
-    scanned = Scratch(scanned.sparkSession).keep(
-        scanned.withColumn("_row", F.monotonically_increasing_id()), "scanned")
-    hits = (scanned.where(F.size("_hits") > 0).select("_row", F.explode("_hits").alias("h"))
-            .select("_row", "h.*"))
-    found = hits.join(F.broadcast(windows), ["size", "window"])
+    if parts > 1:  # each pass must see the same rows under the same numbers
+        base = scratch.keep(base.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    found = [scratch.keep(_scan(base, own, columns if not part else []), f"hits_{part}")
+             for part, own in enumerate(_parts(windows, parts))]
+    return _verified(found, windows, columns)
+
+
+#: Columns that `find_contamination` adds.
+ADDED = ["n_words", "hit_words", "item_ids"]
+
+
+def _parts(windows: DataFrame, parts: int) -> list[DataFrame]:
+    """The windows in parts of about equal size; one part without any for an empty benchmark."""
+    return [windows.where(F.pmod(F.xxhash64("window"), F.lit(max(1, parts))) == part)
+            for part in range(max(1, parts))]
+
+
+def _scan(base: DataFrame, windows: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows with their number of words and possible hits of these windows in `_hits`."""
+    rows = windows.select("size", F.xxhash64(F.split("window", " ")).alias("whole"), F.xxhash64(
+        F.element_at(F.split("window", " "), 1)).alias("first")).collect()
+    known = {n: (sorted({r["first"] for r in rows if r["size"] == n}),
+                 sorted({r["whole"] for r in rows if r["size"] == n}))
+             for n in sorted({r["size"] for r in rows})}
+    hits = [_hits(F.col("_w"), n, *known[n]) for n in known]
+    none = F.array().cast("array<struct<at:int,size:int,window:string>>")
+    row = F.col("_row") if "_row" in base.columns else F.monotonically_increasing_id()
+    return base.withColumn("_w", words(F.col("text"))).select(
+        *columns, row.alias("_row"), F.size("_w").cast("long").alias("n_words"),
+        (F.concat(*hits) if hits else none).alias("_hits"))
+
+
+def _verified(scanned: list[DataFrame], windows: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace the possible hits of all passes by what a comparison of the words confirms."""
+    hits = reduce(DataFrame.union, [
+        s.where(F.size("_hits") > 0).select("_row", F.explode("_hits").alias("h")) for s in scanned])
+    found = hits.select("_row", "h.*").join(windows, ["size", "window"])
     marked = found.groupBy("_row").agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_set(
             F.sequence("at", F.col("at") + F.col("size") - 1))))).alias("hit_words"),
         F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
-    return scanned.join(marked, "_row", "left").select(
-        *columns, "n_words", F.coalesce("hit_words", none[0]).alias("hit_words"),
-        F.coalesce("item_ids", none[1]).alias("item_ids"))
+    return scanned[0].join(marked, "_row", "left").select(
+        *columns, "n_words", F.coalesce("hit_words", F.array().cast("array<int>")).alias("hit_words"),
+        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -117,5 +134,5 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no passage of the benchmark, with their columns unchanged."""
-    found = find_contamination(docs, benchmark)
-    return found.where(F.size("hit_words") == 0).select(*docs.columns)
+    return keep_columns(docs, ADDED, lambda own: find_contamination(own, benchmark)
+                        .where(F.size("hit_words") == 0))

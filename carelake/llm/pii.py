@@ -80,22 +80,43 @@ def _permuted(start: Column, change: Callable[[Column, Column, Column], Column],
     return F.aggregate(F.sequence(F.lit(1), F.lit(2 * ROUNDS)), start, turn, finish)
 
 
-def _permuted_text(text: Column, alphabets: Column, key: str) -> Column:
-    """A keyed permutation of lower-case texts that keeps each sign's alphabet and place."""
-    def change(half: Column, other: Column, number: Column) -> Column:
-        seed = F.sha2(F.concat_ws("|", F.lit(key), number.cast("string"), F.array_join(other, "")),
-                      256)
-        return _let(seed, lambda seed: F.transform(half, lambda sign, place: _let(
-            F.get(F.filter(alphabets, lambda signs: F.instr(signs, sign) > 0), F.lit(0)),
-            lambda signs: F.coalesce(
-                signs.substr((F.pmod(F.instr(signs, sign) + F.xxhash64(seed, place),
-                                     F.char_length(signs)) + 1).cast("int"), F.lit(1)), sign))))
+def _unpermuted(start: Column, change: Callable[[Column, Column, Column], Column],
+                finish: Callable[[Column], Column]) -> Column:
+    """The inverse of `_permuted`, where `change` takes back what it does there."""
+    def turn(state: Column, number: Column) -> Column:
+        return _let(change(state["a"], state["b"], number), lambda b: F.struct(
+            state["b"].alias("a"), b.alias("b")))
+
+    return F.aggregate(F.sequence(F.lit(2 * ROUNDS), F.lit(1)), start, turn, finish)
 
+
+def _permuted_text(text: Column, alphabets: list[str], key: str) -> Column:
+    """A keyed permutation of lower-case texts that keeps each sign's alphabet and place.
+
+    The text is scrambled, each sign is moved one place on in its alphabet, and the scrambling is
+    taken back. As the step between changes every text, so does the whole: none is its own surrogate.
+    """
+    listed = F.array(*map(F.lit, alphabets))
+
+    def change(step: int) -> Callable[[Column, Column, Column], Column]:
+        def changed(half: Column, other: Column, number: Column) -> Column:
+            seed = F.sha2(F.concat_ws("|", F.lit(key), number.cast("string"),
+                                      F.array_join(other, "")), 256)
+            return _let(seed, lambda seed: F.transform(half, lambda sign, place: _let(
+                F.get(F.filter(listed, lambda signs: F.instr(signs, sign) > 0), F.lit(0)),
+                lambda signs: F.coalesce(signs.substr((F.pmod(
+                    F.instr(signs, sign) - 1 + step * F.pmod(F.xxhash64(seed, place), F.lit(1 << 20)),
+                    F.char_length(signs)) + 1).cast("int"), F.lit(1)), sign))))
+        return changed
+
+    moved = "".join(a[1:] + a[0] for a in alphabets)
+    onward = lambda half: F.transform(half, lambda c: F.translate(c, "".join(alphabets), moved))
     signs = F.filter(F.split(text, ""), lambda c: c != "")
-    return _let(signs, lambda c: _permuted(
-        F.struct(F.slice(c, 1, F.floor(F.size(c) / 2).cast("int")).alias("a"),
-                 F.slice(c, F.floor(F.size(c) / 2).cast("int") + 1, F.size(c)).alias("b")),
-        change, lambda s: F.array_join(F.concat(s["a"], s["b"]), "")))
+    return _let(signs, lambda c: _let(
+        _permuted(F.struct(F.slice(c, 1, F.floor(F.size(c) / 2).cast("int")).alias("a"),
+                           F.slice(c, F.floor(F.size(c) / 2).cast("int") + 1, F.size(c)).alias("b")),
+                  change(1), lambda s: F.struct(onward(s["a"]).alias("a"), onward(s["b"]).alias("b"))),
+        lambda s: _unpermuted(s, change(-1), lambda s: F.array_join(F.concat(s["a"], s["b"]), ""))))
 
 
 def _recased(text: Column, like: Column) -> Column:
@@ -142,7 +163,7 @@ def _name(name: Column, key: str) -> Column:
     def other(word: Column) -> Column:
         # An unknown name that would become a known one is permuted again, so none is given twice.
         unknown = F.aggregate(F.sequence(F.lit(1), F.lit(5)), F.lower(word), lambda w, turn: F.when(
-            (turn == 1) | w.isin(known), _permuted_text(w, F.array(*map(F.lit, PLAIN)), key))
+            (turn == 1) | w.isin(known), _permuted_text(w, PLAIN, key))
             .otherwise(w))
         given = _let(_given_name(F.lower(word), key), lambda g: F.when(
             word == F.upper(word), F.upper(g)).otherwise(F.initcap(g)))
@@ -174,10 +195,10 @@ def surrogate(entity: Column, key: str) -> Column:
     def build(k: Column) -> Column:
         body = entity.substr(F.char_length(k["head"]) + 1, F.char_length(entity)
                              - F.char_length(k["head"]) - F.char_length(k["tail"]))
-        alphabets = F.when(k["kind"] == "secret", F.array(*map(F.lit, HEXADECIMAL))).otherwise(
-            F.array(*map(F.lit, PLAIN)))
-        other = _let(F.struct(body.alias("old"), _permuted_text(F.lower(body), alphabets, key)
-                              .alias("new")), lambda b: finish(k, b["old"], b["new"]))
+        permuted = F.when(k["kind"] == "secret", _permuted_text(F.lower(body), HEXADECIMAL, key)
+                          ).otherwise(_permuted_text(F.lower(body), PLAIN, key))
+        other = _let(F.struct(body.alias("old"), permuted.alias("new")),
+                     lambda b: finish(k, b["old"], b["new"]))
         return F.when(k["kind"] == "name", F.concat(k["head"], _name(body, key))).otherwise(other)
 
     def finish(k: Column, old: Column, new: Column) -> Column:

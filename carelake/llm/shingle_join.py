@@ -280,7 +280,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows whose document has the smallest id of its near-duplicates; all columns stay."""
-    groups = near_duplicate_groups(docs)
-    dropped = groups.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near-duplicates, the one with the smallest doc_id; all columns stay.
+
+    Each row counts for itself, so of copies that repeat an id one stays, and a row whose id also
+    names another text stays if its own text is unique. Rows without words all stay.
+    """
+    row = "_row"
+    while row in docs.columns:
+        row = f"_{row}"
+    rows = Scratch(docs.sparkSession).keep(
+        docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    texts = rows.select(F.col(row).alias("doc_id"), "text")
+    groups = near_duplicate_groups(texts).select(F.col("doc_id").alias(row), "component_id")
+    first = (rows.select(row, "doc_id").join(groups, row).groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row)).alias("first"))
+             .select(F.col(f"first.{row}").alias(row)))
+    return rows.join(first, row, "left_semi").select(*docs.columns)

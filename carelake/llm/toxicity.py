@@ -6,13 +6,14 @@ read the whole text, each keeps its largest value, and a logistic layer turns th
 The embeddings start from how strongly a word tells both classes apart and are then trained
 together with the filters.
 
-The classifier is fitted on a bounded number of labelled documents where the job is planned; all
+The classifier is fitted on a bounded number of labelled documents by one task; all
 documents are then scored by tasks that hold only the fitted tables. A score depends on the text
 alone. Where a decision is needed, it uses thresholds that are calibrated for each language.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.llm.columns import keep_columns
 from carelake.llm.wordhash import hash_spans, hash_words, pieces
 
 #: Labelled documents of each class that training reads at most.
@@ -221,8 +223,8 @@ def is_held_out(doc_id: str = "doc_id"):
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> Classifier:
     """Train on up to TRAINING_ROWS labelled documents of each class, chosen by a hash of the id.
 
-    Of documents that repeat an id one text counts. Tasks turn the texts into packed words, so
-    that the driver holds four bytes for each word and no text.
+    Of documents that repeat an id one text counts. Tasks turn the texts into packed words, and one
+    task fits the model to this bounded number of rows, so that only the model reaches the driver.
     """
     known = (labels.where(~is_held_out() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
              .distinct())
@@ -242,10 +244,16 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame) -> Classifier:
             .select("doc_id", F.col("toxic").cast("int"), "text", "lang")
             .mapInArrow(pack, f"doc_id {kind}, toxic int, words binary, lang string")
             .groupBy("doc_id", "toxic").agg(F.min(F.struct("words", "lang")).alias("text"))
-            .select("doc_id", "toxic", "text.words", "text.lang").toArrow()
-            .sort_by([("doc_id", "ascending"), ("toxic", "ascending")]))
-    return train([w.as_buffer() for w in rows["words"]], rows["toxic"].to_pylist(),
-                 rows["lang"].to_pylist())
+            .select("doc_id", "toxic", "text.words", "text.lang", F.lit(1).alias("model")))
+
+    def fit(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
+        model = train([w.as_buffer() for w in rows["words"]], rows["toxic"].to_pylist(),
+                      rows["lang"].to_pylist())
+        return pa.table({"model": pa.array([pickle.dumps(model)], pa.binary())})
+
+    fitted = rows.groupBy("model").applyInArrow(fit, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else train([], [], [])
 
 
 def score_documents(docs: DataFrame, model: Classifier) -> DataFrame:
@@ -270,6 +278,13 @@ def score_documents(docs: DataFrame, model: Classifier) -> DataFrame:
     return kept.mapInArrow(score, f"{fields}, score double, rejected boolean")
 
 
+def reject_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents below their language's threshold, with their columns unchanged."""
+    model = fit_on_labels(docs, labels)
+    return keep_columns(docs, ["score", "rejected"],
+                        lambda own: score_documents(own, model).where("not rejected"))
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, held_out, score, predicted (1 from 0.5 on) and rejected for every document."""
     scored = score_documents(docs.select("doc_id", "text", "lang"), fit_on_labels(docs, labels))

@@ -19,8 +19,7 @@ _BYTE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _CASED = _BYTE.copy()
 _BYTE[65:91] = _BYTE[97:123]
 _LANES = _rng.integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
-_BASE = 0x9E3779B97F4A7C15 | 5
-_powers: dict[str, np.ndarray] = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+_places = np.zeros(0, np.uint64)
 
 #: Separators between words: blank and the ASCII white-space controls.
 BLANKS = np.zeros(256, bool)
@@ -34,14 +33,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power(kind: str, n: int) -> np.ndarray:
-    """The first n powers of the base, or of its inverse modulo 2**64."""
-    if len(_powers[kind]) < n:
-        base = _BASE if kind == "up" else pow(_BASE, -1, 1 << 64)
-        steps = np.full(max(n, PIECE + 1), base, np.uint64)
-        steps[0] = 1
-        _powers[kind] = np.multiply.accumulate(steps)
-    return _powers[kind][:n]
+def _factors(n: int) -> np.ndarray:
+    """Random odd factors for the first n places of a word."""
+    global _places
+    if len(_places) < n:
+        _places = mix(np.arange(1, max(n, 4096) + 1, dtype=np.uint64)) | np.uint64(1)
+    return _places[:n]
 
 
 def hash_words(
@@ -61,10 +58,19 @@ def hash_words(
 def _hash_spans(
     codes: np.ndarray, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> np.ndarray:
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(codes[raw] * _power("up", len(raw)), out=sums[1:])
-    code = (sums[ends] - sums[starts]) * _power("down", len(raw))[starts]
-    return mix(code + (ends - starts).astype(np.uint64))
+    """Sum over the bytes of a word of byte code x factor of its place, mixed with the length.
+
+    The factors are independent, so two different words share a hash only by a chance of about
+    2**-63, however regular they are.
+    """
+    sizes = ends - starts
+    if not len(sizes):
+        return np.zeros(0, np.uint64)
+    firsts = np.cumsum(sizes) - sizes
+    place = np.arange(sizes.sum()) - np.repeat(firsts, sizes)
+    terms = codes[raw[np.repeat(starts, sizes) + place]] * _factors(int(sizes.max()))[place]
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(terms)))
+    return mix(sums[firsts + sizes] - sums[firsts] + sizes.astype(np.uint64))
 
 
 def hash_spans(

@@ -31,6 +31,24 @@ def test_equals_the_library_on_random_strings(library):
         assert encoder.decode(tokens[a:b].tolist()) == text
 
 
+def thue_morse(letters, turns=10):
+    """A regular word that polynomial hashes don't tell from the one with both letters swapped."""
+    word, other = letters
+    for _ in range(turns):
+        word, other = word + other, other + word
+    return word
+
+
+def test_regular_words_are_told_apart(library):
+    words = [thue_morse("ab"), thue_morse("ba")]
+    for texts in ([" ".join(words)], words):
+        encoder = bpe.Encoder(bpe.read_vocabulary(VOCABULARY))
+        for text in texts:
+            tokens, _ = encoder.tokens(encoder.encode([text]))
+            assert tokens.tolist() == library.encode(text, add_special_tokens=False).ids
+            assert encoder.decode(tokens.tolist()) == text
+
+
 def test_columns_round_trip_and_digests(spark, library):
     rows = [(i, t, "kept") for i, t in enumerate([*ODD, None, "a"])] + [(None, "a", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")

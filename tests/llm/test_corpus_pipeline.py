@@ -40,3 +40,22 @@ def test_each_stage_takes_effect(spark, scratch):
     decoded = bpe.decode_documents(result.drop("text"), vocabulary_path())
     assert {r.doc_id: r.text for r in decoded.collect()} == {
         i: r.text or "" for i, r in got.items()}
+
+
+def test_odd_tables_pass_every_stage(spark, scratch):
+    """Repeated ids, columns that stages use themselves, and tables without rows."""
+    text = "ba lan de mor fi tis go ven lu lan"
+    rows = [(1, text, "en", 1, 0.5, 7), (1, text, "en", 1, 0.5, 7), (1, None, None, None, None, None),
+            (2, "another text about nothing much at all", "en", 1, 0.25, 8)]
+    docs = spark.createDataFrame(
+        rows, "doc_id long, text string, lang string, n_chars long, score double, n_words int")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(
+        os.path.join(scratch, "labels.parquet"))
+    spark.createDataFrame([], "item_id string, text string").write.parquet(
+        os.path.join(scratch, "benchmark.parquet"))
+    for given, expected in ((docs, [(1, None), (1, 0.5), (2, 0.25)]), (docs.limit(0), [])):
+        for _, stage in corpus_pipeline.STAGES:
+            given = stage(spark, given, scratch)
+            assert given.columns[:6] == docs.columns
+        assert sorted(((r.doc_id, r.score) for r in given.collect()),
+                      key=lambda r: (r[0], r[1] or 0)) == sorted(expected, key=lambda r: (r[0], r[1] or 0))

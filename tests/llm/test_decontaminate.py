@@ -40,10 +40,13 @@ def test_matches_brute_force(spark):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = decontaminate.contamination_report(docs, benchmark).collect()
     assert sorted(map(tuple, got)) == sorted((i, *brute_force(t, items)) for i, t, _ in rows)
+    passes = decontaminate.find_contamination(docs, benchmark, pass_windows=7)
+    assert sorted((r.doc_id, r.n_words, len(r.hit_words)) for r in passes.collect()) == sorted(
+        (i, *brute_force(t, items)[:2]) for i, t, _ in rows)
     clean = decontaminate.remove_contaminated(docs, benchmark)
     assert clean.columns == docs.columns
-    assert sorted(r.doc_id for r in clean.collect()) == [
-        i for i, t, _ in rows if not brute_force(t, items)[-1]]
+    assert sorted(tuple(r) for r in clean.collect()) == sorted(
+        r for r in rows if not brute_force(r[1], items)[-1])
 
 
 def test_empty_tables(spark):

@@ -94,3 +94,11 @@ def test_clean_empty_and_long_texts(spark):
     assert got[5][0].startswith("$1 \\1 ") and got[5][0].endswith(" $0")
     assert pii.replace_personal_data(
         spark.createDataFrame([], "text string"), KEY).count() == 0
+
+
+def test_no_name_is_its_own_surrogate(spark):
+    names = [a + b for a in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" for b in "aeioubcdkly"]
+    found = pii.replace_personal_data(
+        spark.createDataFrame([(f"Mr {n}",) for n in names], "text string"), KEY).collect()
+    new = [r.text.removeprefix("Mr ") for r in found]
+    assert len(set(new)) == len(names) and not any(a == b for a, b in zip(new, names))

@@ -56,3 +56,13 @@ def test_one_of_each_group_stays_and_empty_table(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {1, 2, 4, None}
     assert shingle_join.near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_rows_that_repeat_an_id_are_judged_by_their_own_text(spark):
+    copy, near, own = "a b c d e f g h", "A b c d e f g h", "one two three four five six"
+    rows = [(1, copy, 0), (2, copy, 1), (2, own, 2), (3, own + " x y", 3), (4, near, 4), (4, near, 5),
+            (None, copy, 6), (5, None, 7), (5, None, 8), (6, "", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row int")
+    kept = shingle_join.keep_one_of_each_group(docs.repartition(3))
+    assert kept.columns == docs.columns
+    assert sorted(r._row for r in kept.collect()) == [0, 2, 3, 7, 8, 9]
