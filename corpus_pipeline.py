@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm import bpe, decontaminate, pii, shingle_join, toxicity
+from carelake.llm.columns import keep_columns
 from carelake.llm.queries import surrogate_key, vocabulary_path
 from carelake.sources.storage import Scratch
 
@@ -19,12 +20,11 @@ from carelake.sources.storage import Scratch
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity classifier doesn't reject at their language's threshold."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    scored = toxicity.score_documents(docs, toxicity.fit_on_labels(docs, labels))
-    return scored.where(~F.col("rejected")).select(*docs.columns)
+    return toxicity.reject_toxic(docs, labels)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
+    """One document of each group of near-duplicates, the one with the smallest id."""
     return shingle_join.keep_one_of_each_group(docs)
 
 
@@ -36,7 +36,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with surrogates in place of personal data and n_chars brought up to date."""
-    replaced = pii.replace_personal_data(docs, surrogate_key(spark))
+    replaced = keep_columns(docs, ["n_entities"], lambda own: pii.replace_personal_data(
+        own, surrogate_key(spark)))
     return replaced.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
