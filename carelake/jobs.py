@@ -25,7 +25,7 @@ from carelake.operators import (
     risk,
     warehouse,
 )
-from carelake.plans import dashboard, exceptions, measures, warehouse_build
+from carelake.plans import dashboard, exceptions, measures, report_model, warehouse_build
 from carelake.session import work_folder
 from carelake.sources.layouts import CORE_TABLES
 from carelake.sources.staging import read_staging
@@ -553,11 +553,29 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse_build.build_warehouse(spark, folder, _run_folder(spark, "warehouse", folder))
 
 
-def report_measures(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the star schema and evaluate the report's measures over the published tables."""
+def _published_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The star tables of a folder's extracts, built anew."""
     target = _run_folder(spark, "warehouse", folder)
     warehouse_build.build_warehouse(spark, folder, target)
-    return measures.report_measures(warehouse_build.read_published(spark, target))
+    return warehouse_build.read_published(spark, target)
+
+
+def report_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the star schema and evaluate the report's measures over the published tables."""
+    return measures.report_measures(_published_star(spark, folder))
+
+
+def publish_report_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the star schema as a filterable report model; returns its checked links."""
+    return report_model.publish_report_model(
+        spark, _published_star(spark, folder), _t(spark, folder, "stg_claims"),
+        _run_folder(spark, "report-model", folder))
+
+
+def utilization_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounters, patients and cost with totals by place and period over the published star."""
+    star = _published_star(spark, folder)
+    return reports.utilization_rollup(star["fact_clinical_events"], star["dim_organizations"])
 
 
 def exception_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,7 @@ from carelake.functions import (
     month_start,
     percent,
     ratio_half_up,
+    standardize_label,
     valid_day,
     valid_time,
 )
@@ -371,3 +372,34 @@ def repair_unknown(df: DataFrame, column: str, valid: DataFrame, valid_key: str,
     return joined.select(*[
         F.when(F.col("_match").isNull(), F.lit(label)).otherwise(F.col(c)).alias(c)
         if c == column else F.col(c) for c in df.columns])
+
+
+def utilization_rollup(events: DataFrame, organizations: DataFrame) -> DataFrame:
+    """Encounters, patients and base cost with true totals at twelve levels.
+
+    Places are FACILITY, STATE and NETWORK, periods MONTH, QUARTER, YEAR and ALL. Patients are
+    distinct at each level, so they don't add up. Facilities without a state, and encounters without
+    a facility, count under UNKNOWN. Rows are first reduced to
+    one for each patient, facility and month, and again for each patient and level, so a very busy facility is counted by many tasks.
+    """
+    known = organizations.select("organization_key", standardize_label(
+        F.trim("state"), "UNKNOWN").alias("state"))
+    cells = (events.where(F.col("event_type") == "ENCOUNTER")
+             .groupBy("organization_key", F.trunc("event_date", "month").alias("month"), "patient_key")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("base_cost").alias("cost"))
+             .join(known, "organization_key", "left")
+             .withColumn("state", F.coalesce("state", F.lit("UNKNOWN"))))
+    periods = {"MONTH": F.col("month"), "QUARTER": F.trunc("month", "quarter"),
+               "YEAR": F.trunc("month", "year"), "ALL": F.lit(None).cast("date")}
+    places = {"FACILITY": F.col("organization_key"), "STATE": F.col("state"),
+              "NETWORK": F.lit(None).cast("string")}
+    levels = [F.struct(F.lit(period).alias("period_level"), start.alias("period_start"),
+                       F.lit(place).alias("place_level"), name.alias("place"))
+              for period, start in periods.items() for place, name in places.items()]
+    keys = ["period_level", "period_start", "place_level", "place"]
+    per_patient = (cells.select(F.explode(F.array(*levels)).alias("level"), "patient_key", "n", "cost")
+                   .select("level.*", "patient_key", "n", "cost").groupBy(*keys, "patient_key")
+                   .agg(F.sum("n").alias("n"), F.sum("cost").alias("cost")))
+    return per_patient.groupBy(*keys).agg(
+        F.sum("n").alias("encounters"), F.count("patient_key").alias("distinct_patients"),
+        F.coalesce(F.sum("cost"), F.lit(0)).cast("decimal(28,2)").alias("base_cost"))

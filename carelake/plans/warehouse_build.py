@@ -2,10 +2,14 @@
 
 Dimensions are settled first, then facts are checked against the dimension rows that survived.
 A candidate row is quarantined when a required column is NULL, when its primary key occurs more
-than once (every copy goes) or when a non-null link finds no surviving parent. Quarantined rows
-are written with their reason to a side table. In strict mode any violation stops the build
-before anything is written. Each table is published as a new version (full refresh): a rerun
-after a stop yields the same tables rather than appending, and earlier versions stay untouched.
+than once (every copy goes) or when a non-null link finds no surviving parent. In strict mode any
+violation stops the build before anything is written.
+
+Each row is written once, into a new version of its table that is split by outcome: published rows,
+and quarantined ones with their reason. Facts are split by year besides, so a report on one year
+reads that year's files alone. The counts come from the write itself. A last small table, the release,
+names the version of all eight tables, and readers follow it: until it is written they see the earlier
+tables, so a stopped build never shows new dimensions with old facts.
 """
 
 from __future__ import annotations
@@ -13,12 +17,17 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.frames import join_lookup
 from carelake.operators import warehouse
-from carelake.sources.contracts import STAR_CONTRACTS, publish_table, required_columns
+from carelake.sources.contracts import (
+    STAR_CONTRACTS,
+    conformed_columns,
+    contract_schema,
+    required_columns,
+)
 from carelake.sources.staging import read_staging
 from carelake.sources.storage import publish, read_current
 
@@ -109,11 +118,9 @@ def build_warehouse(spark: SparkSession, staging: str, target: str,
                     on_violation: str = "quarantine") -> DataFrame:
     """Publish the eight star tables under `target` and return the load summary.
 
-    on_violation 'quarantine' writes valid rows to `<target>/<table>` and broken rows with their
-    reasons to `<target>/quarantine/<table>`, each as a new version; 'strict' raises when any
-    row breaks a rule, before anything is written. Checked tables are written once under
-    `<target>/_checked`, dimensions first, and facts are checked against the written surviving
-    dimensions, so no check is recomputed for the published, quarantined and summary outputs.
+    on_violation 'quarantine' sets broken rows aside with their reasons (`read_quarantined`);
+    'strict' raises when any row breaks a rule, before anything is written. Dimensions are written
+    first, and facts are checked against the dimension rows that were published.
     Summary columns: table_name, rows_published, rows_quarantined.
     """
     candidates = candidate_tables(spark, staging)
@@ -123,30 +130,70 @@ def build_warehouse(spark: SparkSession, staging: str, target: str,
             for name, df in check_tables(candidates).items()])
         if not broken.isEmpty():
             raise ValueError("star tables break key, required-column or link rules")
-    materialized: dict[str, DataFrame] = {}
-    survivors: dict[str, DataFrame] = {}
+    release, survivors = [], {}
     for name in DIMENSIONS + FACTS:
-        flagged = _reasons(name, candidates[name], survivors)
-        materialized[name] = spark.read.parquet(
-            publish(flagged, os.path.join(target, "_checked", name)))
+        counts = Observation(name)
+        flagged = _reasons(name, candidates[name], survivors).observe(
+            counts, F.count_if(F.size("_reasons") == 0).alias("published"),
+            F.count_if(F.size("_reasons") > 0).alias("quarantined"))
+        path = publish(_laid_out(name, flagged), os.path.join(target, name), _split_by(name))
         if name in DIMENSIONS:
-            survivors[name] = (materialized[name].where(F.size("_reasons") == 0)
-                               .select(*candidates[name].columns))
-    summary = []
-    for name, df in materialized.items():
-        columns = candidates[name].columns
-        publish_table(df.where(F.size("_reasons") == 0).select(*columns), STAR_CONTRACTS[name],
-                      os.path.join(target, name))
-        publish(df.where(F.size("_reasons") > 0)
-                .select(*columns, F.array_join("_reasons", "; ").alias("reason")),
-                os.path.join(target, "quarantine", name))
-        summary.append(df.agg(
-            F.count_if(F.size("_reasons") == 0).alias("rows_published"),
-            F.count_if(F.size("_reasons") > 0).alias("rows_quarantined"))
-            .select(F.lit(name).alias("table_name"), "rows_published", "rows_quarantined"))
-    return reduce(DataFrame.unionByName, summary)
+            survivors[name] = _read_version(spark, name, path, PUBLISHED)
+        release.append((name, path, counts.get["published"], counts.get["quarantined"]))
+    published = publish(spark.createDataFrame(release, RELEASE_SCHEMA).coalesce(1),
+                        os.path.join(target, RELEASE))
+    return spark.read.schema(RELEASE_SCHEMA).parquet(published).select(
+        "table_name", "rows_published", "rows_quarantined")
+
+
+RELEASE = "release"
+RELEASE_SCHEMA = "table_name string, path string, rows_published long, rows_quarantined long"
+PUBLISHED, QUARANTINED = "published", "quarantined"
+
+#: The date that lays out each fact by year.
+FACT_DATES = {"fact_clinical_events": "event_date", "fact_claims_financials": "service_date",
+              "fact_observations": "observation_date"}
+
+
+def _split_by(name: str) -> list[str]:
+    """The columns that name a table's folders."""
+    return ["outcome", "year"] if name in FACT_DATES else ["outcome"]
+
+
+def _laid_out(name: str, flagged: DataFrame) -> DataFrame:
+    """The rows through their contract, with reason, outcome and, for facts, year.
+
+    Rows of one folder are brought together in files of the advisory size, however large a year is.
+    """
+    outcome = F.when(F.size("_reasons") == 0, PUBLISHED).otherwise(QUARANTINED)
+    contract = STAR_CONTRACTS[name]
+    shaped = flagged.select(
+        *conformed_columns(flagged, contract), F.array_join("_reasons", "; ").alias("reason"),
+        outcome.alias("outcome"), *([F.year(FACT_DATES[name]).alias("year")]
+                                    if name in FACT_DATES else []))
+    return shaped.hint("rebalance", *_split_by(name)) if name in FACT_DATES else shaped
+
+
+def _read_version(spark: SparkSession, name: str, path: str, outcome: str) -> DataFrame:
+    """Rows of one outcome from a written version; facts keep `year`, by which they are laid out."""
+    more = ", ".join(f"{c} {'int' if c == 'year' else 'string'}" for c in ["reason", *_split_by(name)])
+    rows = spark.read.schema(contract_schema(STAR_CONTRACTS[name], more)).parquet(path)
+    rows = rows.where(F.col("outcome") == outcome).drop("outcome")
+    return rows.drop("reason") if outcome == PUBLISHED else rows
+
+
+def released_paths(spark: SparkSession, target: str) -> dict[str, str]:
+    """The version folder of each star table in the latest release."""
+    return {r["table_name"]: r["path"]
+            for r in read_current(spark, os.path.join(target, RELEASE)).collect()}
 
 
 def read_published(spark: SparkSession, target: str) -> dict[str, DataFrame]:
-    """The published star tables of a build."""
-    return {name: read_current(spark, os.path.join(target, name)) for name in DIMENSIONS + FACTS}
+    """The star tables of the latest release; facts have a column `year` besides their own."""
+    return {name: _read_version(spark, name, path, PUBLISHED)
+            for name, path in released_paths(spark, target).items()}
+
+
+def read_quarantined(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """The rows of a table that the latest release left out, with the reason."""
+    return _read_version(spark, name, released_paths(spark, target)[name], QUARANTINED)

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import Column as SparkColumn
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carelake.sources.storage import publish
 
@@ -75,14 +77,17 @@ STAR_CONTRACTS: dict[str, list[Column]] = {
 }
 
 
+def conformed_columns(df: DataFrame, contract: list[Column]) -> list[SparkColumn]:
+    """A contract's columns taken from `df` by name, typed, with defaults for omitted ones."""
+    present = set(df.columns)
+    return [(F.col(c.name) if c.name in present
+             else F.lit(c.default) if c.default is not None else F.lit(None))
+            .cast(c.type).alias(c.name) for c in contract]
+
+
 def conform(df: DataFrame, contract: list[Column]) -> DataFrame:
     """`df` shaped to a contract: columns by name in contract order, typed, defaults filled."""
-    present = set(df.columns)
-    return df.select(*[
-        (F.col(c.name) if c.name in present
-         else F.lit(c.default) if c.default is not None else F.lit(None))
-        .cast(c.type).alias(c.name)
-        for c in contract])
+    return df.select(*conformed_columns(df, contract))
 
 
 def publish_table(df: DataFrame, contract: list[Column], target: str) -> str:
@@ -92,3 +97,9 @@ def publish_table(df: DataFrame, contract: list[Column], target: str) -> str:
 
 def required_columns(table: str) -> list[str]:
     return [c.name for c in STAR_CONTRACTS[table] if c.required]
+
+
+def contract_schema(contract: list[Column], more: str = "") -> StructType:
+    """The schema of a table that was published through a contract, with further columns as DDL."""
+    return StructType.fromDDL(", ".join([*(f"{c.name} {c.type}" for c in contract), *filter(
+        None, [more])]))

@@ -125,12 +125,18 @@ def columns(table: str) -> list[str]:
 def widen(table: str, column: str, width: int) -> list[tuple[str, int]]:
     """A copy of a layout with one column's declared width raised (never lowered).
 
-    Used after `column_width_audit` finds values longer than a column was sized for; pass the
-    widened layout's schema to the staging load.
+    Used after `column_width_audit` finds values longer than a column was sized for;
+    `staging.load_within_widths` takes the result.
     """
-    layout = []
-    for name, declared in LAYOUTS[table]:
-        if name == column and declared != MAX and (width == MAX or width > declared):
+    return widened(LAYOUTS[table], {column: width})
+
+
+def widened(layout: list[tuple[str, int]], widths: dict[str, int]) -> list[tuple[str, int]]:
+    """A copy of a layout with the declared widths of some columns raised (never lowered)."""
+    out = []
+    for name, declared in layout:
+        width = widths.get(name, declared)
+        if declared != MAX and (width == MAX or width > declared):
             declared = width
-        layout.append((name, declared))
-    return layout
+        out.append((name, declared))
+    return out

@@ -10,11 +10,12 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 from pyspark.sql.types import StringType, StructField, StructType
 
-from carelake.sources.layouts import CORE_TABLES, LAYOUTS, layout_schema
+from carelake.sources.layouts import CORE_TABLES, LAYOUTS, MAX, layout_schema, widened
 from carelake.sources.storage import VERSION, Scratch, child_folders, publish, read_current
 
 # In CSV extracts an empty field is a NULL and a quoted "" an empty string. While reading, this
@@ -49,37 +50,95 @@ def read_staging(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return read_table(spark, table_path(folder, table))
 
 
+#: How raw extracts are written: quotes are doubled inside quoted values, empty fields are NULL.
+CSV_OPTIONS = {
+    "quote": '"', "escape": '"', "nullValue": "", "emptyValue": QUOTED_EMPTY,
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "maxCharsPerColumn": "-1", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
+
+
+def _lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Raw lines with their file, the part of it that one task reads, and their order there."""
+    return spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("at"),
+        (F.length("value") - F.length(F.replace("value", F.lit('"')))).alias("quotes"))
+
+
+def joined_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The records of files with line breaks inside quotes, as one text each in `row`, without headers.
+
+    Each part of a file is read by its own task. Whether a part begins inside a quoted value follows
+    from the number of quotes in all parts before it, so a file of any size is split. Only counts
+    for each part, never lines, are put in order over a whole file.
+    """
+    lines = _lines(spark, path)
+    file, part = Window.partitionBy("file").orderBy("part"), Window.partitionBy("file", "part")
+    before = file.rowsBetween(Window.unboundedPreceding, -1)
+    parts = lines.groupBy("file", "part").agg(F.sum("quotes").alias("quotes")).select(
+        "file", "part", F.coalesce(F.sum("quotes").over(before), F.lit(0)).alias("earlier"))
+    in_order = part.orderBy("at")
+    passed = F.coalesce(F.sum("quotes").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+                        F.lit(0))
+    numbered = (lines.join(parts, ["file", "part"])
+                .withColumn("starts", ((F.col("earlier") + passed) % 2 == 0).cast("long"))
+                .withColumn("record", F.sum("starts").over(in_order)))
+    # a part's first lines may belong to the last record that an earlier part began
+    begun = numbered.groupBy("file", "part").agg(F.max("record").alias("last")).select(
+        "file", "part", F.last(F.when(F.col("last") > 0, F.struct("part", "last")), True)
+        .over(before).alias("open"))
+    home = F.when(F.col("record") > 0, F.struct("part", F.col("record").alias("last"))).otherwise(
+        F.col("open"))
+    return (numbered.join(begun, ["file", "part"]).withColumn("home", home)
+            .where("not (home.part = 0 and home.last = 1)")
+            .groupBy("file", "home").agg(F.sort_array(F.collect_list(
+                F.struct("part", "at", "value"))).alias("lines"))
+            .select(F.regexp_replace(F.array_join("lines.value", "\n"), "\r$", "").alias("row"))
+            .where("row != ''"))
+
+
+def files_by_form(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
+    """The files of an extract: (those with a record on every line, those with quoted line breaks)."""
+    found = _lines(spark, path).groupBy("file").agg(
+        F.bool_or(F.col("quotes") % 2 == 1).alias("broken")).collect()
+    return ([r["file"] for r in found if not r["broken"]], [r["file"] for r in found if r["broken"]])
+
+
 def read_csv_extract(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, DataFrame]:
     """Load one raw CSV extract by its positional layout: (its rows, its malformed rows).
 
     The header row is skipped and never used for names: columns bind by position, and every
     value stays text, line breaks inside quotes included. Doubled quotes inside a quoted value
     are an escaped quote. An empty field reads as NULL, a quoted "" as an empty string. A row with
-    too few or too many fields is malformed; its whole text is returned in `row` instead. The
-    extract is parsed once, into a table under the shared checkpoint folder.
-
-    A file with quoted line breaks can't be split, so large extracts should come as many files.
+    too few or too many fields is malformed: its whole text is returned in `row`, with the number of
+    its `fields` and a `reason` (SHORT or LONG). The extract is parsed once, into a table under the
+    shared checkpoint folder. Files are split among tasks, those with quoted line breaks too.
     """
     layout = layout_schema(table)
-    rows = (spark.read.schema(StructType([*layout.fields, StructField(MALFORMED, StringType())]))
-            .option("header", True)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("nullValue", "")
-            .option("emptyValue", QUOTED_EMPTY)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("enforceSchema", True)
-            .option("multiLine", True)
-            .option("maxCharsPerColumn", -1)
-            .option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", MALFORMED)
-            .csv(path))
+    schema = StructType([*layout.fields, StructField(MALFORMED, StringType())])
+    plain, broken = files_by_form(spark, path)
+    parsed = []
+    if plain:
+        parsed.append(spark.read.schema(schema).options(**CSV_OPTIONS).option("header", True)
+                      .option("enforceSchema", True).csv(plain))
+    if broken:
+        record = F.from_csv("row", schema.simpleString()[7:-1].replace(":", " "),
+                            CSV_OPTIONS | {"multiLine": "true"})
+        parsed.append(joined_records(spark, broken).select(record.alias("r")).select("r.*"))
+    rows = reduce(DataFrame.unionByName, parsed) if parsed else spark.createDataFrame([], schema)
     rows = Scratch(spark).keep(rows, table)
     values = [F.when(F.col(c) == QUOTED_EMPTY, "").otherwise(F.col(c)).alias(c)
               for c in layout.fieldNames()]
+    outside = F.regexp_replace(MALFORMED, '"[^"]*"', "")
+    fields = (F.length(outside) - F.length(F.replace(outside, F.lit(","))) + 1).alias("fields")
+    reason = F.when(F.col("fields") < len(layout), SHORT).otherwise(LONG)
     return (rows.where(F.col(MALFORMED).isNull()).select(*values),
-            rows.where(F.col(MALFORMED).isNotNull()).select(F.col(MALFORMED).alias("row")))
+            rows.where(F.col(MALFORMED).isNotNull()).select(F.col(MALFORMED).alias("row"), fields)
+            .withColumn("reason", reason))
+
+
+SHORT, LONG = "SHORT", "LONG"
 
 
 def write_csv_extract(df: DataFrame, path: str) -> None:
@@ -131,3 +190,100 @@ def stage_extracts(spark: SparkSession, csv_folder: str, staging_folder: str,
             F.lit(len(LAYOUTS[table])).cast("int").alias("column_count"),
             F.col("row_count")))
     return reduce(DataFrame.unionByName, parts)
+
+
+def staging_outcome(spark: SparkSession, staging_folder: str, tables: list[str]) -> DataFrame:
+    """Loaded and rejected rows of each staged table.
+
+    Columns: table_name, rows_loaded, rows_short and rows_long (rejected with too few or too many
+    fields) and multiline_rows (loaded rows whose last column holds a line break).
+    """
+    parts = []
+    for table in tables:
+        last = LAYOUTS[table][-1][0]
+        loaded = read_staging(spark, staging_folder, table).agg(
+            F.count(F.lit(1)).alias("rows_loaded"),
+            F.count_if(F.contains(F.col(last), F.lit("\n"))).alias("multiline_rows"))
+        rejects = read_table(spark, table_path(staging_folder, REJECTS.format(table))).agg(
+            F.count_if(F.col("reason") == SHORT).alias("rows_short"),
+            F.count_if(F.col("reason") == LONG).alias("rows_long"))
+        parts.append(loaded.join(F.broadcast(rejects)).select(
+            F.lit(table).alias("table_name"), "rows_loaded", "rows_short", "rows_long",
+            "multiline_rows"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+Layout = list[tuple[str, int]]
+STORED_LAYOUTS = "layouts"
+LAYOUT_SCHEMA = "table_name string, position int, column_name string, width int"
+
+
+def store_layouts(spark: SparkSession, staging_folder: str, layouts: dict[str, Layout]) -> None:
+    """Keep the widths that later loads of these tables use, besides those of other tables."""
+    kept = stored_layouts(spark, staging_folder) | layouts
+    rows = [(table, at, name, width) for table, layout in kept.items()
+            for at, (name, width) in enumerate(layout)]
+    publish(spark.createDataFrame(rows, LAYOUT_SCHEMA).coalesce(1),
+            os.path.join(staging_folder, STORED_LAYOUTS))
+
+
+def stored_layouts(spark: SparkSession, staging_folder: str) -> dict[str, Layout]:
+    """The layouts that earlier loads widened, by table; empty before the first."""
+    path = os.path.join(staging_folder, STORED_LAYOUTS)
+    if not child_folders(spark, path, VERSION):
+        return {}
+    found: dict[str, Layout] = {}
+    for r in read_current(spark, path).orderBy("table_name", "position").collect():
+        found.setdefault(r["table_name"], []).append((r["column_name"], r["width"]))
+    return found
+
+
+def _too_long(layout: Layout) -> dict[str, Column]:
+    """For each bounded column whether its value takes more UTF-8 bytes than its width."""
+    return {name: F.coalesce(F.octet_length(name) > width, F.lit(False))
+            for name, width in layout if width != MAX}
+
+
+def load_within_widths(spark: SparkSession, rows: DataFrame, table: str, staging_folder: str,
+                       layout: Layout) -> tuple[int, int, list[str]]:
+    """Publish the rows that fit a layout; returns rows loaded, rows refused and narrow columns.
+
+    Refused rows are those with any value that is longer than its column. The counts come from the
+    write's own pass over the rows.
+    """
+    long, seen = _too_long(layout), Observation(table)
+    refused = reduce(Column.__or__, long.values(), F.lit(False))
+    watched = rows.observe(seen, F.count(F.lit(1)).alias("_rows"), F.count_if(refused).alias("_refused"),
+                           *(F.count_if(c).alias(name) for name, c in long.items()))
+    publish(watched.where(~refused), table_path(staging_folder, table))
+    counts = seen.get
+    return (counts["_rows"] - counts["_refused"], counts["_refused"],
+            [name for name in long if counts[name]])
+
+
+def reload_widened(spark: SparkSession, csv_folder: str, staging_folder: str,
+                   first_layouts: dict[str, Layout]) -> DataFrame:
+    """Load extracts under their layouts, widen the columns that overflow, and load those anew.
+
+    A table's layout is the one that an earlier load stored, else that of `first_layouts`. A column
+    that was too narrow for any value becomes unbounded, its table is published again with all its
+    rows, and the widened layout is stored for later loads. One row per table: table_name,
+    rows_first_load, rows_refused, widened_columns (joined by commas, NULL when none), rows_loaded.
+    """
+    known, outcome, changed = stored_layouts(spark, staging_folder), [], {}
+    for table, first in first_layouts.items():
+        layout = known.get(table, first)
+        rows, malformed = read_csv_extract(spark, os.path.join(csv_folder, f"{table}.csv"), table)
+        publish(malformed.withColumn("table_name", F.lit(table)),
+                table_path(staging_folder, REJECTS.format(table)))
+        loaded, refused, narrow = load_within_widths(spark, rows, table, staging_folder, layout)
+        total = loaded
+        if narrow:
+            changed[table] = widened(layout, dict.fromkeys(narrow, MAX))
+            total, _, _ = load_within_widths(spark, rows, table, staging_folder, changed[table])
+        outcome.append((table, loaded, refused, ",".join(narrow) or None, total))
+    if changed:
+        store_layouts(spark, staging_folder, changed)
+    return spark.createDataFrame(
+        outcome, "table_name string, rows_first_load long, rows_refused long,"
+                 " widened_columns string, rows_loaded long")

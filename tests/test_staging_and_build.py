@@ -6,12 +6,15 @@ import pytest
 
 from carelake.operators.warehouse import dense_ids
 from carelake.plans import warehouse_build
-from carelake.sources.layouts import CORE_TABLES, layout_schema
+from carelake.sources.layouts import CORE_TABLES, LAYOUTS, layout_schema
 from carelake.sources.staging import (
+    joined_records,
     read_csv_extract,
     read_staging,
     rejected_rows,
+    reload_widened,
     stage_extracts,
+    staging_outcome,
     write_csv_extract,
 )
 from conftest import data_dir
@@ -74,9 +77,8 @@ def test_build_quarantines_and_reruns_identically(spark, scratch):
     published = warehouse_build.read_published(spark, target)
     payers = published["dim_payers"].groupBy("payer_key").count()
     assert payers.where("count > 1").count() == 0
-    from carelake.sources.storage import read_current
-    reasons = {r.reason for r in read_current(
-        spark, os.path.join(target, "quarantine", "dim_payers")).collect()}
+    reasons = {r.reason for r in warehouse_build.read_quarantined(
+        spark, target, "dim_payers").collect()}
     assert reasons == {"DUPLICATE payer_key"}
     second = {r.table_name: (r.rows_published, r.rows_quarantined)
               for r in warehouse_build.build_warehouse(spark, folder, target).collect()}
@@ -99,3 +101,47 @@ def test_fact_ids_depend_on_the_rows_alone(spark, scratch):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [r[0] for r in tables[0]] == list(range(1, 5001))
     assert tables[0] == tables[1]
+
+
+def test_malformed_rows_and_split_files_with_quoted_breaks(spark, scratch):
+    """Rows of made-up text: short, long, with quoted breaks, and parts smaller than one value."""
+    columns = [name for name, _ in LAYOUTS["stg_immunizations"]]
+    good = [[f"d{i}", "p", f'say "{i}"', None, "" if i % 2 else "\\N", "x\n\ny\n" * (i % 90)]
+            for i in range(400)]
+    field = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"'
+    lines = [",".join(map(field, row)) for row in good]
+    lines[7:7] = ['"a,b",c', '"one\n""two""",b,c,d,e,f,g']
+    os.makedirs(os.path.join(scratch, "csv", "stg_immunizations.csv"))
+    for part, own in enumerate((lines[:300], lines[300:], ["a,b,c,d,e,f", "short"])):
+        with open(os.path.join(scratch, "csv", "stg_immunizations.csv", f"part-{part}.csv"), "w",
+                  encoding="utf-8", newline="") as file:
+            file.write("\n".join([",".join(columns), *own]) + "\n")
+    good.append(list("abcdef"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        assert joined_records(spark, os.path.join(scratch, "csv", "stg_immunizations.csv",
+                                                  "part-0.csv")).count() == 300
+        stage_extracts(spark, os.path.join(scratch, "csv"), scratch, ["stg_immunizations"])
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    loaded = [list(r) for r in read_staging(spark, scratch, "stg_immunizations").collect()]
+    good = [row[:5] + [row[5]] for row in good]
+    assert sorted(map(str, loaded)) == sorted(map(str, good))
+    outcome, = staging_outcome(spark, scratch, ["stg_immunizations"]).collect()
+    assert outcome[1:] == (401, 2, 1, sum("\n" in row[5] for row in good))
+
+
+def test_widened_layouts_are_kept_for_later_loads(spark, scratch):
+    schema = layout_schema("stg_immunizations")
+    rows = [("d", "p", "e", "c", "ü" * 30, "1"), ("d", None, "e", "c" * 60, None, "2"),
+            ("d", "p", "e", "", "x" * 5000, "3"), ("d", "p", "e", "c", "x" * 50, "4")]
+    write_csv_extract(spark.createDataFrame(rows, schema),
+                      os.path.join(scratch, "stg_immunizations.csv"))
+    first = {"stg_immunizations": [(n, 50) for n in schema.fieldNames()]}
+    for expected in ((1, 3, "code,description", 4), (4, 0, None, 4)):
+        outcome, = reload_widened(spark, scratch, scratch, first).collect()
+        assert outcome[1:] == expected
+        staged = read_staging(spark, scratch, "stg_immunizations").collect()
+        assert sorted(map(str, staged)) == sorted(map(str, spark.createDataFrame(rows, schema).collect()))
