@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from pyspark.sql.types import StringType, StructField, StructType
@@ -127,13 +127,13 @@ def read_csv_extract(spark: SparkSession, path: str, table: str) -> tuple[DataFr
                             CSV_OPTIONS | {"multiLine": "true"})
         parsed.append(joined_records(spark, broken).select(record.alias("r")).select("r.*"))
     rows = reduce(DataFrame.unionByName, parsed) if parsed else spark.createDataFrame([], schema)
-    rows = Scratch(spark).keep(rows, table)
     values = [F.when(F.col(c) == QUOTED_EMPTY, "").otherwise(F.col(c)).alias(c)
               for c in layout.fieldNames()]
+    rows = Scratch(spark).keep(rows.select(*values, MALFORMED), table)
     outside = F.regexp_replace(MALFORMED, '"[^"]*"', "")
     fields = (F.length(outside) - F.length(F.replace(outside, F.lit(","))) + 1).alias("fields")
     reason = F.when(F.col("fields") < len(layout), SHORT).otherwise(LONG)
-    return (rows.where(F.col(MALFORMED).isNull()).select(*values),
+    return (rows.where(F.col(MALFORMED).isNull()).drop(MALFORMED),
             rows.where(F.col(MALFORMED).isNotNull()).select(F.col(MALFORMED).alias("row"), fields)
             .withColumn("reason", reason))
 
@@ -238,27 +238,21 @@ def stored_layouts(spark: SparkSession, staging_folder: str) -> dict[str, Layout
     return found
 
 
-def _too_long(layout: Layout) -> dict[str, Column]:
-    """For each bounded column whether its value takes more UTF-8 bytes than its width."""
-    return {name: F.coalesce(F.octet_length(name) > width, F.lit(False))
-            for name, width in layout if width != MAX}
-
-
 def load_within_widths(spark: SparkSession, rows: DataFrame, table: str, staging_folder: str,
                        layout: Layout) -> tuple[int, int, list[str]]:
     """Publish the rows that fit a layout; returns rows loaded, rows refused and narrow columns.
 
-    Refused rows are those with any value that is longer than its column. The counts come from the
-    write's own pass over the rows.
+    Refused rows are those with any value that takes more UTF-8 bytes than its column's width.
     """
-    long, seen = _too_long(layout), Observation(table)
-    refused = reduce(Column.__or__, long.values(), F.lit(False))
-    watched = rows.observe(seen, F.count(F.lit(1)).alias("_rows"), F.count_if(refused).alias("_refused"),
-                           *(F.count_if(c).alias(name) for name, c in long.items()))
-    publish(watched.where(~refused), table_path(staging_folder, table))
-    counts = seen.get
-    return (counts["_rows"] - counts["_refused"], counts["_refused"],
-            [name for name in long if counts[name]])
+    long = F.array_compact(F.array(*(F.when(F.octet_length(name) > width, F.lit(name))
+                                     for name, width in layout if width != MAX),
+                                   F.lit(None).cast("string")))
+    measured = Scratch(spark).keep(rows.withColumn("_long", long), table)
+    counts = measured.groupBy("_long").agg(F.count(F.lit(1)).alias("n")).collect()
+    publish(measured.where(F.size("_long") == 0).drop("_long"), table_path(staging_folder, table))
+    narrow = {name for r in counts for name in r["_long"]}
+    return (sum(r["n"] for r in counts if not r["_long"]), sum(r["n"] for r in counts if r["_long"]),
+            [name for name, _ in layout if name in narrow])
 
 
 def reload_widened(spark: SparkSession, csv_folder: str, staging_folder: str,
