@@ -51,7 +51,8 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, pa.Diction
 
 def _pairs(words: Words, langs: pa.DictionaryArray) -> np.ndarray:
     """A hash of each word with the next one and the language; 0 where a piece ends."""
-    code = lambda values: np.array([xxhash.xxh3_64_intdigest(v.as_py()) for v in values], np.uint64)
+    code = lambda values: np.fromiter(map(xxhash.xxh3_64_intdigest, values.to_pylist()), np.uint64,
+                                      len(values))
     own = code(words.distinct)[words.ids]
     first = mix(own + code(langs.dictionary)[langs.indices.to_numpy()])
     found = mix(first + np.roll(own, -1))
@@ -104,7 +105,8 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     The phrase of size 0 counts all words of a language, however few.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    filled = bloom.build(frequent_pairs(texts, least), "pair")
+    pairs = Scratch(docs.sparkSession).keep(frequent_pairs(texts, least), "pairs")
+    filled = bloom.build(pairs, "pair")
     totals = (count_windows(texts, filled).rollup("lang", *COLUMNS)
               .agg(F.sum("n").alias("f")))
     size = sum((F.col(c).isNotNull().cast("int") for c in COLUMNS), F.lit(0))
