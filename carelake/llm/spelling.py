@@ -60,7 +60,8 @@ def vocabulary(docs: DataFrame) -> DataFrame:
     at = (F.col("h") % F.char_length("run")).cast("int")
     dropped = F.concat(F.substring("run", F.lit(1), at), F.substring("run", at + 2, F.length("run")))
     return (docs.select("doc_id", run.alias("run"))
-            .select("doc_id", F.translate("run", UPPER, LOWER).alias("run"))
+            .select("doc_id", F.when(F.col("run").rlike("[A-Z]"), F.translate("run", UPPER, LOWER))
+                    .otherwise(F.col("run")).alias("run"))
             .select("run", sum_of.alias("h"))
             .select(F.when(F.col("h") % 31 == 0, dropped).otherwise(F.col("run")).alias("word"))
             .where(F.char_length("word") >= LEAST_LETTERS)
