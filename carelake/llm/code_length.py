@@ -35,6 +35,9 @@ ORDER = 5
 #: Bytes of text in a block: more share the price of a context, fewer take less memory.
 BLOCK_BYTES = 1 << 25
 
+#: Bytes of text whose contexts are looked up together.
+LOOKUP_BYTES = 1 << 23
+
 BLANKS = byte_set(b"\t\n\x0b\x0c\r ")
 
 #: A byte that UTF-8 never uses. It ends a text and stands before it.
@@ -150,9 +153,9 @@ def _add_up(texts: pa.Table, prices: pa.Table) -> pa.Table:
     cost = steps.column("price").to_numpy()
     keys = steps.column("step").combine_chunks()
     score, at = np.zeros(len(values)), 0
-    while at < len(values):  # texts of about a megabyte at a time
+    while at < len(values):  # a few texts at a time
         stop, size = at, 0
-        while stop < len(values) and (stop == at or size + len(values[stop]) < 1 << 20):
+        while stop < len(values) and (stop == at or size + len(values[stop]) < LOOKUP_BYTES):
             size += len(values[stop])
             stop += 1
         found = pc.index_in(_all_contexts(values[at:stop]), value_set=keys)
