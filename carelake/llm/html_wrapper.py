@@ -17,8 +17,10 @@ import json
 import os.path
 import re
 import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -28,11 +30,17 @@ from pyspark.sql import functions as F
 from carelake.llm.url_filter import url_host
 from carelake.sources.storage import Scratch
 
+#: A comment, a tag, a declaration or a stretch of text. Nothing is read twice, whatever isn't closed.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|select|title)\b"
-    r"[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
-    r"|<[!?][^>]*>|[^<]+|<", re.S | re.I)
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>?"
+    r"|<[!?][^>]*+>?|[^<]++|<", re.S)
+NAMED = re.compile(
+    r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+
+#: Elements whose content isn't shown as text. The first ones reach to the end if nothing ends them.
+RAW = {"script", "style", "title", "textarea", "iframe"}
+HIDDEN = RAW | {"noscript", "template", "svg", "select"}
 
 #: Elements that stand for a block of their own; all others are part of the running text.
 BLOCKS = set("address article aside blockquote body center dd details dialog div dl dt fieldset "
@@ -52,6 +60,25 @@ SIDE_WORDS = set(
     "sponsored subscribe toolbar widget".split())
 MAIN_WORDS = {"article", "main", "content", "post", "entry", "story"}
 
+#: Words of SIDE_WORDS that also name the layout of a whole page, as in "sidebar-left".
+LAYOUT_WORDS = {"banner", "cookie", "cookies", "footer", "menu", "nav", "navbar", "sidebar",
+                "toolbar", "widget"}
+#: A class like "has-sidebar" says what stands elsewhere.
+MODIFIERS = {"has", "no", "with", "without"}
+
+#: Words that may also be what an article is about. There they mark a side block only beside words
+#: for parts of a page: "social-links", not "social-science".
+TOPIC_WORDS = {"banner", "comment", "comments", "consent", "menu", "navigation", "notice",
+               "promotion", "related", "respond", "share", "social"}
+PART_WORDS = set(
+    "area articles bar block bottom box button buttons container count form group icon icons inline "
+    "inner item items left link links list news pages posts right section site slot stories "
+    "text thread title top unit wrap wrapper".split())
+
+#: Blocks nested deeper than DEPTH count as parts of the block there, as in browsers. More than
+#: MOST_KIDS blocks in a row are told apart by their kind, not their place, and the rarest not at all.
+DEPTH, MOST_KIDS = 60, 200
+
 #: Outside marked articles, a text that so large a part of a host's pages share belongs to the
 #: template. Fewer than FEW_PAGES may just be copies of one article: there, a template is at most
 #: half of all text, and on LEAST_PAGES or more.
@@ -59,43 +86,63 @@ NEARLY_ALL, FEW_PAGES, LEAST_PAGES = 0.8, 10, 3
 
 
 def _label(name: str, attributes: str) -> str:
-    """An element's kind: its name and the words of its class, id and role."""
-    words = [w for found in NAMED.findall(attributes) for w in re.split(r"[^a-z]+",
-             "".join(found).lower()) if w]
-    return ".".join([name, *dict.fromkeys(words)])
+    """An element's kind: its name and its classes, id and role, like div.post-body.wide."""
+    named = ("".join(found).lower().split() for found in NAMED.findall(attributes))
+    marks = ("-".join(re.findall("[a-z]+", mark)) for marks in named for mark in marks)
+    return ".".join([name, *dict.fromkeys(filter(None, marks))])
+
+
+def _words(label: str) -> set[str]:
+    return set(re.split("[.-]", label)[1:])
 
 
 def read_blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
     """The texts of a page in order, each with the labels of the blocks around it."""
-    path, parts = [], []
+    page, at = page or "", 0
+    names, path, parts, opened, unclosed = [], [], [], Counter(), set()
 
     def text() -> str:
         joined = " ".join(entities.unescape("".join(parts)).split())
         parts.clear()
         return joined
 
-    for token in TOKEN.finditer(page or ""):
-        name = (token[3] or "").lower()
+    def close() -> str:
+        path.pop()
+        opened[names[-1]] -= 1
+        return names.pop()
+
+    while token := TOKEN.match(page, at):
+        at = token.end()
+        name = (token[2] or "").lower()
         if name in BLOCKS:
             if found := text():
-                yield tuple(path), found
-            names = [label.split(".", 1)[0] for label in path]
-            if token[2]:
-                if name in names:
-                    del path[len(names) - 1 - names[::-1].index(name):]
+                yield tuple(path[:DEPTH]), found
+            if token[1]:
+                while opened[name] and close() != name:
+                    pass
             else:
                 ended = ENDED_BY.get(name, set())
                 while names and (names[-1] == "p" or names[-1] in HEADINGS and name in HEADINGS
                                  or names[-1] in ended):
-                    names.pop()
-                    path.pop()
-                path.append(_label(name, token[4]))
+                    close()
+                names.append(name)
+                path.append(_label(name, token[3]))
+                opened[name] += 1
+        elif name in HIDDEN:
+            if not (token[1] or name in unclosed or name == "svg" and token[3].endswith("/")):
+                end = re.compile(rf"</{name}\b[^>]*+>?", re.I).search(page, at)
+                if end:
+                    at = end.end()
+                elif name in RAW:
+                    break
+                else:
+                    unclosed.add(name)
         elif name in ("br", "hr"):
             parts.append(" ")
-        elif not name and not token[1] and token[0][:2] not in ("<!", "<?"):
+        elif not name and token[0][:2] not in ("<!", "<?"):
             parts.append(token[0])
     if found := text():
-        yield tuple(path), found
+        yield tuple(path[:DEPTH]), found
 
 
 def _parse(page: str | None) -> tuple[dict, list[tuple[tuple[str, ...], str, dict]]]:
@@ -121,7 +168,7 @@ def page_wrapper(page: str | None) -> dict:
 
     A page without text counts as no page.
     """
-    return _parse(page)[0]
+    return _bounded(_parse(page)[0])
 
 
 def _node(label: str, pages: int) -> dict:
@@ -158,29 +205,96 @@ def _folded(kids: list[dict]) -> list[dict]:
             folded[-1] = align(folded[-1], kid) | {"pages": pages}
         else:
             folded.append(kid)
-    return folded
+    return _few(folded)
+
+
+def _few(kids: list[dict]) -> list[dict]:
+    """At most MOST_KIDS blocks; if there are more, one for each kind and one for all rare kinds."""
+    if len(kids) <= MOST_KIDS:
+        return kids
+    kinds: dict[str, dict] = {}
+    for kid in kids:
+        known = kinds.get(kid["label"])
+        kinds[kid["label"]] = align(known, kid) if known else kid
+    ranked = sorted(kinds.values(), key=lambda k: (k["label"] == "", -k["pages"], k["label"]))
+    kept, rare = ranked[:MOST_KIDS - 1], ranked[MOST_KIDS - 1:]
+    others = [_node("", 0) | {"size": sum(map(_size, rare))}] if rare else []
+    return sorted(kept, key=lambda k: k["label"]) + others
+
+
+def _size(node: dict) -> int:
+    return node["size"] + sum(map(_size, node["kids"]))
+
 
+def _bounded(node: dict) -> dict:
+    """A page's wrapper with few blocks in a row on every level."""
+    return node | {"kids": _few([_bounded(kid) for kid in node["kids"]])}
 
-def _is_side(path: tuple[str, ...]) -> bool:
+
+@lru_cache(10_000)
+def _names_side(label: str, around: bool, inside: bool) -> bool:
+    """Whether a class, id or role names a side block.
+
+    around: the block holds all articles of the page; inside: it is part of an article.
+    """
+    if MAIN_WORDS & _words(label):
+        return False
+    for mark in label.split(".")[1:]:
+        words = mark.split("-")
+        found = SIDE_WORDS.intersection(words)
+        if around:
+            found -= LAYOUT_WORDS
+        if inside and not SIDE_WORDS | PART_WORDS >= set(words):
+            found -= TOPIC_WORDS
+        if found and words[0] not in MODIFIERS:
+            return True
+    return False
+
+
+def _is_side(path: tuple[str, ...], layout: tuple[str, ...] = ()) -> bool:
     """Whether a block lies in a menu, header, advert or the like."""
-    main = False
-    for label in path:
-        name, *words = label.split(".")
+    main, article, around = False, False, True
+    for at, label in enumerate(path):
+        name = label.split(".", 1)[0]
+        around = around and layout[at:at + 1] == (label,)
         if name in ("html", "body"):
             continue
         if name in SIDE_ELEMENTS and not (name == "header" and main):
             return True
-        if SIDE_WORDS & set(words) and not MAIN_WORDS & set(words):
+        if _names_side(label, around, article):
             return True
         main = main or name in ("article", "main")
+        article = article or name == "article"
     return False
 
 
+def _layout(paths: Iterable[tuple[str, ...]]) -> tuple[str, ...]:
+    """The blocks around everything marked as an article, where a page has article elements."""
+    parents, elements = set(), False
+    for path in paths:
+        for at, label in enumerate(path):
+            name = label.split(".", 1)[0]
+            if name in SIDE_ELEMENTS or _names_side(label, True, False):
+                break
+            if _is_marked(label) and not SIDE_WORDS & _words(label):
+                parents.add(path[:at])
+                elements = elements or name in ("article", "main")
+                break
+    return os.path.commonprefix(list(parents)) if elements else ()
+
+
 def _is_marked(label: str) -> bool:
     """Whether a block is marked as an article or a part of one."""
-    name, *words = label.split(".")
+    name = label.split(".", 1)[0]
     return name in ("article", "main") or (
-        name not in ("html", "body") and bool(MAIN_WORDS & set(words)))
+        name not in ("html", "body") and bool(MAIN_WORDS & _words(label)))
+
+
+def _text_paths(node: dict, path: tuple[str, ...] = ()) -> Iterator[tuple[str, ...]]:
+    if node["size"]:
+        yield path
+    for kid in node["kids"]:
+        yield from _text_paths(kid, (*path, kid["label"]))
 
 
 def main_region(wrapper: dict) -> dict:
@@ -189,14 +303,18 @@ def main_region(wrapper: dict) -> dict:
     The region is the path to the closest block around all that is marked as an article, the
     headings beside it and main headings anywhere. Texts in marked blocks are never the template's.
     """
-    marked, headings, texts = [], [], []
+    marked, headings, texts, rare = [], [], [], []
+    layout = _layout(_text_paths(wrapper))
 
     def visit(node: dict, path: tuple[str, ...], inside: bool) -> int:
-        if _is_side(path):
+        if _is_side(path, layout):
             return 0
         label = path[-1] if path else ""
+        if path and not label:  # rare kinds of blocks: the region may not end beside them
+            rare.append(path)
+            return node["size"]
         own_mark = _is_marked(label)
-        clean = inside or own_mark and not SIDE_WORDS & set(label.split("."))
+        clean = inside or own_mark and not SIDE_WORDS & _words(label)
         size = node["size"] + sum(
             visit(kid, (*path, kid["label"]), clean) for kid in node["kids"])
         if size and own_mark:
@@ -210,7 +328,7 @@ def main_region(wrapper: dict) -> dict:
     total, pages = visit(wrapper, (), False), wrapper["pages"]
     around = {path[:n] for path in marked for n in range(len(path))}
     beside = [h for h in headings if h[:-1] in around or h[-1].split(".")[0] == "h1"]
-    region = os.path.commonprefix(marked + beside) if marked else ()
+    region = os.path.commonprefix(marked + beside + rare) if marked else ()
     shared = [(path, node) for path, node, clean in texts
               if not clean and node["votes"] >= max(LEAST_PAGES, NEARLY_ALL * pages)]
     copies = pages < FEW_PAGES and 2 * sum(node["size"] for _, node in shared) > total
@@ -224,7 +342,11 @@ def main_text(page: str | None, region: dict) -> str:
     A page that lacks the region is read as a whole, menus and the like left out. A page that has
     nothing but texts of the template keeps them.
     """
-    blocks = [block for block in _parse(page)[1] if not _is_side(block[0])]
+    blocks = _parse(page)[1]
+    paths = {path for path, _, _ in blocks}
+    layout = _layout(paths)
+    side = {path for path in paths if _is_side(path, layout)}
+    blocks = [block for block in blocks if block[0] not in side]
     start = tuple(region["region"])
     inside = [b for b in blocks if b[0][:len(start)] == start] or blocks
     template = {tuple(t) for t in region["template"]}

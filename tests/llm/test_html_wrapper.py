@@ -1,5 +1,6 @@
 """Main texts of small sites built by the test, template and odd pages included."""
 
+import time
 from functools import reduce
 
 import pytest
@@ -65,5 +66,35 @@ def test_menus_and_long_notices_of_unmarked_pages(pages):
         assert main_text(made[i], main_region(merged)) == want
 
 
+@pytest.mark.parametrize("layout", ["container has-sidebar", "layout no-sidebar", "sidebar-left"])
+def test_layout_named_after_its_sidebar(layout):
+    page = (f"<body><div class='{layout}'><article><h1>Title {{0}}</h1><p>Text {{0}}</p>"
+            "<div class='social-science'><p>Study {0}</p></div><div class='social-links'>Share</div>"
+            "</article><div class='sidebar'>More {0}</div></div>"
+            "<div id='comments'><article>Reader {0}</article></div>")
+    merged = reduce(align, (page_wrapper(page.format(i)) for i in range(12)))
+    assert main_text(page.format(3), main_region(merged)) == "Title 3\n\nText 3\n\nStudy 3"
+
+
+@pytest.mark.parametrize("unclosed, text", [
+    ("<script ", ""), ("<select>", ""), ("<div class=\"", ""), ("<!-- ", ""), ("</p>", ""),
+    ("<div>x", "x"), ("<div></p>x", "x"), ("<p>x<h2>x", "x"), ("< ", "<")])
+def test_a_megabyte_of_broken_markup(unclosed, text):
+    page = "<p>Start</p>" + unclosed * (1_000_000 // len(unclosed))
+    started = time.monotonic()
+    merged = align(page_wrapper(page), page_wrapper(page))
+    found = main_text(page, main_region(merged)).split()
+    assert found[0] == "Start" and set(found[1:]) == ({text} if text else set())
+    assert time.monotonic() - started < 30
+
+
+def test_many_kinds_of_blocks_in_a_row():
+    letters = [a + b for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrst"]
+    page = "<main>" + "".join(f"<div class='x{w}'>{w}</div>" for w in letters) + "</main><p>End</p>"
+    merged = align(page_wrapper(page), page_wrapper(page))
+    assert len(merged["kids"][0]["kids"]) <= 200
+    assert main_text(page, main_region(merged)).split() == letters
+
+
 def test_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], SCHEMA)).count() == 0
