@@ -1,11 +1,13 @@
 """Connected components: patient identity groups and the clinician referral network.
 
-Components are found by contraction on DataFrames. In every round each node moves to the neighbour
-(or itself) that comes first in a fresh pseudo-random order, then to that node's own choice, and
-the links are redrawn between the places the nodes moved to. About half of the linked nodes or
-more vanish per round, so the number of rounds grows with the logarithm of the graph's size
-whatever its shape, long chains included. Each round is written to the shared checkpoint folder,
-so lineage stays short and a lost executor recomputes at most one round.
+Components are found by contraction on DataFrames. First each task turns the links that it holds
+anyway into stars around their smallest nodes, so what lies in one task needs a single round more.
+In every round each node moves to the neighbour (or itself) that comes first in a fresh
+pseudo-random order, then to that node's own choice, and the links are redrawn between the places
+the nodes moved to. From the second round on, about half of the linked nodes or more vanish each
+time, so the number of rounds grows with the logarithm of the graph's size whatever its shape, long
+chains included. Each round is written to the shared checkpoint folder, so lineage stays short and a
+lost executor recomputes at most one round.
 
 Links are never enumerated as all pairs: rows sharing a value are linked to that value's
 smallest id only (a star), which keeps the same components with one edge per row.
@@ -13,9 +15,10 @@ smallest id only (a star), which keeps the same components with one edge per row
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +27,9 @@ from carelake.sources.storage import Scratch
 # Identity document columns that link registrations of one person.
 IDENTITY_COLUMNS = ["ssn", "drivers", "passport"]
 
+# Links that a task joins at a time.
+LINKS_AT_ONCE = 200_000
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame,
                          on_round: Callable[[int], None] | None = None) -> DataFrame:
@@ -33,7 +39,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
     node, component. `on_round` is called with the number of each round that begins.
     """
     scratch = Scratch(nodes.sparkSession)
-    links = scratch.keep(_links(edges), "links_0")
+    links = scratch.keep(_stars(_links(edges)), "links_0")
     moves: list[DataFrame] = []
     while not links.isEmpty():
         turn = len(moves)
@@ -69,8 +75,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
 
 
 def _ranked(turn: int, name: str) -> Column:
-    """A node with its place in the pseudo-random order of one round."""
-    return F.struct(F.xxhash64(F.lit(turn), F.col(name)).alias("place"), F.col(name).alias("id"))
+    """A node with its place in the pseudo-random order of one round; the first goes by id."""
+    place = F.xxhash64(F.lit(turn), F.col(name)) if turn else F.lit(0).cast("long")
+    return F.struct(place.alias("place"), F.col(name).alias("id"))
 
 
 def _links(edges: DataFrame) -> DataFrame:
@@ -80,6 +87,38 @@ def _links(edges: DataFrame) -> DataFrame:
             .distinct())
 
 
+def _stars(links: DataFrame) -> DataFrame:
+    """Links that connect the same nodes, each task's drawn from the smallest node it connects."""
+    at_once = LINKS_AT_ONCE
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents, held, kind = {}, 0, None
+
+        def root(node):
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = node = parents[parent]
+            return node
+
+        def stars() -> pa.RecordBatch:
+            found = [(r, node) for node in list(parents) if (r := root(node)) != node]
+            return pa.RecordBatch.from_arrays(
+                [pa.array([pair[i] for pair in found], kind) for i in (0, 1)], ["src", "dst"])
+
+        for batch in batches:
+            kind = batch.column("src").type
+            for a, b in zip(batch.column("src").to_pylist(), batch.column("dst").to_pylist()):
+                a, b = root(a), root(b)
+                parents[max(a, b)] = min(a, b)
+            held += len(batch)
+            if held >= at_once:
+                yield stars()
+                parents, held = {}, 0
+        if parents:
+            yield stars()
+
+    return links.mapInArrow(join, links.schema)
+
+
 def with_component_size(components: DataFrame) -> DataFrame:
     """Add the number of nodes in each component (aggregated, then joined per component)."""
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from carelake.operators import graph
 from carelake.sources.layouts import layout_schema
 
@@ -51,7 +53,16 @@ def test_referral_components_on_a_long_chain(spark):
     assert got == union_find(nodes, chain)
 
 
-def test_badly_ordered_long_chain_needs_few_rounds(spark):
+@pytest.fixture(params=[True, False], ids=["one task", "several tasks"])
+def tasks(spark, request):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(request.param).lower())
+    yield request.param
+    spark.conf.set(name, before)
+
+
+def test_badly_ordered_long_chain_needs_few_rounds(spark, tasks):
     order = list(range(3000))
     random.Random(7).shuffle(order)
     chain = list(zip(order, order[1:]))
@@ -60,10 +71,10 @@ def test_badly_ordered_long_chain_needs_few_rounds(spark):
     edges = spark.createDataFrame(chain, "src long, dst long")
     got = graph.connected_components(nodes, edges, rounds.append)
     assert {r.component for r in got.collect()} == {0}
-    assert len(rounds) <= 12
+    assert len(rounds) <= (1 if tasks else 12)
 
 
-def test_components_match_union_find_on_random_graphs(spark):
+def test_components_match_union_find_on_random_graphs(spark, tasks):
     rng = random.Random(3)
     edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)]
     nodes = spark.range(300).withColumnRenamed("id", "node")
