@@ -9,13 +9,17 @@ equally likely. A sign that no text holds ends every text, so that the probabili
 add up to one.
 
 Nothing that grows with the corpus is broadcast or collected. Texts are read in blocks of a bounded
-size. Each block sends its distinct contexts and words once to be counted and priced, and gets back
-their prices alone. The trie is a table for each context length, and prices follow from joins.
+size. Each block counts its distinct contexts and sends them once to be priced, packed by the two
+bytes before the predicted one. All that share these two bytes meet in one group, where the counts of
+the blocks are merged one after another into a part of the trie; so a task holds the distinct contexts
+of one group, however many blocks there are. The shorter contexts have at most 65,536 counts in all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +28,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.window import Window
 
 from carelake.llm.vocabulary import LOWER, byte_set, read_words, text_blocks, utf8
+from carelake.llm.wordhash import mix
 from carelake.sources.storage import Scratch
 
 #: Bytes of context. A byte and its context fill ORDER + 1 bytes of a 64-bit number.
@@ -35,9 +39,15 @@ ORDER = 5
 #: Bytes of text in a block: more share the price of a context, fewer take less memory.
 BLOCK_BYTES = 1 << 25
 
-#: Bytes of text whose contexts are looked up together.
+#: Bytes of text whose contexts are counted or looked up together.
 LOOKUP_BYTES = 1 << 23
 
+#: Parts of the trie, by the two bytes before the predicted one.
+GROUPS = 1024
+
+#: Contexts that wait at least to be merged into a part of the trie.
+MERGE = 1 << 20
+
 BLANKS = byte_set(b"\t\n\x0b\x0c\r ")
 
 #: A byte that UTF-8 never uses. It ends a text and stands before it.
@@ -54,114 +64,199 @@ def byte_contexts(text: bytes) -> np.ndarray:
     return found
 
 
-def _all_contexts(texts: list[bytes]) -> pa.ChunkedArray:
-    return pa.chunked_array([pa.array(byte_contexts(t)) for t in texts], pa.int64())
+def _portions(texts: list[bytes]) -> Iterator[tuple[int, int]]:
+    """First and last + 1 of a few texts at a time; a longer text is a portion of its own."""
+    first, size = 0, 0
+    for i, text in enumerate(texts):
+        if i > first and size + len(text) > LOOKUP_BYTES:
+            yield first, i
+            first, size = i, 0
+        size += len(text) + 1
+    if texts:
+        yield first, len(texts)
+
+
+def _merged(steps: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct steps in order, with the sums of their counts."""
+    order = np.argsort(steps, kind="stable")
+    steps = steps[order]
+    first = np.flatnonzero(np.diff(steps, prepend=-1))
+    return steps[first], np.add.reduceat(n[order], first) if len(first) else n
+
+
+def count_contexts(texts: list[bytes], learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct contexts with their next byte, and how often the texts to learn from have them."""
+    steps, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for first, last in _portions(texts):
+        marked = np.concatenate([byte_contexts(t) << 1 | int(own)
+                                 for t, own in zip(texts[first:last], learn[first:last])])
+        marked.sort()
+        at = np.flatnonzero(np.diff(marked, prepend=-1))
+        steps.append(marked[at] >> 1)
+        counts.append(np.diff(at, append=len(marked)) * (marked[at] & 1))
+    return _merged(np.concatenate(steps), np.concatenate(counts))
+
+
+def _numbers(packed: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(packed, kind)
 
 
 def read_blocks(docs: DataFrame) -> DataFrame:
     """Texts by block, and the distinct words and contexts of each block.
 
-    `docs` has doc_id, learn (whether the text is for training) and text. A row holds either a text
-    or a word or context (`step`) with its number `n` in training texts. The empty word stands for
-    the end of a text.
+    `docs` has doc_id, learn (whether the text is for training) and text. A row holds either a text,
+    a word with its number `n` in training texts, or a group of contexts (`steps`) with their numbers
+    (`counts`), packed. The empty word stands for the end of a text.
     """
     kind = docs.schema["doc_id"].dataType
     schema = pa.schema([("block", pa.int64()), ("doc_id", to_arrow_type(kind)),
                         ("learn", pa.bool_()), ("text", pa.string()), ("word", pa.string()),
-                        ("step", pa.int64()), ("n", pa.int64())])
+                        ("n", pa.int64()), ("part", pa.int64()), ("steps", pa.binary()),
+                        ("counts", pa.binary())])
 
-    def rows(size: int, **columns: pa.Array) -> pa.RecordBatch:
+    def rows(block: int, size: int, **columns: pa.Array) -> pa.RecordBatch:
+        columns["block"] = pa.array(np.full(size, block))
         return pa.RecordBatch.from_arrays([columns[f.name] if f.name in columns else
                                            pa.nulls(size, f.type) for f in schema], schema=schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 32
-        for number, (table, texts) in enumerate(text_blocks(batches, BLOCK_BYTES)):
-            block = lambda size: pa.array(np.full(size, task + number))
+        for block, (table, texts) in enumerate(text_blocks(batches, BLOCK_BYTES), task):
             learn = table.column("learn").to_numpy()
             for batch in table.to_batches():
-                yield rows(len(batch), block=block(len(batch)), doc_id=batch.column("doc_id"),
+                yield rows(block, len(batch), doc_id=batch.column("doc_id"),
                            learn=batch.column("learn"), text=batch.column("text"))
             words = read_words(texts, BLANKS)
             used = words.ids[np.repeat(learn, np.diff(words.bounds))]
             counts = np.append(np.bincount(used, minlength=len(words.distinct)), learn.sum())
-            yield rows(len(counts), block=block(len(counts)), n=pa.array(counts),
+            yield rows(block, len(counts), n=pa.array(counts),
                        word=pa.concat_arrays([words.distinct, pa.array([""])]))
-            steps = _all_contexts(texts).dictionary_encode().combine_chunks()
-            used = np.repeat(learn, [len(t) + 1 for t in texts])
-            counts = np.bincount(steps.indices.to_numpy()[used], minlength=len(steps.dictionary))
-            yield rows(len(counts), block=block(len(counts)), n=pa.array(counts),
-                       step=steps.dictionary)
+            steps, counts = count_contexts(texts, learn)
+            parts = (mix((steps >> 8 & 0xFFFF).astype(np.uint64)) % np.uint64(GROUPS)).astype(int)
+            order = np.argsort(parts, kind="stable")
+            found, first = np.unique(parts[order], return_index=True)
+            packed = lambda values: pa.array(
+                [v.tobytes() for v in np.split(values[order], first[1:])], pa.binary())
+            yield rows(block, len(found), part=pa.array(found), steps=packed(steps),
+                       counts=packed(counts))
 
     return docs.select("doc_id", "learn", "text").mapInArrow(
         read, f"block long, doc_id {kind.simpleString()}, learn boolean, text string, word string,"
-              " step long, n long")
-
-
-def price_contexts(counts: DataFrame) -> DataFrame:
-    """step and price: the log10 probability of each byte after its context.
-
-    `counts` has each step, a byte and its context, once with its number `n` of occurrences.
-    """
-    scratch = Scratch(counts.sparkSession)
-    level = None
-    for order in range(ORDER + 1):
-        own = counts.groupBy(_last_bytes("step", order + 1).alias("step")).agg(
-            F.sum("n").alias("n"))
-        level = scratch.keep(_level(own.select("*", _last_bytes("step", order).alias("short")),
-                                    level), f"level_{order}")
-    return level.select("step", "price")
-
-
-def _last_bytes(name: str, n: int) -> Column:
-    """The last n bytes of those packed in a number."""
-    return F.col(name).bitwiseAND((1 << 8 * n) - 1)
-
-
-def _level(own: DataFrame, shorter: DataFrame | None) -> DataFrame:
-    """Prices for contexts of one length; `shorter` has those for contexts of one byte less.
-
-    A context has at most 256 rows, one for each byte that follows it.
+              " n long, part long, steps binary, counts binary")
+
+
+def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple]]]:
+    """The rows of each part in turn, where the first column is the part and rows are sorted by it."""
+    rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
+    return groupby(rows, lambda row: row[0])
+
+
+def merge_parts(listed: DataFrame) -> DataFrame:
+    """part, steps and counts: each part of the trie once, from those of all blocks."""
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, rows in _by_part(batches):
+            held, waiting, size = (np.zeros(0, np.int64), np.zeros(0, np.int64)), [], 0
+            for _, steps, counts in rows:
+                waiting.append((_numbers(steps), _numbers(counts)))
+                size += len(waiting[-1][0])
+                if size > max(MERGE, len(held[0])):
+                    held = _merged(*map(np.concatenate, zip(held, *waiting)))
+                    waiting, size = [], 0
+            steps, counts = _merged(*map(np.concatenate, zip(held, *waiting)))
+            yield pa.RecordBatch.from_pydict(
+                {"part": [part], "steps": [steps.tobytes()], "counts": [counts.tobytes()]})
+
+    return (listed.select("part", "steps", "counts").repartition("part")
+            .sortWithinPartitions("part")
+            .mapInArrow(merge, "part long, steps binary, counts binary"))
+
+
+class Level(NamedTuple):
+    """Contexts of one length with their next byte, in order: counts of both and log10 prices."""
+
+    steps: np.ndarray
+    n: np.ndarray
+    total: np.ndarray  # of the context
+    kinds: np.ndarray  # different bytes seen after the context
+    price: np.ndarray
+
+
+def price_level(order: int, steps: np.ndarray, n: np.ndarray, shorter: Level | None) -> Level:
+    """Prices for contexts of `order` bytes; `shorter` has those for contexts of one byte less."""
+    context = np.cumsum(np.diff(steps >> 8, prepend=-1) != 0) - 1
+    sums = lambda values: np.bincount(context, values)[context] if len(steps) else np.zeros(0)
+    seen, total, kinds = n > 0, sums(n), sums(n > 0)
+    with np.errstate(divide="ignore", invalid="ignore"):  # where np.where takes the other value
+        if shorter is None:
+            below, escaped = -np.log10(256), -np.log10(256 - kinds)
+        else:
+            at = np.searchsorted(shorter.steps, steps & (1 << 8 * order) - 1)
+            _, short_n, short_total, short_kinds, below = (column[at] for column in shorter)
+            left, kinds_left = short_total - sums(seen * short_n), short_kinds - kinds
+            # the shorter context's price without its own escape, which the exclusion changes
+            beyond = below - np.log10(short_kinds / 2 / short_total)
+            escaped = np.where(short_n > 0, np.log10((short_n - 0.5) / left), np.where(
+                kinds_left > 0, beyond + np.log10(kinds_left / 2 / left), beyond))
+        price = np.where(seen, np.log10((n - 0.5) / total), np.where(
+            total > 0, np.log10(kinds / 2 / total) + escaped, below))
+    return Level(steps, n, total, kinds, price)
+
+
+def price_short(trie: DataFrame) -> Level:
+    """Prices for contexts of one byte, from the at most 65,536 sums of a merged trie."""
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 << 16)
+        for batch in batches:
+            for steps, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                sums += np.bincount(_numbers(steps) & 0xFFFF, _numbers(counts), 1 << 16)
+        own = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_pydict({"step": own, "n": sums[own].astype(np.int64)})
+
+    rows = (trie.select("steps", "counts").mapInArrow(shorten, "step long, n long")
+            .groupBy("step").agg(F.sum("n").alias("n")).toArrow())
+    n = np.zeros(1 << 16, np.int64)
+    n[rows.column("step").to_numpy()] = rows.column("n").to_numpy()
+    single = price_level(0, np.arange(256), n.reshape(256, 256).sum(0), None)
+    return price_level(1, np.arange(1 << 16), n, single)
+
+
+def price_contexts(listed: DataFrame) -> DataFrame:
+    """of_block, steps and costs: the log10 probability of each byte after its context, packed.
+
+    `listed` has the contexts of each block by part, with their counts.
     """
-    context = Window.partitionBy(F.shiftright("step", 8))
-    seen, n, total, kinds = F.col("n") > 0, F.col("n"), F.col("total"), F.col("kinds")
-    sums = {"total": F.sum("n").over(context), "kinds": F.count_if(seen).over(context)}
-    if shorter is None:
-        own = own.withColumns(sums)
-        other = F.when(total > 0, F.log10(kinds / 2 / total) - F.log10(256 - kinds)).otherwise(
-            F.log10(F.lit(1 / 256)))
-    else:
-        below = shorter.select(F.col("step").alias("short"), F.col("n").alias("short_n"),
-                               *(F.col(c).alias(f"short_{c}") for c in ("price", "total", "kinds")))
-        own = own.join(below, "short").withColumns(
-            sums | {"excluded": F.sum(F.when(seen, F.col("short_n"))).over(context)})
-        left, kinds_left = F.col("short_total") - F.col("excluded"), F.col("short_kinds") - kinds
-        # the shorter context's price without its own escape, which the exclusion changes
-        beyond = F.col("short_price") - F.log10(F.col("short_kinds") / 2 / F.col("short_total"))
-        escaped = (F.when(F.col("short_n") > 0, F.log10((F.col("short_n") - 0.5) / left))
-                   .when(kinds_left > 0, beyond + F.log10(kinds_left / 2 / left)).otherwise(beyond))
-        other = F.when(total > 0, F.log10(kinds / 2 / total) + escaped).otherwise(
-            F.col("short_price"))
-    return own.select("step", "n", "total", "kinds", F.when(
-        seen, F.log10((n - 0.5) / total)).otherwise(other).alias("price"))
+    trie = Scratch(listed.sparkSession).keep(merge_parts(listed), "trie")
+    short = listed.sparkSession.sparkContext.broadcast(price_short(trie))
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in _by_part(batches):
+            _, _, steps, counts = next(rows)
+            steps, n, level = _numbers(steps), _numbers(counts), short.value
+            for order in range(2, ORDER + 1):
+                level = price_level(order, *_merged(steps & (1 << 8 * order + 8) - 1, n), level)
+            for _, block, wanted, _ in rows:
+                costs = level.price[np.searchsorted(steps, _numbers(wanted))]
+                yield pa.RecordBatch.from_pydict(
+                    {"of_block": [block], "steps": [wanted], "costs": [costs.tobytes()]})
+
+    # a part of the trie has no block, so it comes before the blocks that ask for its prices
+    return (trie.select("part", F.lit(None).cast("long").alias("block"), "steps", "counts")
+            .unionByName(listed.select("part", "block", "steps"), allowMissingColumns=True)
+            .repartition("part").sortWithinPartitions("part", "block")
+            .mapInArrow(answer, "of_block long, steps binary, costs binary"))
 
 
 def _add_up(texts: pa.Table, prices: pa.Table) -> pa.Table:
     """The scores of one block's texts from the prices of its words and contexts."""
     values = utf8(texts.column("text").combine_chunks())
-    steps = prices.filter(pc.is_valid(prices.column("step")))
-    cost = steps.column("price").to_numpy()
-    keys = steps.column("step").combine_chunks()
-    score, at = np.zeros(len(values)), 0
-    while at < len(values):  # a few texts at a time
-        stop, size = at, 0
-        while stop < len(values) and (stop == at or size + len(values[stop]) < LOOKUP_BYTES):
-            size += len(values[stop])
-            stop += 1
-        found = pc.index_in(_all_contexts(values[at:stop]), value_set=keys)
-        lengths = [len(t) + 1 for t in values[at:stop]]
-        score[at:stop] = np.add.reduceat(cost[found.to_numpy()], np.cumsum([0, *lengths[:-1]]))
-        at = stop
+    packed = prices.filter(pc.is_valid(prices.column("steps")))
+    keys, cost = (np.concatenate([_numbers(v, kind) for v in packed.column(name).to_pylist()])
+                  for name, kind in (("steps", np.int64), ("costs", np.float64)))
+    keys, score = pa.array(keys), np.zeros(len(values))
+    for first, last in _portions(values):
+        steps = [byte_contexts(t) for t in values[first:last]]
+        found = pc.index_in(pa.array(np.concatenate(steps)), value_set=keys).to_numpy()
+        score[first:last] = np.add.reduceat(cost[found], np.cumsum([0, *map(len, steps[:-1])]))
 
     words = read_words(values, BLANKS)
     own = prices.filter(pc.is_valid(prices.column("word")))
@@ -191,18 +286,15 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     scratch = Scratch(docs.sparkSession)
     texts = docs.select("doc_id", F.coalesce(learn, F.lit(False)).alias("learn"), "text")
     blocks = scratch.keep(read_blocks(texts), "blocks")
-    listed = {name: blocks.where(F.col(name).isNotNull()).select(
-        F.col("block").alias("of_block"), name, "n") for name in ("word", "step")}
-    words = scratch.keep(listed["word"].groupBy("word").agg(F.sum("n").alias("n")), "words")
+    listed = blocks.where("word is not null").select(F.col("block").alias("of_block"), "word", "n")
+    words = scratch.keep(listed.groupBy("word").agg(F.sum("n").alias("n")), "words")
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("train_tokens"),
                        F.count_if(F.col("n") > 0).alias("distinct_words"))
-    counts = scratch.keep(listed["step"].groupBy("step").agg(F.sum("n").alias("n")), "contexts")
     base = F.log10((F.col("n") + 0.5) / (F.col("train_tokens") + 0.5 * (F.col("distinct_words") + 1)))
-    priced = {"word": words.join(F.broadcast(totals)).select(
-                  "word", base.alias("price"), (F.col("n") > 0).cast("long").alias("known")),
-              "step": price_contexts(counts)}
-    prices = listed["word"].drop("n").join(priced["word"], "word").unionByName(
-        listed["step"].drop("n").join(priced["step"], "step"), allowMissingColumns=True)
+    priced = words.join(F.broadcast(totals)).select(
+        "word", base.alias("price"), (F.col("n") > 0).cast("long").alias("known"))
+    prices = listed.drop("n").join(priced, "word").unionByName(
+        price_contexts(blocks.where("part is not null")), allowMissingColumns=True)
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = (blocks.where("learn is not null").select("block", "doc_id", "learn", "text")
               .groupBy("block").cogroup(prices.groupBy("of_block"))
