@@ -9,25 +9,25 @@ equally likely. A sign that no text holds ends every text, so that the probabili
 add up to one.
 
 Nothing that grows with the corpus is broadcast or collected. Texts are read in blocks of a bounded
-size. Each block counts its distinct contexts and sends them once to be priced, packed by the two
-bytes before the predicted one. All that share these two bytes meet in one group, where the counts of
-the blocks are merged one after another into a part of the trie; so a task holds the distinct contexts
-of one group, however many blocks there are. The shorter contexts have at most 65,536 counts in all.
+size. Each block counts its distinct words and contexts and sends them once to be priced, packed by
+the word's hash or the two bytes before the predicted one. What the blocks say of one part meets in one
+task, where it is merged one block after another; so a task holds the distinct words or contexts of
+one part, however many blocks there are. The shorter contexts have at most 65,536 counts in all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
 from carelake.llm.vocabulary import LOWER, byte_set, read_words, text_blocks, utf8
 from carelake.llm.wordhash import mix
@@ -40,13 +40,13 @@ ORDER = 5
 BLOCK_BYTES = 1 << 25
 
 #: Bytes of text whose contexts are counted or looked up together.
-LOOKUP_BYTES = 1 << 23
+LOOKUP_BYTES = 1 << 22
 
-#: Parts of the trie, by the two bytes before the predicted one.
-GROUPS = 1024
+#: Parts of the vocabulary, and of the trie by the two bytes before the predicted one.
+PARTS = 1024
 
-#: Contexts that wait at least to be merged into a part of the trie.
-MERGE = 1 << 20
+#: Bytes of words or contexts that wait at least to be merged into a part.
+MERGE_BYTES = 1 << 23
 
 BLANKS = byte_set(b"\t\n\x0b\x0c\r ")
 
@@ -101,48 +101,64 @@ def _numbers(packed: bytes, kind: type = np.int64) -> np.ndarray:
     return np.frombuffer(packed, kind)
 
 
+def _words(packed: bytes) -> pa.Array:
+    return pa.array(packed.split(b"\n"), pa.binary())
+
+
+def _by_order(parts: np.ndarray) -> tuple[list[int], list[np.ndarray]]:
+    """The parts that occur, and the places of each."""
+    order = np.argsort(parts, kind="stable")
+    found, first = np.unique(parts[order], return_index=True)
+    return found.tolist(), np.split(order, first)[1:]
+
+
 def read_blocks(docs: DataFrame) -> DataFrame:
-    """Texts by block, and the distinct words and contexts of each block.
+    """The texts of each block, packed, and its distinct words and contexts.
 
-    `docs` has doc_id, learn (whether the text is for training) and text. A row holds either a text,
-    a word with its number `n` in training texts, or a group of contexts (`steps`) with their numbers
-    (`counts`), packed. The empty word stands for the end of a text.
+    `docs` has doc_id, learn (whether the text is for training) and text. A row holds either all texts
+    of a block or one part of its words or contexts (`steps`) with their numbers in training texts
+    (`counts`). The empty word stands for the end of a text.
     """
-    kind = docs.schema["doc_id"].dataType
-    schema = pa.schema([("block", pa.int64()), ("doc_id", to_arrow_type(kind)),
-                        ("learn", pa.bool_()), ("text", pa.string()), ("word", pa.string()),
-                        ("n", pa.int64()), ("part", pa.int64()), ("steps", pa.binary()),
-                        ("counts", pa.binary())])
+    schema = pa.schema([("block", pa.int64()), ("texts", pa.binary()), ("part", pa.int64()),
+                        ("words", pa.binary()), ("steps", pa.binary()), ("counts", pa.binary())])
 
-    def rows(block: int, size: int, **columns: pa.Array) -> pa.RecordBatch:
-        columns["block"] = pa.array(np.full(size, block))
-        return pa.RecordBatch.from_arrays([columns[f.name] if f.name in columns else
-                                           pa.nulls(size, f.type) for f in schema], schema=schema)
+    def rows(block: int, **columns: list) -> pa.RecordBatch:
+        size = len(next(iter(columns.values())))
+        columns["block"] = [block] * size
+        return pa.RecordBatch.from_pydict(
+            {f.name: columns.get(f.name, [None] * size) for f in schema}, schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 32
         for block, (table, texts) in enumerate(text_blocks(batches, BLOCK_BYTES), task):
             learn = table.column("learn").to_numpy()
-            for batch in table.to_batches():
-                yield rows(block, len(batch), doc_id=batch.column("doc_id"),
-                           learn=batch.column("learn"), text=batch.column("text"))
+            yield rows(block, texts=[_pack_table(table)])
+
             words = read_words(texts, BLANKS)
             used = words.ids[np.repeat(learn, np.diff(words.bounds))]
             counts = np.append(np.bincount(used, minlength=len(words.distinct)), learn.sum())
-            yield rows(block, len(counts), n=pa.array(counts),
-                       word=pa.concat_arrays([words.distinct, pa.array([""])]))
+            listed = words.distinct.cast(pa.binary()).to_pylist() + [b""]
+            codes = np.fromiter(map(xxhash.xxh3_64_intdigest, listed), np.uint64, len(listed))
+            parts, places = _by_order(codes % np.uint64(PARTS))
+            yield rows(block, part=parts, counts=[counts[at].tobytes() for at in places],
+                       words=[b"\n".join([listed[i] for i in at.tolist()]) for at in places])
+
             steps, counts = count_contexts(texts, learn)
-            parts = (mix((steps >> 8 & 0xFFFF).astype(np.uint64)) % np.uint64(GROUPS)).astype(int)
-            order = np.argsort(parts, kind="stable")
-            found, first = np.unique(parts[order], return_index=True)
-            packed = lambda values: pa.array(
-                [v.tobytes() for v in np.split(values[order], first[1:])], pa.binary())
-            yield rows(block, len(found), part=pa.array(found), steps=packed(steps),
-                       counts=packed(counts))
+            parts, places = _by_order(
+                mix((steps >> 8 & 0xFFFF).astype(np.uint64)) % np.uint64(PARTS))
+            yield rows(block, part=parts, steps=[steps[at].tobytes() for at in places],
+                       counts=[counts[at].tobytes() for at in places])
 
     return docs.select("doc_id", "learn", "text").mapInArrow(
-        read, f"block long, doc_id {kind.simpleString()}, learn boolean, text string, word string,"
-              " n long, part long, steps binary, counts binary")
+        read, "block long, texts binary, part long, words binary, steps binary, counts binary")
+
+
+def _pack_table(table: pa.Table) -> bytes:
+    packed = pa.BufferOutputStream()
+    with pa.ipc.new_stream(packed, table.schema,
+                           options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(table.combine_chunks())
+    return packed.getvalue().to_pybytes()
 
 
 def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple]]]:
@@ -151,24 +167,60 @@ def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[
     return groupby(rows, lambda row: row[0])
 
 
-def merge_parts(listed: DataFrame) -> DataFrame:
-    """part, steps and counts: each part of the trie once, from those of all blocks."""
+def _merge_steps(packed: list[tuple[bytes, bytes]]) -> tuple[bytes, bytes]:
+    steps, counts = (np.concatenate([_numbers(v) for v in column]) for column in zip(*packed))
+    return tuple(column.tobytes() for column in _merged(steps, counts))
+
+
+def _merge_words(packed: list[tuple[bytes, bytes]]) -> tuple[bytes, bytes]:
+    table = pa.table({"word": pa.concat_arrays([_words(words) for words, _ in packed]),
+                      "n": np.concatenate([_numbers(counts) for _, counts in packed])})
+    sums = table.group_by("word", use_threads=False).aggregate([("n", "sum")])
+    return b"\n".join(sums.column("word").to_pylist()), sums.column("n_sum").to_numpy().tobytes()
+
+
+def merge_parts(listed: DataFrame, key: str, merged: Callable) -> DataFrame:
+    """part, `key` (words or steps) and counts: each part once, from those of all blocks."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, rows in _by_part(batches):
-            held, waiting, size = (np.zeros(0, np.int64), np.zeros(0, np.int64)), [], 0
-            for _, steps, counts in rows:
-                waiting.append((_numbers(steps), _numbers(counts)))
-                size += len(waiting[-1][0])
-                if size > max(MERGE, len(held[0])):
-                    held = _merged(*map(np.concatenate, zip(held, *waiting)))
-                    waiting, size = [], 0
-            steps, counts = _merged(*map(np.concatenate, zip(held, *waiting)))
-            yield pa.RecordBatch.from_pydict(
-                {"part": [part], "steps": [steps.tobytes()], "counts": [counts.tobytes()]})
-
-    return (listed.select("part", "steps", "counts").repartition("part")
-            .sortWithinPartitions("part")
-            .mapInArrow(merge, "part long, steps binary, counts binary"))
+            held, size = [], 0
+            for _, keys, counts in rows:
+                held.append((keys, counts))
+                size += len(keys)
+                if size > max(MERGE_BYTES, 2 * len(held[0][0])):
+                    held = [merged(held)]
+                    size = len(held[0][0])
+            keys, counts = merged(held)
+            yield pa.RecordBatch.from_pydict({"part": [part], key: [keys], "counts": [counts]})
+
+    return (listed.select("part", key, "counts").repartition("part").sortWithinPartitions("part")
+            .mapInArrow(merge, f"part long, {key} binary, counts binary"))
+
+
+def answer_blocks(merged: DataFrame, listed: DataFrame, key: str, reader: Callable) -> DataFrame:
+    """of_block, `key` and found: a number for each word or context that a block has, packed.
+
+    `reader` takes a merged part and returns the function that looks up the numbers.
+    """
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in _by_part(batches):
+            _, _, keys, counts = next(rows)
+            look_up = reader(keys, counts)
+            for _, block, wanted, _ in rows:
+                yield pa.RecordBatch.from_pydict({"of_block": [block], key: [wanted],
+                                                  "found": [look_up(wanted).tobytes()]})
+
+    # a merged part has no block, so it comes before the blocks that ask for its numbers
+    return (merged.select("part", F.lit(None).cast("long").alias("block"), key, "counts")
+            .unionByName(listed.select("part", "block", key), allowMissingColumns=True)
+            .repartition("part").sortWithinPartitions("part", "block")
+            .mapInArrow(answer, f"of_block long, {key} binary, found binary"))
+
+
+def word_counts(words: bytes, counts: bytes) -> Callable[[bytes], np.ndarray]:
+    """Looks up how often words occur in training texts."""
+    known, n = _words(words), _numbers(counts)
+    return lambda wanted: n[pc.index_in(_words(wanted), value_set=known).to_numpy()]
 
 
 class Level(NamedTuple):
@@ -220,49 +272,49 @@ def price_short(trie: DataFrame) -> Level:
     return price_level(1, np.arange(1 << 16), n, single)
 
 
-def price_contexts(listed: DataFrame) -> DataFrame:
-    """of_block, steps and costs: the log10 probability of each byte after its context, packed.
+def count_all(known: DataFrame) -> tuple[int, int]:
+    """All words of the training texts, and the different ones."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = [_numbers(v) for v in batch.column("counts").to_pylist()]
+            yield pa.RecordBatch.from_pydict({"words": [int(v.sum()) for v in n],
+                                              "kinds": [int((v > 0).sum()) for v in n]})
 
-    `listed` has the contexts of each block by part, with their counts.
-    """
-    trie = Scratch(listed.sparkSession).keep(merge_parts(listed), "trie")
-    short = listed.sparkSession.sparkContext.broadcast(price_short(trie))
+    sums = known.select("counts").mapInArrow(count, "words long, kinds long").agg(
+        F.coalesce(F.sum("words"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0)))
+    return tuple(sums.first())
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in _by_part(batches):
-            _, _, steps, counts = next(rows)
-            steps, n, level = _numbers(steps), _numbers(counts), short.value
-            for order in range(2, ORDER + 1):
-                level = price_level(order, *_merged(steps & (1 << 8 * order + 8) - 1, n), level)
-            for _, block, wanted, _ in rows:
-                costs = level.price[np.searchsorted(steps, _numbers(wanted))]
-                yield pa.RecordBatch.from_pydict(
-                    {"of_block": [block], "steps": [wanted], "costs": [costs.tobytes()]})
 
-    # a part of the trie has no block, so it comes before the blocks that ask for its prices
-    return (trie.select("part", F.lit(None).cast("long").alias("block"), "steps", "counts")
-            .unionByName(listed.select("part", "block", "steps"), allowMissingColumns=True)
-            .repartition("part").sortWithinPartitions("part", "block")
-            .mapInArrow(answer, "of_block long, steps binary, costs binary"))
+def context_prices(short: Level) -> Callable:
+    """Reads a part of the trie, to look up the log10 probability of bytes after their contexts."""
+    def read(steps: bytes, counts: bytes) -> Callable[[bytes], np.ndarray]:
+        steps, n, level = _numbers(steps), _numbers(counts), short
+        for order in range(2, ORDER + 1):
+            level = price_level(order, *_merged(steps & (1 << 8 * order + 8) - 1, n), level)
+        return lambda wanted: level.price[np.searchsorted(steps, _numbers(wanted))]
+
+    return read
 
 
-def _add_up(texts: pa.Table, prices: pa.Table) -> pa.Table:
-    """The scores of one block's texts from the prices of its words and contexts."""
+def _add_up(texts: pa.Table, answers: pa.Table, train_tokens: int, distinct_words: int) -> pa.Table:
+    """The scores of one block's texts from the numbers of its words and contexts."""
+    texts = pa.ipc.open_stream(texts.column("texts")[0].as_py()).read_all()
     values = utf8(texts.column("text").combine_chunks())
-    packed = prices.filter(pc.is_valid(prices.column("steps")))
-    keys, cost = (np.concatenate([_numbers(v, kind) for v in packed.column(name).to_pylist()])
-                  for name, kind in (("steps", np.int64), ("costs", np.float64)))
-    keys, score = pa.array(keys), np.zeros(len(values))
+    packed = answers.filter(pc.is_valid(answers.column("steps")))
+    keys = pa.array(np.concatenate([_numbers(v) for v in packed.column("steps").to_pylist()]))
+    cost = np.concatenate([_numbers(v, float) for v in packed.column("found").to_pylist()])
+    score = np.zeros(len(values))
     for first, last in _portions(values):
         steps = [byte_contexts(t) for t in values[first:last]]
         found = pc.index_in(pa.array(np.concatenate(steps)), value_set=keys).to_numpy()
         score[first:last] = np.add.reduceat(cost[found], np.cumsum([0, *map(len, steps[:-1])]))
 
     words = read_words(values, BLANKS)
-    own = prices.filter(pc.is_valid(prices.column("word")))
-    listed = own.column("word").combine_chunks()
-    place = pc.index_in(words.distinct, value_set=listed).to_numpy(zero_copy_only=False)[words.ids]
-    end = pc.index(listed, "").as_py()
+    packed = answers.filter(pc.is_valid(answers.column("words")))
+    listed = pa.concat_arrays([_words(v) for v in packed.column("words").to_pylist()])
+    n = np.concatenate([_numbers(v) for v in packed.column("found").to_pylist()])
+    place = pc.index_in(words.distinct.cast(pa.binary()), value_set=listed).to_numpy()[words.ids]
+    end = pc.index(listed, b"").as_py()
 
     def total(column: np.ndarray) -> np.ndarray:
         sums = np.concatenate(([0], np.cumsum(column[place])))[words.bounds]
@@ -270,9 +322,9 @@ def _add_up(texts: pa.Table, prices: pa.Table) -> pa.Table:
 
     return pa.table({
         "doc_id": texts.column("doc_id"), "learn": texts.column("learn"),
-        "n_tokens": pa.array(np.diff(words.bounds) + 1),
-        "n_known": pa.array(total(own.column("known").to_numpy())),
-        "base_score": total(own.column("price").to_numpy()), "score": score})
+        "n_tokens": np.diff(words.bounds) + 1, "n_known": total((n > 0).astype(int)),
+        "base_score": total(np.log10((n + 0.5) / (train_tokens + 0.5 * (distinct_words + 1)))),
+        "score": score})
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -286,21 +338,21 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     scratch = Scratch(docs.sparkSession)
     texts = docs.select("doc_id", F.coalesce(learn, F.lit(False)).alias("learn"), "text")
     blocks = scratch.keep(read_blocks(texts), "blocks")
-    listed = blocks.where("word is not null").select(F.col("block").alias("of_block"), "word", "n")
-    words = scratch.keep(listed.groupBy("word").agg(F.sum("n").alias("n")), "words")
-    totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("train_tokens"),
-                       F.count_if(F.col("n") > 0).alias("distinct_words"))
-    base = F.log10((F.col("n") + 0.5) / (F.col("train_tokens") + 0.5 * (F.col("distinct_words") + 1)))
-    priced = words.join(F.broadcast(totals)).select(
-        "word", base.alias("price"), (F.col("n") > 0).cast("long").alias("known"))
-    prices = listed.drop("n").join(priced, "word").unionByName(
-        price_contexts(blocks.where("part is not null")), allowMissingColumns=True)
+    words, steps = blocks.where("words is not null"), blocks.where("steps is not null")
+    known = scratch.keep(merge_parts(words, "words", _merge_words), "words")
+    trie = scratch.keep(merge_parts(steps, "steps", _merge_steps), "trie")
+    train_tokens, distinct_words = count_all(known)
+    short = docs.sparkSession.sparkContext.broadcast(price_short(trie))
+    answers = answer_blocks(known, words, "words", word_counts).unionByName(
+        answer_blocks(trie, steps, "steps", lambda *part: context_prices(short.value)(*part)),
+        allowMissingColumns=True)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = (blocks.where("learn is not null").select("block", "doc_id", "learn", "text")
-              .groupBy("block").cogroup(prices.groupBy("of_block"))
-              .applyInArrow(_add_up, f"doc_id {kind}, learn boolean, n_tokens long, n_known long,"
-                                     " base_score double, score double"))
-    return scored.join(F.broadcast(totals.select("train_tokens")))
+    return (blocks.where("texts is not null").select("block", "texts")
+            .groupBy("block").cogroup(answers.groupBy("of_block"))
+            .applyInArrow(lambda own, found: _add_up(own, found, train_tokens, distinct_words),
+                          f"doc_id {kind}, learn boolean, n_tokens long, n_known long,"
+                          " base_score double, score double")
+            .withColumn("train_tokens", F.lit(train_tokens).cast("long")))
 
 
 def held_out_scores(docs: DataFrame, folds: int = 5, held_out: int = 1) -> DataFrame:
