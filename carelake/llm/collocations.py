@@ -33,6 +33,9 @@ LEAST_COUNT = 30
 #: A phrase goes when a longer one has this many hundredths of its occurrences.
 COVERED = 80
 
+#: Shares of a language's phrases that are ranked apart first.
+SHARES = 64
+
 BLANKS = byte_set(b" \t")
 BREAKS = byte_set(b".,;:!?\n\x0b\x0c\r")
 
@@ -152,11 +155,15 @@ def mine_collocations(docs: DataFrame, top: int = 2000, least: int = LEAST_COUNT
     Equal scores rank by count, then by phrase.
     """
     counts = Scratch(docs.sparkSession).keep(count_phrases(docs, least), "phrases")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    # the best of each share hold the best of all, so no task ranks all phrases of a language
+    share = F.pmod(F.xxhash64("phrase"), F.lit(SHARES))
+    rank = lambda *of: F.row_number().over(Window.partitionBy("lang", *of).orderBy(*order))
     total = counts.where("size = 0").select("lang", F.col("f").alias("n"))
     return (_weakest_cuts(counts).join(_covers(counts), ["lang", "phrase"], "left")
             .where(F.col("around").isNull() | (100 * F.col("around") < COVERED * F.col("a")))
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+            .withColumn("rank", rank(share)).where(F.col("rank") <= top)
+            .withColumn("rank", rank()).where(F.col("rank") <= top)
             .join(total, "lang")
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n",
                     "score"))
