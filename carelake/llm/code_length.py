@@ -179,7 +179,8 @@ def _merge_words(packed: list[tuple[bytes, bytes]]) -> tuple[bytes, bytes]:
     return b"\n".join(sums.column("word").to_pylist()), sums.column("n_sum").to_numpy().tobytes()
 
 
-def merge_parts(listed: DataFrame, key: str, merged: Callable) -> DataFrame:
+def merge_parts(listed: DataFrame, key: str, merged: Callable,
+                merge_bytes: int = MERGE_BYTES) -> DataFrame:
     """part, `key` (words or steps) and counts: each part once, from those of all blocks."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, rows in _by_part(batches):
@@ -187,7 +188,7 @@ def merge_parts(listed: DataFrame, key: str, merged: Callable) -> DataFrame:
             for _, keys, counts in rows:
                 held.append((keys, counts))
                 size += len(keys)
-                if size > max(MERGE_BYTES, 2 * len(held[0][0])):
+                if size > max(merge_bytes, 2 * len(held[0][0])):
                     held = [merged(held)]
                     size = len(held[0][0])
             keys, counts = merged(held)

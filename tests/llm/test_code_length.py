@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,3 +82,18 @@ def test_folds_null_ids_and_empty_tables(spark):
     assert 0 < len(held) < 20 and None not in held
     assert got[0].train_tokens == 4 * (40 - len(held))
     assert code_length.held_out_scores(docs.limit(0)).count() == 0
+
+
+def test_parts_merge_block_after_block(spark):
+    blocks = [(i % 2, b"\n".join(b"w%d" % j for j in range(i, i + 9)), np.full(9, i).tobytes())
+              for i in range(40)]
+    listed = spark.createDataFrame(blocks, "part long, words binary, counts binary")
+    wanted = Counter()
+    for part, words, counts in blocks:
+        for word, n in zip(words.split(b"\n"), np.frombuffer(counts, np.int64).tolist()):
+            wanted[part, word] += n
+    for merge_bytes in (0, 1 << 20):
+        got = code_length.merge_parts(listed, "words", code_length._merge_words, merge_bytes).collect()
+        assert len(got) == 2
+        assert {(r.part, w): n for r in got for w, n in zip(
+            bytes(r.words).split(b"\n"), np.frombuffer(r.counts, np.int64).tolist())} == dict(wanted)
