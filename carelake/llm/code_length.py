@@ -39,12 +39,20 @@ ORDER = 5
 #: Bytes of text in a block: more share the price of a context, fewer take less memory.
 BLOCK_BYTES = 1 << 25
 
-#: Bytes of text whose contexts are counted or looked up together.
+#: Bytes of text whose contexts are counted together, and looked up together.
+COUNT_BYTES = 1 << 21
 LOOKUP_BYTES = 1 << 22
 
 #: Parts of the vocabulary, and of the trie by the two bytes before the predicted one.
 PARTS = 1024
 
+#: Parts of the trie that a block merges and hands on together.
+PARTS_AT_ONCE = 64
+
+#: Bits of a context with its next byte, and the part for each two bytes before the next one.
+PART_BITS = 8 * (ORDER + 1)
+PART_OF = (mix(np.arange(1 << 16, dtype=np.uint64)) % np.uint64(PARTS)).astype(np.int64)
+
 #: Bytes of words or contexts that wait at least to be merged into a part.
 MERGE_BYTES = 1 << 23
 
@@ -64,11 +72,11 @@ def byte_contexts(text: bytes) -> np.ndarray:
     return found
 
 
-def _portions(texts: list[bytes]) -> Iterator[tuple[int, int]]:
+def _portions(texts: list[bytes], most: int) -> Iterator[tuple[int, int]]:
     """First and last + 1 of a few texts at a time; a longer text is a portion of its own."""
     first, size = 0, 0
     for i, text in enumerate(texts):
-        if i > first and size + len(text) > LOOKUP_BYTES:
+        if i > first and size + len(text) > most:
             yield first, i
             first, size = i, 0
         size += len(text) + 1
@@ -84,17 +92,46 @@ def _merged(steps: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return steps[first], np.add.reduceat(n[order], first) if len(first) else n
 
 
-def count_contexts(texts: list[bytes], learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct contexts with their next byte, and how often the texts to learn from have them."""
-    steps, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for first, last in _portions(texts):
+def count_words(texts: list[bytes], learn: np.ndarray) -> tuple[list, list, list]:
+    """Parts, their distinct words and how often the texts to learn from have them, packed.
+
+    The empty word stands for the end of a text.
+    """
+    words = read_words(texts, BLANKS)
+    used = words.ids[np.repeat(learn, np.diff(words.bounds))]
+    counts = np.append(np.bincount(used, minlength=len(words.distinct)), learn.sum())
+    listed = words.distinct.cast(pa.binary()).to_pylist() + [b""]
+    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, listed), np.uint64, len(listed))
+    parts, places = _by_order(codes % np.uint64(PARTS))
+    return (parts, [b"\n".join([listed[i] for i in at.tolist()]) for at in places],
+            [counts[at].tobytes() for at in places])
+
+
+def count_contexts(texts: list[bytes], learn: np.ndarray) -> Iterator[tuple]:
+    """The distinct contexts with their next byte, and how often the texts to learn from have them.
+
+    Yields lists of parts, of their steps and of their counts, for a few parts at a time.
+    """
+    keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+    for first, last in _portions(texts, COUNT_BYTES):
         marked = np.concatenate([byte_contexts(t) << 1 | int(own)
                                  for t, own in zip(texts[first:last], learn[first:last])])
+        marked |= PART_OF[marked >> 9 & 0xFFFF] << PART_BITS + 1
         marked.sort()
         at = np.flatnonzero(np.diff(marked, prepend=-1))
-        steps.append(marked[at] >> 1)
-        counts.append(np.diff(at, append=len(marked)) * (marked[at] & 1))
-    return _merged(np.concatenate(steps), np.concatenate(counts))
+        n = np.diff(at, append=len(marked)).astype(np.int32)
+        marked = marked[at]
+        counts.append(n * (marked & 1).astype(np.int32))
+        keys.append(marked >> 1)
+    ends = np.arange(0, PARTS + 1, PARTS_AT_ONCE) << PART_BITS
+    cuts = [np.searchsorted(own, ends) for own in keys]
+    for i in range(len(ends) - 1):
+        pick = lambda columns: np.concatenate([v[at[i]:at[i + 1]] for v, at in zip(columns, cuts)])
+        merged, n = _merged(pick(keys), pick(counts).astype(np.int64))
+        parts, first = np.unique(merged >> PART_BITS, return_index=True)
+        if len(parts):
+            merged &= (1 << PART_BITS) - 1
+            yield parts.tolist(), np.split(merged, first[1:]), np.split(n, first[1:])
 
 
 def _numbers(packed: bytes, kind: type = np.int64) -> np.ndarray:
@@ -117,7 +154,7 @@ def read_blocks(docs: DataFrame) -> DataFrame:
 
     `docs` has doc_id, learn (whether the text is for training) and text. A row holds either all texts
     of a block or one part of its words or contexts (`steps`) with their numbers in training texts
-    (`counts`). The empty word stands for the end of a text.
+    (`counts`).
     """
     schema = pa.schema([("block", pa.int64()), ("texts", pa.binary()), ("part", pa.int64()),
                         ("words", pa.binary()), ("steps", pa.binary()), ("counts", pa.binary())])
@@ -134,20 +171,12 @@ def read_blocks(docs: DataFrame) -> DataFrame:
             learn = table.column("learn").to_numpy()
             yield rows(block, texts=[_pack_table(table)])
 
-            words = read_words(texts, BLANKS)
-            used = words.ids[np.repeat(learn, np.diff(words.bounds))]
-            counts = np.append(np.bincount(used, minlength=len(words.distinct)), learn.sum())
-            listed = words.distinct.cast(pa.binary()).to_pylist() + [b""]
-            codes = np.fromiter(map(xxhash.xxh3_64_intdigest, listed), np.uint64, len(listed))
-            parts, places = _by_order(codes % np.uint64(PARTS))
-            yield rows(block, part=parts, counts=[counts[at].tobytes() for at in places],
-                       words=[b"\n".join([listed[i] for i in at.tolist()]) for at in places])
-
-            steps, counts = count_contexts(texts, learn)
-            parts, places = _by_order(
-                mix((steps >> 8 & 0xFFFF).astype(np.uint64)) % np.uint64(PARTS))
-            yield rows(block, part=parts, steps=[steps[at].tobytes() for at in places],
-                       counts=[counts[at].tobytes() for at in places])
+            parts, words, counts = count_words(texts, learn)
+            yield rows(block, part=parts, words=words, counts=counts)
+            del words, counts
+            for parts, steps, counts in count_contexts(texts, learn):
+                yield rows(block, part=parts, steps=[v.tobytes() for v in steps],
+                           counts=[v.tobytes() for v in counts])
 
     return docs.select("doc_id", "learn", "text").mapInArrow(
         read, "block long, texts binary, part long, words binary, steps binary, counts binary")
@@ -157,7 +186,7 @@ def _pack_table(table: pa.Table) -> bytes:
     packed = pa.BufferOutputStream()
     with pa.ipc.new_stream(packed, table.schema,
                            options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-        stream.write_table(table.combine_chunks())
+        stream.write_table(table)
     return packed.getvalue().to_pybytes()
 
 
@@ -305,7 +334,7 @@ def _add_up(texts: pa.Table, answers: pa.Table, train_tokens: int, distinct_word
     keys = pa.array(np.concatenate([_numbers(v) for v in packed.column("steps").to_pylist()]))
     cost = np.concatenate([_numbers(v, float) for v in packed.column("found").to_pylist()])
     score = np.zeros(len(values))
-    for first, last in _portions(values):
+    for first, last in _portions(values, LOOKUP_BYTES):
         steps = [byte_contexts(t) for t in values[first:last]]
         found = pc.index_in(pa.array(np.concatenate(steps)), value_set=keys).to_numpy()
         score[first:last] = np.add.reduceat(cost[found], np.cumsum([0, *map(len, steps[:-1])]))

@@ -15,6 +15,9 @@ import pyarrow as pa
 #: Bytes that are split together.
 PIECE = 1 << 20
 
+#: Rows whose texts are copied from a batch together.
+FEW_ROWS = 256
+
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 
@@ -82,7 +85,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch], size: int,
                 text: str = "text") -> Iterator[tuple[pa.Table, list[bytes]]]:
     """Rows with their texts, in blocks of about `size` bytes; a longer text is one of its own."""
     held, texts, filled = [], [], 0
-    for batch in batches:
+    for batch in (b.slice(at, FEW_ROWS) for b in batches for at in range(0, len(b), FEW_ROWS)):
         own, at = utf8(batch.column(text)), 0
         for i, value in enumerate(own):
             if filled and filled + len(value) > size:

@@ -2,6 +2,7 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -97,3 +98,17 @@ def test_parts_merge_block_after_block(spark):
         assert len(got) == 2
         assert {(r.part, w): n for r in got for w, n in zip(
             bytes(r.words).split(b"\n"), np.frombuffer(r.counts, np.int64).tolist())} == dict(wanted)
+
+
+def test_counting_contexts_takes_little_memory():
+    letters = np.random.default_rng(5).choice(list(b"etaoin shrdlu"), (16, 1 << 20), p=[0.04] * 12 + [0.52])
+    texts = [row.astype(np.uint8).tobytes() for row in letters]
+    tracemalloc.start()
+    try:
+        total = sum(int(n.sum()) for _, _, counts in code_length.count_contexts(texts, np.ones(16, bool))
+                    for n in counts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert total == 16 * ((1 << 20) + 1)
+    assert peak < 8 * sum(map(len, texts))
