@@ -4,10 +4,11 @@ Only the longest windows are counted: each word with the three that follow it in
 padded where the piece ends. A rollup over the four columns sums them up to all shorter phrases and
 to the words of each language, as every phrase begins exactly one window.
 
-Most windows are unique and can't hold a frequent phrase. A first pass counts pairs of neighbours by
-hash, and a window is cut before the first pair that is too rare. The frequent pairs are looked up
-in a Bloom filter of bounded size, which may let a rare one pass but never drops a frequent one, so
-the counts of all frequent phrases stay exact.
+Most windows are unique and can't hold a frequent phrase. Passes before count runs of two, three and
+four words by hash, each only where the shorter runs in it are frequent, and a window is cut before
+the word that makes it too rare. The frequent runs are looked up in a Bloom filter of bounded size,
+which may let a rare one pass but never drops a frequent one, so the counts of all frequent phrases
+stay exact.
 """
 
 from __future__ import annotations
@@ -39,7 +40,9 @@ SHARES = 64
 BLANKS = byte_set(b" \t")
 BREAKS = byte_set(b".,;:!?\n\x0b\x0c\r")
 
-BLOCK_BYTES = 1 << 24
+#: Bytes of text that are counted together; Spark adds up what the blocks of a task found.
+BLOCK_BYTES = 1 << 22
+
 COLUMNS = [f"w{i}" for i in range(1, LONGEST + 1)]
 
 
@@ -52,39 +55,63 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, pa.Diction
         yield words, pa.DictionaryArray.from_arrays(pa.array(ids), langs.dictionary)
 
 
-def _pairs(words: Words, langs: pa.DictionaryArray) -> np.ndarray:
-    """A hash of each word with the next one and the language; 0 where a piece ends."""
+def _runs(words: Words, langs: pa.DictionaryArray, longest: int) -> Iterator[np.ndarray]:
+    """For 2 up to `longest` words: a hash of each word with the next ones and the language.
+
+    It is 0 where the piece ends before.
+    """
     code = lambda values: np.fromiter(map(xxhash.xxh3_64_intdigest, values.to_pylist()), np.uint64,
                                       len(values))
     own = code(words.distinct)[words.ids]
-    first = mix(own + code(langs.dictionary)[langs.indices.to_numpy()])
-    found = mix(first + np.roll(own, -1))
-    found[words.breaks] = 0
-    return found
+    found = mix(own + code(langs.dictionary)[langs.indices.to_numpy()])
+    ended = np.zeros(len(own), bool)
+    for ahead in range(1, longest):
+        ended = ended | np.roll(words.breaks, 1 - ahead)
+        found = mix(found + np.roll(own, -ahead))
+        yield np.where(ended, np.uint64(0), found)
+
 
+def frequent_runs(texts: DataFrame, least: int, size: int,
+                  shorter: np.ndarray | None = None) -> DataFrame:
+    """Hashes of the runs of `size` words that may occur `least` times in a language.
+
+    `shorter` is the filter of the frequent runs of one word less.
+    """
+    kept = texts.sparkSession.sparkContext.broadcast(shorter)
 
-def frequent_pairs(texts: DataFrame, least: int) -> DataFrame:
-    """Hashes of the pairs of neighbours that may occur `least` times in a language."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, langs in _read(batches):
-            pairs, counts = np.unique(_pairs(words, langs), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)],
-                                             ["pair", "n"])
+            *parts, runs = _runs(words, langs, size)
+            if parts:
+                known = bloom.holds(kept.value, parts[-1])
+                runs = runs[known & np.roll(known, -1)]
+            runs, counts = np.unique(runs, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(counts)],
+                                             ["run", "n"])
+
+    return (texts.mapInArrow(count, "run long, n long").where("run != 0")
+            .groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("run"))
+
 
-    return (texts.mapInArrow(count, "pair long, n long").where("pair != 0")
-            .groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("pair"))
+def find_frequent_runs(texts: DataFrame, least: int) -> np.ndarray:
+    """One filter of the frequent runs of all sizes."""
+    scratch, known, filled = Scratch(texts.sparkSession), None, None
+    for size in range(2, LONGEST + 1):
+        found = scratch.keep(frequent_runs(texts, least, size, filled), f"runs{size}")
+        known = known.unionByName(found) if known else found
+        filled = bloom.build(known, "run")
+    return filled
 
 
-def count_windows(texts: DataFrame, pairs: np.ndarray) -> DataFrame:
+def count_windows(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     """lang, the words of each window and their number; missing words are empty."""
-    kept = texts.sparkSession.sparkContext.broadcast(pairs)
+    kept = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, langs in _read(batches):
-            follows = ~words.breaks & bloom.holds(kept.value, _pairs(words, langs))
             columns, inside = [words.ids], np.ones(len(words.ids), bool)
-            for ahead in range(1, LONGEST):
-                inside = inside & np.roll(follows, 1 - ahead)
+            for ahead, runs in enumerate(_runs(words, langs, LONGEST), 1):
+                inside = inside & (runs != 0) & bloom.holds(kept.value, runs)
                 columns.append(np.where(inside, np.roll(words.ids, -ahead), -1))
             table = pa.table([langs.indices, *map(pa.array, columns)], ["lang", *COLUMNS])
             found = table.group_by(table.column_names, use_threads=False).aggregate(
@@ -108,9 +135,7 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     The phrase of size 0 counts all words of a language, however few.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    pairs = Scratch(docs.sparkSession).keep(frequent_pairs(texts, least), "pairs")
-    filled = bloom.build(pairs, "pair")
-    totals = (count_windows(texts, filled).rollup("lang", *COLUMNS)
+    totals = (count_windows(texts, find_frequent_runs(texts, least)).rollup("lang", *COLUMNS)
               .agg(F.sum("n").alias("f")))
     size = sum((F.col(c).isNotNull().cast("int") for c in COLUMNS), F.lit(0))
     last = F.coalesce(*reversed(COLUMNS), F.lit("-"))

@@ -4,6 +4,7 @@ import os
 import random
 
 import duckdb
+import pyarrow as pa
 from conftest import data_dir
 
 from carelake.llm import collocations
@@ -38,3 +39,9 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert mined(spark.createDataFrame([], "lang string, text string")) == []
+
+
+def test_few_texts_are_counted_at_once():
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 3000, "text": ["some words here " * 250] * 3000})
+    sizes = [len(words.ids) for words, _ in collocations._read(iter([batch]))]
+    assert sum(sizes) == 3000 * 750 and max(sizes) < 1 << 20
