@@ -1,11 +1,13 @@
 """CSV staging round trip and the warehouse build with quarantine, strict mode and reruns."""
 
 import os
+import re
 
 import pytest
 
 from carelake.operators.warehouse import dense_ids
 from carelake.plans import warehouse_build
+from carelake.session import work_folder
 from carelake.sources.layouts import CORE_TABLES, LAYOUTS, layout_schema
 from carelake.sources.staging import (
     joined_records,
@@ -145,3 +147,18 @@ def test_widened_layouts_are_kept_for_later_loads(spark, scratch):
         assert outcome[1:] == expected
         staged = read_staging(spark, scratch, "stg_immunizations").collect()
         assert sorted(map(str, staged)) == sorted(map(str, spark.createDataFrame(rows, schema).collect()))
+
+
+def test_reload_keeps_parsed_rows_once_and_whole_lines_in_place(spark, scratch):
+    rows = spark.createDataFrame([("d", "p", "e", "c", "x" * 60, "1\n2")] * 3,
+                                 layout_schema("stg_immunizations"))
+    path = os.path.join(scratch, "stg_immunizations.csv")
+    write_csv_extract(rows, path)
+    plan = joined_records(spark, path)._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Window .*\bat#\d+L? ASC", plan)
+    kept = work_folder(spark, "scratch").removeprefix("file:")
+    before = len(os.listdir(kept)) if os.path.isdir(kept) else 0
+    first = {"stg_immunizations": [(n, 50) for n in rows.columns]}
+    outcome, = reload_widened(spark, scratch, scratch, first).collect()
+    assert outcome[1:] == (0, 3, "description", 3)
+    assert len(os.listdir(kept)) == before + 1
