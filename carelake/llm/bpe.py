@@ -29,9 +29,10 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, Stru
 
 from carelake.llm.wordhash import hash_spans
 
-#: Characters of text that are encoded together, and distinct words that a worker remembers.
-GROUP_CHARS = 1 << 21
-REMEMBERED_WORDS = 2_000_000
+#: Characters of text that are encoded together, and distinct words that a worker remembers. Python
+#: workers outlive their tasks and keep this memory, so both are small.
+GROUP_CHARS = 1 << 19
+REMEMBERED_WORDS = 500_000
 
 LETTER, NUMBER, OTHER, SPACE, EDGE = range(5)
 

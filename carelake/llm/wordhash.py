@@ -1,6 +1,6 @@
 """Vectorised word and shingle hashing of whole texts with numpy.
 
-Texts are hashed in pieces of a few megabytes, so the arrays stay small however long one text or
+Texts are hashed in pieces of a quarter of a megabyte, so the arrays stay small however long one text or
 how large one batch is. A word's hash depends on its bytes alone (A-Z lower-cased), never on its
 place, so it is equal across tasks and machines.
 """
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 
 #: Bytes of text that are hashed together.
-PIECE = 1 << 20
+PIECE = 1 << 18
 
 _rng = np.random.Generator(np.random.PCG64(20240229))
 _BYTE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 
 import pytest
 from tokenizers import Tokenizer
@@ -49,6 +50,20 @@ def test_regular_words_are_told_apart(library):
             assert encoder.decode(tokens.tolist()) == text
 
 
+def test_memory_stays_small_however_many_texts_come_at_once():
+    encoder = bpe.Encoder(bpe.read_vocabulary(VOCABULARY))
+    rng = random.Random(5)
+    texts = [" ".join(f"{rng.randrange(40_000):x}" for _ in range(2_000)) for _ in range(400)]
+    tracemalloc.start()
+    try:
+        for group in bpe.text_groups(texts):
+            encoder.tokens(encoder.encode(group))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 << 20
+
+
 def test_columns_round_trip_and_digests(spark, library):
     rows = [(i, t, "kept") for i, t in enumerate([*ODD, None, "a"])] + [(None, "a", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
