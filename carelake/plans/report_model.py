@@ -131,7 +131,8 @@ def publish_report_model(spark: SparkSession, star: dict[str, DataFrame], claims
 
     def write(name: str, table: DataFrame) -> None:
         by_year = name in FACT_DATES
-        path = publish(table.hint("rebalance", "year") if by_year else table,
+        moved = by_year and table is not star[name]  # the star's own facts lie by year already
+        path = publish(table.hint("rebalance", "year") if moved else table,
                        os.path.join(target, name), ["year"] if by_year else None)
         columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in table.schema.fields)
         release.append((name, path, columns))

@@ -29,7 +29,7 @@ from carelake.sources.contracts import (
     required_columns,
 )
 from carelake.sources.staging import read_staging
-from carelake.sources.storage import publish, read_current
+from carelake.sources.storage import Scratch, publish, read_current
 
 DIMENSIONS = ["dim_patients", "dim_providers", "dim_organizations", "dim_payers",
               "dim_medical_codes"]
@@ -79,16 +79,23 @@ def candidate_tables(spark: SparkSession, staging: str) -> dict[str, DataFrame]:
     }
 
 
-def _reasons(name: str, df: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
-    """Add `_reasons`: the array of reasons the row breaks a rule (empty when it is valid)."""
+def _reasons(name: str, df: DataFrame, parents: dict[str, DataFrame],
+             scratch: Scratch | None = None) -> DataFrame:
+    """Add `_reasons`: the array of reasons the row breaks a rule (empty when it is valid).
+
+    With `scratch`, repeated keys are written there first. As they are few and their size is then
+    known, the rows of the table needn't be shuffled to meet them.
+    """
     checks = [F.when(F.col(c).isNull(), F.lit(f"NULL {c}")) for c in REQUIRED[name]]
     out = df
     keys = UNIQUE_KEYS.get(name)
     if keys:
         renamed = [F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]
-        counts = df.groupBy(*renamed).agg(F.count(F.lit(1)).alias("_copies"))
+        repeated = df.groupBy(*renamed).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+        if scratch:
+            repeated = scratch.keep(repeated, f"repeated_{name}")
         on = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
-        out = out.join(counts, reduce(lambda a, b: a & b, on), "left").select(
+        out = out.join(repeated, reduce(lambda a, b: a & b, on), "left").select(
             *df.columns, "_copies")
         checks.append(F.when(F.col("_copies") > 1, F.lit("DUPLICATE " + "|".join(keys))))
     for column, parent, parent_key in LINKS.get(name, []):
@@ -120,7 +127,8 @@ def build_warehouse(spark: SparkSession, staging: str, target: str,
 
     on_violation 'quarantine' sets broken rows aside with their reasons (`read_quarantined`);
     'strict' raises when any row breaks a rule, before anything is written. Dimensions are written
-    first, and facts are checked against the dimension rows that were published.
+    first, and facts are checked against the dimension rows that were published. Repeated keys are
+    kept in the shared checkpoint folder meanwhile.
     Summary columns: table_name, rows_published, rows_quarantined.
     """
     candidates = candidate_tables(spark, staging)
@@ -130,10 +138,10 @@ def build_warehouse(spark: SparkSession, staging: str, target: str,
             for name, df in check_tables(candidates).items()])
         if not broken.isEmpty():
             raise ValueError("star tables break key, required-column or link rules")
-    release, survivors = [], {}
+    release, survivors, scratch = [], {}, Scratch(spark)
     for name in DIMENSIONS + FACTS:
         counts = Observation(name)
-        flagged = _reasons(name, candidates[name], survivors).observe(
+        flagged = _reasons(name, candidates[name], survivors, scratch).observe(
             counts, F.count_if(F.size("_reasons") == 0).alias("published"),
             F.count_if(F.size("_reasons") > 0).alias("quarantined"))
         path = publish(_laid_out(name, flagged), os.path.join(target, name), _split_by(name))

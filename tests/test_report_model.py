@@ -11,6 +11,7 @@ from carelake import jobs
 from carelake.operators import reports
 from carelake.plans import report_model, warehouse_build
 from carelake.sources.staging import read_staging
+from carelake.sources.storage import Scratch, publish
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +54,27 @@ def test_repeated_and_missing_dimension_keys_show_in_the_links(spark, star):
     assert not row.is_one_to_many and row.linked_rows == 0
 
 
+def test_only_repeated_keys_move_and_facts_are_written_as_they_lie(spark, star, scratch, monkeypatch):
+    rows = spark.createDataFrame([("a",), ("a",), ("b",), (None,), (None,)], "patient_key string")
+    flagged = warehouse_build._reasons("dim_patients", rows, {}, Scratch(spark))
+    assert "hashpartitioning" not in flagged._jdf.queryExecution().executedPlan().toString()
+    found = sorted((r.patient_key or "", r._reasons) for r in flagged.collect())
+    repeated = "DUPLICATE patient_key"
+    assert found == [("", ["NULL patient_key", repeated])] * 2 + [("a", [repeated])] * 2 + [("b", [])]
+
+    plans = {}
+
+    def keep_plan(table, root, partition_by=None):
+        plans[os.path.basename(root)] = table._jdf.queryExecution().optimizedPlan().toString()
+        return publish(table, root, partition_by)
+
+    monkeypatch.setattr(report_model, "publish", keep_plan)
+    claims = read_staging(spark, data_dir("sf0.001"), "stg_claims")
+    report_model.publish_report_model(spark, star, claims, scratch)
+    assert "Rebalance" in plans["fact_claims_financials"]
+    assert "Rebalance" not in plans["fact_observations"] + plans["fact_clinical_events"]
+
+
 def test_a_stopped_build_leaves_the_last_release(spark, scratch, monkeypatch):
     folder = data_dir("odd")
     warehouse_build.build_warehouse(spark, folder, scratch)
